@@ -84,3 +84,26 @@ def assert_same(actual, expected, label=""):
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"{label}: {a} != {e}"
+
+
+def compare_with_sql(df, con, statement, label=""):
+    """Write the Spark result to Parquet and compare it with the SQL result
+    as multisets inside DuckDB (doubles rounded to 9 places)."""
+    out = tempfile.mkdtemp(prefix="cmp-", dir="/tmp")
+    df.write.mode("overwrite").parquet(out)
+    cols = []
+    for f in df.schema.fields:
+        name = f'"{f.name}"'
+        if f.dataType.typeName() in ("double", "float"):
+            cols.append(f"round({name}, 9) AS {name}")
+        else:
+            cols.append(name)
+    sel = ", ".join(cols)
+    got = f"SELECT {sel} FROM read_parquet('{out}/*.parquet')"
+    want = f"SELECT {sel} FROM ({statement})"
+    n_got = con.execute(f"SELECT count(*) FROM ({got})").fetchone()[0]
+    n_want = con.execute(f"SELECT count(*) FROM ({want})").fetchone()[0]
+    extra = con.execute(f"SELECT * FROM (({got}) EXCEPT ALL ({want})) LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM (({want}) EXCEPT ALL ({got})) LIMIT 5").fetchall()
+    assert n_got == n_want and not extra and not missing, \
+        f"{label}: {n_got} rows vs {n_want}; extra {extra}; missing {missing}"

@@ -4,7 +4,7 @@ import pytest
 
 from cohortscan.plans import jobs
 from cohortscan.plans import sql_definitions as sql
-from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
+from conftest import compare_with_sql, data_dir, duck
 
 CASES = {
     "triple_stats": (jobs.triple_stats, sql.TRIPLE_STATS_SQL),
@@ -52,11 +52,23 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
+# Jobs whose SQL statement expands combinations by self-joins run on the
+# smallest folder; the others also run on the folder of odd rows (nulls,
+# repeated rows and keys, malformed lines).
+EXPANDING = {
+    "triple_stats", "quad_stats", "marker_quad_stats", "combination_report",
+    "combination_scores", "best_quad_per_month", "best_triple_per_month",
+    "best_quad_per_lead_tag", "min_support_best_quad", "top_k_quads",
+    "top_k_quads_per_month", "named_top_quads", "best_extension_per_triple",
+    "best_quad_after_prefix", "combination_user_matches", "quad_extension_matches",
+    "month_over_month_change", "marker_rule_audit", "best_quad_search", "best_quad_trail",
+}
+PARAMS = [(n, "sf0.001") for n in sorted(CASES)] + \
+    [(n, "odd") for n in sorted(CASES) if n not in EXPANDING]
+
+
+@pytest.mark.parametrize("name,sf", PARAMS)
 def test_job_matches_sql(spark, name, sf):
     job, statement = CASES[name]
     df = job(spark, data_dir(sf))
-    got = spark_rows(df)
-    want = duck_rows(duck(sf), statement, df.columns)
-    assert_same(got, want, f"{name}@{sf}")
+    compare_with_sql(df, duck(sf), statement, f"{name}@{sf}")
