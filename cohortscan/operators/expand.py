@@ -72,6 +72,21 @@ def _next_level(df: DataFrame, keep: list[str], name: str, min_rest: int = 0) ->
     return df.select(*keep, name, F.slice("rest", F.col("_j") + 2, F.size("rest")).alias("rest"))
 
 
+def direct_rows(tagged: DataFrame, size: int, keep: Sequence[str]) -> DataFrame:
+    """Every ``size``-subset of each row's analysed tags ``t``, one output
+    row per (input row, subset), keeping the ``keep`` columns.  No shuffle:
+    this is the form for streaming plans, where the piece merge of
+    :func:`leading_pieces` would be a second stateful aggregation."""
+    keep = list(keep)
+    names = list(TAG_NAMES[:size])
+    df = tagged.select(*keep, F.col("t").alias("rest"))
+    cols = list(keep)
+    for level, name in enumerate(names, start=1):
+        df = _next_level(df, cols, name, size - level)
+        cols = cols + [name]
+    return df.select(*cols)
+
+
 def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.coalesce(F.sum("sf"), F.lit(0.0)).alias("sumfx"),

@@ -509,3 +509,34 @@ SELECT dt, id || ',' || CASE WHEN fx = floor(fx) THEN fx::BIGINT || '.0' ELSE fx
           || ',1.0,[' || array_to_string(COALESCE(list_sort(list_distinct(list_filter(tags, lambda t: t >= 0))), []), ', ') || ']' AS line
 FROM tag_users WHERE fx IS NOT NULL
 """
+
+_LINE_TRIPLES = """
+lu AS (SELECT row_number() OVER () AS rid, dt, fx,
+              list_filter(tags, lambda x: x BETWEEN 1 AND 100) AS t FROM good),
+lx AS (SELECT rid, dt, fx, unnest(t) AS tag FROM lu),
+lt AS (
+  SELECT x1.dt, x1.tag || '_' || x2.tag || '_' || x3.tag AS zuhe,
+         COALESCE(SUM(x1.fx), 0)::DOUBLE AS sumfx, COUNT(*)::DOUBLE AS sumzx
+  FROM lx x1 JOIN lx x2 ON x1.rid = x2.rid AND x1.tag < x2.tag
+             JOIN lx x3 ON x1.rid = x3.rid AND x2.tag < x3.tag
+  GROUP BY ALL
+)
+"""
+
+# Triple sums over every valid line, late ones included.
+LINE_TRIPLE_STATS_SQL = "WITH " + _LINES + "," + _LINE_TRIPLES + "SELECT * FROM lt"
+
+# Triple sums over the valid lines that arrived by their month's deadline
+# (first instant of the next month plus 7 days).
+ON_TIME_LINE_TRIPLE_STATS_SQL = "WITH " + _LINES.replace(
+    "FROM user_lines\n)",
+    "FROM user_lines WHERE arrived_at <= strptime(dt || '01', '%Y%m%d') "
+    "+ INTERVAL 1 MONTH + INTERVAL 7 DAY\n)") + "," + _LINE_TRIPLES + "SELECT * FROM lt"
+
+# Per month and tag over every valid line: users, outcome total, mean.
+LINE_TAG_SUPPORT_SQL = "WITH " + _LINES + """,
+x AS (SELECT dt, fx, unnest(tags) AS tag FROM good)
+SELECT dt, tag, COUNT(*) AS users, COALESCE(SUM(fx), 0)::DOUBLE AS sumfx,
+       COALESCE(SUM(fx), 0)::DOUBLE / COUNT(*) AS score
+FROM x GROUP BY dt, tag
+"""
