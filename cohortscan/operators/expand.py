@@ -36,6 +36,25 @@ from cohortscan.functions.tags import analysed_tags, carries
 TAG_NAMES = ("a", "b", "c", "d")
 
 
+EXPANSION_PARTITIONS_CONF = "cohortscan.expansion.partitions"
+
+
+def expansion_partitions(spark) -> int:
+    """Number of tasks that expand the pieces.
+
+    The pieces are small but each explodes into many combinations, so
+    adaptive execution, which sizes partitions by their input bytes, would
+    merge them into far too few tasks.  The count is fixed instead: the
+    session setting ``cohortscan.expansion.partitions`` if present, else
+    four times ``spark.sql.shuffle.partitions``, so that each task's partial
+    aggregation map stays small enough not to spill.
+    """
+    value = spark.conf.get(EXPANSION_PARTITIONS_CONF, None)
+    if value:
+        return int(value)
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tagged_users(users: DataFrame, dimension: int, by: Sequence[str] = ("dt",),
                  fx: str = "fx", tags: str = "tags", marker: int | None = None) -> DataFrame:
     """Narrow users to what the sums need: group columns, outcome, the
@@ -60,6 +79,8 @@ def leading_pieces(tagged: DataFrame, min_size: int, by: Sequence[str] = ("dt",)
         p = p.where(F.size("t") - F.col("_i") >= min_size)
     p = p.select(*by, "fx", "m", "a",
                  F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
+    parts = expansion_partitions(tagged.sparkSession)
+    p = p.repartition(parts, *by, "a", "rest")
     return p.groupBy(*by, "a", "rest", "m").agg(
         F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
 
