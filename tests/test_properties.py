@@ -88,3 +88,30 @@ def test_mock_users_are_reproducible_and_round_trip(spark, tmp_path_factory):
     back = read_user_file(spark, out).select("id", "fx", "tags")
     assert back.exceptAll(a.select("id", "fx", "tags")).count() == 0
     assert a.select("id", "fx", "tags").exceptAll(back).count() == 0
+
+
+def test_hot_pair_is_salted_and_sums_stay_exact(spark):
+    from itertools import combinations
+    rng = random.Random(11)
+    # made-up users: most carry tags 1 and 2, which makes the pair (1, 2) hot
+    rows = []
+    for i in range(400):
+        tags = [1, 2] + rng.sample(range(3, 16), rng.randint(1, 9)) if i % 5 else rng.sample(range(1, 16), 4)
+        rows.append(("202201" if i % 3 else "202202", float(i % 2), tags))
+    df = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
+    spark.conf.set("cohortscan.expansion.partitions", "4")
+    try:
+        plan = stats.combination_report(df, 15)._jdf.queryExecution().executedPlan().toString()
+        got = {(r["dt"], r["zuhe"]): (r["sumfx"], r["sumzx"]) for r in stats.combination_report(df, 15).collect()}
+    finally:
+        spark.conf.unset("cohortscan.expansion.partitions")
+    want = {}
+    for dt, fx, tags in rows:
+        t = sorted(set(x for x in tags if 1 <= x <= 15))
+        for k in (3, 4):
+            for combo in combinations(t, k):
+                key = (dt, "_".join(map(str, combo)))
+                s, n = want.get(key, (0.0, 0.0))
+                want[key] = (s + fx, n + 1.0)
+    assert got == want
+    assert "xxhash64" in plan
