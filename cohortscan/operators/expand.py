@@ -168,37 +168,50 @@ def _fourth_tags(marker: int | None, dimension: int) -> Column:
     return F.when(stands_in, complement).otherwise(plain)
 
 
-def _pair_rows(tagged: DataFrame, by: list[str]) -> DataFrame:
-    """Every user's leading pairs a<b with at least one tag after b: group
-    columns, fx, m, a, b and ``rest`` (the tags after b)."""
+def _prefix_rows(tagged: DataFrame, by: list[str], depth: int) -> DataFrame:
+    """Every user's leading prefixes of ``depth`` tags (a, or a<b) with
+    enough tags after them to make a triple: group columns, fx, m, the
+    prefix tags and ``rest`` (the tags after the prefix)."""
     p = tagged.select(*by, "fx", "m", "t", F.posexplode("t").alias("_i", "a")) \
         .where(F.size("t") - F.col("_i") >= 3) \
         .select(*by, "fx", "m", "a", F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
+    if depth == 1:
+        return p
     return p.select(*by, "fx", "m", "a", "rest", F.posexplode("rest").alias("_j", "b")) \
         .where(F.size("rest") - F.col("_j") >= 2) \
         .select(*by, "fx", "m", "a", "b",
                 F.slice("rest", F.col("_j") + 2, F.size("rest")).alias("rest"))
 
 
-def _pair_work(sizes: list[int], marker: int | None, dimension: int) -> Column:
-    """Rows a pair row expands into: its triples, its quads, and under the
-    marker rule up to ``dimension`` fourth tags per triple."""
+def _prefix_work(sizes: list[int], marker: int | None, dimension: int, depth: int) -> Column:
+    """Rows a prefix piece expands into: its triples and quads, and under
+    the marker rule up to ``dimension`` fourth tags per triple."""
     k = F.size("rest").cast("bigint")
+    if depth == 1:
+        triples = k * (k - 1) / 2
+        quads = k * (k - 1) * (k - 2) / 6
+    else:
+        triples = k
+        quads = k * (k - 1) / 2
     work = F.lit(1).cast("bigint")
     if 3 in sizes:
-        work = work + k
+        work = work + triples
     if 4 in sizes:
-        work = work + k * (k - 1) / 2
+        work = work + quads
         if marker is not None:
-            work = work + F.when(F.col("m"), k * F.lit(int(dimension))).otherwise(F.lit(0))
+            work = work + F.when(F.col("m"), triples * F.lit(int(dimension))).otherwise(F.lit(0))
     return work
 
 
-def _expand_pairs(df: DataFrame, keep: list[str], sizes: list[int], marker: int | None,
-                  dimension: int) -> DataFrame:
-    """From merged pair pieces, the c level and the d level (with the
-    triple sentinel when triples are wanted)."""
+def _expand_prefixes(df: DataFrame, keep: list[str], sizes: list[int], marker: int | None,
+                     dimension: int, depth: int) -> DataFrame:
+    """From merged prefix pieces, the remaining levels: b (when the prefix
+    is one tag), c, and d (with the triple sentinel when triples are
+    wanted)."""
     plain_quads_only = sizes == [4] and marker is None
+    if depth == 1:
+        df = _next_level(df, keep, "b", 1)
+        keep = keep + ["b"]
     df = _next_level(df, keep, "c", 1 if plain_quads_only else 0)
     keep = keep + ["c"]
     if sizes == [3]:
@@ -214,20 +227,21 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
                      fx: str = "fx", tags: str = "tags") -> DataFrame:
     """Sums of 3-tag and/or 4-tag combinations in one pass.
 
-    Work is laid out by leading pair: every user is cut into pair pieces
-    ``(a, b, tags after b)``, and the pieces of a pair ``(group, a, b)`` go
-    to one task, which merges identical pieces, expands c and d, and
-    aggregates.  Every key starts with its pair, so that aggregation is
-    final: one shuffle of pieces, none of combinations.
+    Work is laid out by prefix: every user is cut into prefix pieces, the
+    leading pair ``(a, b, tags after b)`` when quads are wanted and the
+    leading tag ``(a, tags after a)`` for triples alone, and the pieces of a
+    prefix go to one task, which merges identical pieces, expands the
+    remaining levels and aggregates.  Every key starts with its prefix, so
+    that aggregation is final: one shuffle of pieces, none of combinations.
 
-    A pair that carries more work than one task's share would make a
-    straggler, so the work per pair is measured first (a small aggregate
-    over the pieces).  Pairs above the share are *hot*: their pieces are
+    A prefix that carries more work than one task's share would make a
+    straggler, so the work per prefix is measured first (a small aggregate
+    over the pieces).  Prefixes above the share are *hot*: their pieces are
     salted over ``ceil(work / share)`` tasks and summed in two phases, a
     partial aggregate per task and a final one after a shuffle of partial
-    sums.  There are fewer hot pairs than tasks, since each holds more than
-    1/tasks of all work, so the hot list is small by construction and is
-    broadcast.
+    sums.  There are fewer hot prefixes than tasks, since each holds more
+    than 1/tasks of all work, so the hot list is small by construction and
+    is broadcast.
 
     Triples share their first three levels with the quads: the fourth level
     explodes ``[0] + candidates`` and a 0 stands for "no fourth tag".  With
@@ -244,15 +258,16 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     by = list(by)
     spark = users.sparkSession
     parts = expansion_partitions(spark)
+    depth = 2 if 4 in sizes else 1
     tagged = tagged_users(users, dimension, by, fx, tags, marker)
-    pairs = _pair_rows(tagged, by)
-    keys = by + ["a", "b"]
-    work = pairs.groupBy(*keys).agg(F.sum(_pair_work(sizes, marker, dimension)).alias("_w"))
+    pieces = _prefix_rows(tagged, by, depth)
+    keys = by + ["a", "b"][:depth]
+    work = pieces.groupBy(*keys).agg(F.sum(_prefix_work(sizes, marker, dimension, depth)).alias("_w"))
     total = work.agg(F.sum("_w")).collect()[0][0] or 0
     share = max(float(total) / parts, 1.0)
     hot = work.where(F.col("_w") > share).select(
         *keys, F.ceil(F.col("_w") / share).cast("int").alias("_s"))
-    marked = pairs.join(F.broadcast(hot), keys, "left")
+    marked = pieces.join(F.broadcast(hot), keys, "left")
 
     def merged(df: DataFrame, extra: list[str]) -> DataFrame:
         return df.groupBy(*keys, *extra, "rest", "m").agg(
@@ -260,11 +275,12 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
 
     keep = keys + ["m", "sf", "n"]
     cold = marked.where(F.col("_s").isNull()).repartition(parts, *keys)
-    cold_rows = _expand_pairs(merged(cold, []), keep, sizes, marker, dimension)
+    cold_rows = _expand_prefixes(merged(cold, []), keep, sizes, marker, dimension, depth)
     salted = marked.where(F.col("_s").isNotNull()).withColumn(
         "_salt", F.pmod(F.xxhash64("rest"), F.col("_s"))).repartition(parts, *keys, "_salt")
-    hot_rows = _expand_pairs(merged(salted, ["_salt"]), keep, sizes, marker, dimension)
-    out = _finish(cold_rows, keys + ["c", "d"]).unionByName(_finish(hot_rows, keys + ["c", "d"]))
+    hot_rows = _expand_prefixes(merged(salted, ["_salt"]), keep, sizes, marker, dimension, depth)
+    final = by + ["a", "b", "c", "d"]
+    out = _finish(cold_rows, final).unionByName(_finish(hot_rows, final))
     if sizes == [3]:
         return out.withColumn("d", F.lit(None).cast("int"))
     return out.withColumn("d", F.when(F.col("d") > 0, F.col("d")))
