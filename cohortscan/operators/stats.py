@@ -47,6 +47,20 @@ def marker_quad_stats(users: DataFrame, dimension: int = DEFAULT_DIMENSION,
     return combination_sums(users, dimension, (4,), marker, by)
 
 
+def to_users(df: DataFrame, id_col: str, outcome: str, tags: str,
+             by: Sequence[str] = ()) -> DataFrame:
+    """Users from any table: id, outcome ``fx``, unit weight ``zx`` and the
+    tag list as a sorted set of its non-null, non-negative values."""
+    return df.select(*by, F.col(id_col).alias("id"), F.col(outcome).cast("double").alias("fx"),
+                     F.lit(1.0).alias("zx"), tag_set(tags).alias("tags"))
+
+
+def supported(stats: DataFrame) -> DataFrame:
+    """Combinations carried by at least one user (the sums never produce
+    others; this states the rule for sums that come from elsewhere)."""
+    return stats.where(F.col("sumzx") > 0)
+
+
 def _report(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_zuhe(stats).select(*by, "zuhe", "sumfx", "sumzx")
 

@@ -115,3 +115,24 @@ def test_hot_pair_is_salted_and_sums_stay_exact(spark):
                 want[key] = (s + fx, n + 1.0)
     assert got == want
     assert "xxhash64" in plan
+
+
+def test_candidates_and_given_combinations(spark):
+    from cohortscan.operators.cohorts import candidate_keys, extend_candidates, match_combinations
+    d = spark.createDataFrame([(i,) for i in range(0, 9)], "id int")
+    triples = candidate_keys(d, 5, 3)
+    assert triples.count() == 35 and triples.where("a < b and b < c").count() == 10
+    quads = extend_candidates(triples, 5)
+    assert quads.count() == 70 and quads.where("a < b and b < c and c < d").count() == 5
+    assert quads.exceptAll(candidate_keys(d, 5, 4)).count() == 0
+    users = spark.createDataFrame([("x", 1.0, [1, 2, 3, 4], "m"), ("y", 0.0, [2, 3, 4], "m")],
+                                  "id string, fx double, tags array<int>, dt string")
+    wanted = spark.createDataFrame([(2, 3, 4), (1, 2, 9)], "a int, b int, c int")
+    got = sorted((r["id"], r["zuhe"]) for r in match_combinations(users, wanted, 5).collect())
+    assert got == [("x", "2_3_4"), ("y", "2_3_4")]
+
+
+def test_numbered_mock_users(spark):
+    from cohortscan.sources.synthetic import generate_numbered_users
+    a = generate_numbered_users(spark, 50, seed=1)
+    assert a.count() == 50 and a.where(~a.id.rlike("^User[A-J]+[0-9]{1,2}$")).count() == 0
