@@ -81,10 +81,25 @@ def check_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     passing = marked.where(F.col("reason").isNull()).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_copies"))
     clean = passing.select(*cols)
-    repeats = passing.where(F.col("_copies") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")) \
+    return clean, bad_values.unionByName(_repeat_rows(passing, cols))
+
+
+COPY_CHUNK = 1 << 16
+
+
+def _repeat_rows(passing: DataFrame, cols: list[str]) -> DataFrame:
+    """``_copies - 1`` quarantine rows per repeated row.  A row repeated
+    millions of times is first cut into chunks of at most COPY_CHUNK copies,
+    which are spread by hash before they are expanded, so no task emits all
+    copies of one row."""
+    extra = passing.where(F.col("_copies") > 1).select(*cols, (F.col("_copies") - 1).alias("_extra"))
+    chunks = extra.select(*cols, "_extra", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_extra") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"))
+    parts = int(passing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, *cols, "_chunk")
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")) \
         .select(*cols, F.lit("repeat").alias("reason"))
-    return clean, bad_values.unionByName(repeats)
 
 
 def dedup_history(history: DataFrame) -> DataFrame:

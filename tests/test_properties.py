@@ -136,3 +136,16 @@ def test_numbered_mock_users(spark):
     from cohortscan.sources.synthetic import generate_numbered_users
     a = generate_numbered_users(spark, 50, seed=1)
     assert a.count() == 50 and a.where(~a.id.rlike("^User[A-J]+[0-9]{1,2}$")).count() == 0
+
+
+def test_heavily_repeated_history_row(spark):
+    from cohortscan.operators import quality
+    # made-up stored rows: one row repeated 70,000 times, one clean, one bad
+    rows = spark.range(70000).select(F.lit("1_2_3").alias("zuhe"), F.lit(1.0).alias("sumfx"),
+                                     F.lit(2.0).alias("sumzx"), F.lit("202201").alias("dt"))
+    other = spark.createDataFrame([("1_2_4", 0.0, 1.0, "202201"), ("1_2", 0.0, 1.0, "202201")],
+                                  "zuhe string, sumfx double, sumzx double, dt string")
+    clean, bad = quality.check_history(rows.unionByName(other))
+    assert clean.count() == 2
+    reasons = {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()}
+    assert reasons == {"repeat": 69999, "bad_key": 1}
