@@ -262,7 +262,10 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     tagged = tagged_users(users, dimension, by, fx, tags, marker)
     pieces = _prefix_rows(tagged, by, depth)
     keys = by + ["a", "b"][:depth]
-    work = pieces.groupBy(*keys).agg(F.sum(_prefix_work(sizes, marker, dimension, depth)).alias("_w"))
+    # One row per prefix (bounded by groups x C(D, 2)); cached so that the
+    # total and the hot list come from a single pass over the input.
+    work = pieces.groupBy(*keys).agg(
+        F.sum(_prefix_work(sizes, marker, dimension, depth)).alias("_w")).cache()
     total = work.agg(F.sum("_w")).collect()[0][0] or 0
     share = max(float(total) / parts, 1.0)
     hot = work.where(F.col("_w") > share).select(
