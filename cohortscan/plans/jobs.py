@@ -407,6 +407,3 @@ def tag_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights of a model predicting the outcome from tag sets."""
     return fit_tag_model(_users(spark, data_dir), DIMENSION, seed=SEED)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "key_tags", "is_canonical_key"}]

@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -45,47 +44,6 @@ def duck(sf: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(records, columns):
-    out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(df, columns=None):
-    columns = columns or df.columns
-    return rows_of([r.asDict() for r in df.select(*columns).collect()], columns)
-
-
-def duck_rows(con, sql, columns):
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    recs = [dict(zip(names, r)) for r in cur.fetchall()]
-    return rows_of(recs, columns)
-
-
-def assert_same(actual, expected, label=""):
-    assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
-    for a, e in zip(actual, expected):
-        assert a == e, f"{label}: {a} != {e}"
-
-
 def compare_with_sql(df, con, statement, label=""):
     """Write the Spark result to Parquet and compare it with the SQL result
     as multisets inside DuckDB (doubles rounded to 9 places)."""

@@ -64,3 +64,31 @@ def test_trail_of_improvements_as_one_group(spark):
     got = sorted((r["zuhe"], round(r["score"], 6)) for r in trail.collect())
     # within leading tag 1 the trail is 1_2_3_4 (1/3); within 2 it is 2_3_4_5 (1/2)
     assert got == [("1_2_3_4", round(1 / 3, 6)), ("2_3_4_5", 0.5)]
+
+
+@pytest.mark.parametrize("marker", [800, 4, 2])
+def test_marker_rule_against_its_literal_predicate(spark, marker):
+    import random
+    from itertools import combinations
+    rng = random.Random(marker)
+    # made-up users over tags 0..7 plus the marker
+    rows = []
+    for i in range(120):
+        tags = rng.sample(range(0, 8), rng.randint(0, 7))
+        if i % 3 == 0:
+            tags.append(marker)
+        rows.append(("m", float(i % 2), tags))
+    users = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
+    got = as_dict(stats.marker_quad_report(users, 6, marker, by=()))
+    want = {}
+    for _, fx, tags in rows:
+        full = set(tags)
+        for a, b, c in combinations(range(1, 7), 3):
+            if not {a, b, c} <= full:
+                continue
+            for d in range(c, 7):
+                if len({a, b, c, d, marker} & full) == 4:
+                    key = f"{a}_{b}_{c}_{d}"
+                    s, n = want.get(key, (0.0, 0.0))
+                    want[key] = (s + fx, n + 1.0)
+    assert got == want
