@@ -203,17 +203,42 @@ def _prefix_work(sizes: list[int], marker: int | None, dimension: int, depth: in
     return work
 
 
+def _audit_choices(marker: int, dimension: int) -> Column:
+    """Fourth tags with the rule(s) they count for: bit 1 plain, bit 2
+    marker.  A user without the marker (or with it among a, b, c) matches
+    the same fourth tags under both rules, so they are emitted once."""
+    both = F.transform(F.col("rest"), lambda d: F.struct(d.alias("d"), F.lit(3).alias("side")))
+    plain_only = F.transform(F.col("rest"), lambda d: F.struct(d.alias("d"), F.lit(1).alias("side")))
+    marker_only = F.transform(_fourth_tags(marker, dimension),
+                              lambda d: F.struct(d.alias("d"), F.lit(2).alias("side")))
+    m = F.lit(int(marker))
+    stands_in = F.col("m") & (F.col("a") != m) & (F.col("b") != m) & (F.col("c") != m)
+    return F.when(stands_in, F.concat(plain_only, marker_only)).otherwise(both)
+
+
+def _finish_audit(df: DataFrame, keys: list[str]) -> DataFrame:
+    plain = F.col("side").bitwiseAND(1) == 1
+    mark = F.col("side").bitwiseAND(2) == 2
+    return df.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(plain, F.col("sf"))), F.lit(0.0)).alias("plain_sumfx"),
+        F.coalesce(F.sum(F.when(plain, F.col("n"))), F.lit(0)).cast("double").alias("plain_sumzx"),
+        F.coalesce(F.sum(F.when(mark, F.col("sf"))), F.lit(0.0)).alias("marker_sumfx"),
+        F.coalesce(F.sum(F.when(mark, F.col("n"))), F.lit(0)).cast("double").alias("marker_sumzx"))
+
+
 def _expand_prefixes(df: DataFrame, keep: list[str], sizes: list[int], marker: int | None,
-                     dimension: int, depth: int) -> DataFrame:
+                     dimension: int, depth: int, audit: bool = False) -> DataFrame:
     """From merged prefix pieces, the remaining levels: b (when the prefix
     is one tag), c, and d (with the triple sentinel when triples are
-    wanted)."""
+    wanted, or with the rule side in audit mode)."""
     plain_quads_only = sizes == [4] and marker is None
     if depth == 1:
         df = _next_level(df, keep, "b", 1)
         keep = keep + ["b"]
     df = _next_level(df, keep, "c", 1 if plain_quads_only else 0)
     keep = keep + ["c"]
+    if audit:
+        return df.select(*keep, F.inline(_audit_choices(marker, dimension)))
     if sizes == [3]:
         return df.select(*keep, F.lit(0).alias("d"))
     fourth = _fourth_tags(marker, dimension)
@@ -255,7 +280,11 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
         raise ValueError("sizes must be drawn from 3 and 4")
     if marker is not None and 4 not in sizes:
         marker = None
-    by = list(by)
+    return _prefix_sums(users, dimension, sizes, marker, list(by), fx, tags, audit=False)
+
+
+def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int | None,
+                 by: list[str], fx: str, tags: str, audit: bool) -> DataFrame:
     spark = users.sparkSession
     parts = expansion_partitions(spark)
     depth = 2 if 4 in sizes else 1
@@ -278,12 +307,15 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
 
     keep = keys + ["m", "sf", "n"]
     cold = marked.where(F.col("_s").isNull()).repartition(parts, *keys)
-    cold_rows = _expand_prefixes(merged(cold, []), keep, sizes, marker, dimension, depth)
+    cold_rows = _expand_prefixes(merged(cold, []), keep, sizes, marker, dimension, depth, audit)
     salted = marked.where(F.col("_s").isNotNull()).withColumn(
         "_salt", F.pmod(F.xxhash64("rest"), F.col("_s"))).repartition(parts, *keys, "_salt")
-    hot_rows = _expand_prefixes(merged(salted, ["_salt"]), keep, sizes, marker, dimension, depth)
+    hot_rows = _expand_prefixes(merged(salted, ["_salt"]), keep, sizes, marker, dimension, depth, audit)
     final = by + ["a", "b", "c", "d"]
-    out = _finish(cold_rows, final).unionByName(_finish(hot_rows, final))
+    finish = _finish_audit if audit else _finish
+    out = finish(cold_rows, final).unionByName(finish(hot_rows, final))
+    if audit:
+        return out
     if sizes == [3]:
         return out.withColumn("d", F.lit(None).cast("int"))
     return out.withColumn("d", F.when(F.col("d") > 0, F.col("d")))
@@ -292,7 +324,8 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
 def plain_and_marker_sums(users: DataFrame, dimension: int = 100, marker: int = 800,
                           by: Sequence[str] = ("dt",), fx: str = "fx",
                           tags: str = "tags") -> DataFrame:
-    """Plain-quad and marker-rule sums side by side, from one expansion.
+    """Plain-quad and marker-rule sums side by side, from one expansion in
+    the prefix layout of :func:`combination_sums`.
 
     A user without the marker matches the same keys under both rules, so
     its fourth tags are emitted once and counted on both sides; a user with
@@ -300,29 +333,7 @@ def plain_and_marker_sums(users: DataFrame, dimension: int = 100, marker: int =
     separately.  Columns: group columns, a, b, c, d, plain_sumfx,
     plain_sumzx, marker_sumfx, marker_sumzx (0 where a rule has no users).
     """
-    by = list(by)
-    tagged = tagged_users(users, dimension, by, fx, tags, marker)
-    df = leading_pieces(tagged, 3, by)
-    keep = by + ["a", "m", "sf", "n"]
-    df = _next_level(df, keep, "b", 1)
-    keep = keep + ["b"]
-    df = _next_level(df, keep, "c", 0)
-    keep = keep + ["c"]
-    both = F.transform(F.col("rest"), lambda d: F.struct(d.alias("d"), F.lit(3).alias("side")))
-    plain_only = F.transform(F.col("rest"), lambda d: F.struct(d.alias("d"), F.lit(1).alias("side")))
-    marker_only = F.transform(_fourth_tags(marker, dimension),
-                              lambda d: F.struct(d.alias("d"), F.lit(2).alias("side")))
-    m = F.lit(int(marker))
-    stands_in = F.col("m") & (F.col("a") != m) & (F.col("b") != m) & (F.col("c") != m)
-    choices = F.when(stands_in, F.concat(plain_only, marker_only)).otherwise(both)
-    df = df.select(*keep, F.inline(choices))
-    plain = F.col("side").bitwiseAND(1) == 1
-    mark = F.col("side").bitwiseAND(2) == 2
-    return df.groupBy(*by, "a", "b", "c", "d").agg(
-        F.coalesce(F.sum(F.when(plain, F.col("sf"))), F.lit(0.0)).alias("plain_sumfx"),
-        F.coalesce(F.sum(F.when(plain, F.col("n"))), F.lit(0)).cast("double").alias("plain_sumzx"),
-        F.coalesce(F.sum(F.when(mark, F.col("sf"))), F.lit(0.0)).alias("marker_sumfx"),
-        F.coalesce(F.sum(F.when(mark, F.col("n"))), F.lit(0)).cast("double").alias("marker_sumzx"))
+    return _prefix_sums(users, dimension, [4], marker, list(by), fx, tags, audit=True)
 
 
 def with_zuhe(stats: DataFrame) -> DataFrame:
