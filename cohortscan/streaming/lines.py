@@ -7,9 +7,13 @@ rows:
 
 * :func:`start_ingest` appends typed users and quarantined lines per
   micro-batch into batch folders that a replay overwrites, not duplicates;
-* :func:`start_triple_stats`, :func:`start_tag_support` and
-  :func:`start_best_quad` keep running sums in Spark's state store and
-  write the rows each batch changed; the latest row per key is the answer;
+* :func:`start_triple_stats` and :func:`start_tag_support` keep running
+  sums in Spark's state store and write the rows each batch changed; the
+  latest row per key is the answer;
+* :func:`start_best_quad` keeps running quad sums in the state store and
+  emits the whole sum table every batch, which replaces its sink; the best
+  quad per month is recomputed from that table, so a batch costs as much as
+  the live sums, however many batches came before;
 * :func:`start_month_close` closes a month once the stream's arrival time
   passes the month's deadline: each line opens a session window that ends
   at its month's deadline, so all on-time lines of a month share one
@@ -92,12 +96,10 @@ def _users(lines: DataFrame) -> DataFrame:
     return line_fields(lines).where(F.col("_valid"))
 
 
-def _update_sink(agg: DataFrame, path: str, checkpoint: str, available_now: bool,
-                 after=None) -> StreamingQuery:
+def _update_sink(agg: DataFrame, path: str, checkpoint: str,
+                 available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
-        if after is not None:
-            after(batch, batch_id)
     return _start(agg.writeStream.outputMode("update").foreachBatch(write),
                   checkpoint, available_now)
 
@@ -132,9 +134,13 @@ def start_tag_support(lines: DataFrame, sink: str, checkpoint: str,
 
 def start_best_quad(lines: DataFrame, sink: str, answer: str, checkpoint: str,
                     dimension: int = 100, available_now: bool = True) -> StreamingQuery:
-    """Running per-month quad sums; after every batch the best quad of each
-    month the batch touched is recomputed from the latest sums and written
-    to ``answer`` (one folder per month, replaced)."""
+    """Running per-month quad sums with the best quad of every month.
+
+    The sums live in the state store; every batch emits all of them
+    (complete mode) and they replace ``sink``.  The best quad of each month
+    is then computed from the written sums and replaces ``answer``, one
+    folder per month.  Both writes overwrite, so a replayed batch leaves
+    the same result."""
     spark = lines.sparkSession
     tagged = _users(lines).select("dt", F.col("fx").cast("double").alias("fx"),
                                   analysed_tags("tags", dimension).alias("t"))
@@ -143,14 +149,13 @@ def start_best_quad(lines: DataFrame, sink: str, answer: str, checkpoint: str,
         F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
         F.count(F.lit(1)).cast("double").alias("sumzx"))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("dt").distinct()
-        current = latest_rows(spark, sink, ["dt", "a", "b", "c", "d"]) \
-            .join(touched, "dt", "left_semi")
-        best = ranking.with_key(ranking.best_per_group(current, ("dt",)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sink)
+        best = ranking.with_key(ranking.best_per_group(spark.read.parquet(sink), ("dt",)))
         best.select("dt", "zuhe", "sumfx", "sumzx", "score").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(answer)
-    return _update_sink(agg, sink, checkpoint, available_now, after=refresh)
+    return _start(agg.writeStream.outputMode("complete").foreachBatch(write),
+                  checkpoint, available_now)
 
 
 def _close_gap() -> Column:
