@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, quality, toxicity
+from cohortscan.llm import decontaminate, language, packing, quality, toxicity
 from cohortscan.llm.samples import in_fold
 from cohortscan.llm.tables import table
 
@@ -39,3 +39,8 @@ def _label_scores(spark: SparkSession, data_dir: str, classifier: object, label:
     labels = table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label")).where(~held_out & F.col("label").isNotNull())
     scores = classifier.score(documents, classifier.fit_on_labels(documents, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens."""
+    return packing.pack(table(spark, data_dir, "documents"))

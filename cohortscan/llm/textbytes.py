@@ -89,9 +89,17 @@ def lower_ascii() -> np.ndarray:
 LOWER = lower_ascii()
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, turns: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each longest run of word bytes within one text, and the
-    offset of every text's first word in these lists."""
+    offset of every text's first word in these lists. Runs are cut at ``turns`` too."""
     inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -99,6 +107,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
     stops[:-1] &= ~inside[1:]
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    if turns is not None:
+        cuts = np.concatenate([cuts, turns])
     begins[cuts] = inside[cuts]
     stops[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(begins)

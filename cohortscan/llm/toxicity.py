@@ -23,7 +23,7 @@ from cohortscan.llm.samples import bounded
 SAMPLE_PER_LABEL = 5000
 #: Words with the clearest difference between the labels that become features.
 FEATURES = 800
-RIDGE, COUNTERFACTUAL = 0.03, 20.0
+RIDGE, COUNTERFACTUAL = 0.3, 20.0
 #: Weight of a toxic row: a text with a single insult should not pass.
 TOXIC_WEIGHT = 5.0
 #: Terms of one row can stand in for each other.
@@ -51,7 +51,7 @@ def _present(hashes: np.ndarray, first: np.ndarray, terms: np.ndarray) -> tuple[
     place = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
     hit = np.flatnonzero(terms[place] == hashes) if len(terms) else np.zeros(0, int)
     text = np.searchsorted(first, hit, side="right") - 1
-    both = np.unique(text * max(len(terms), 1) + place[hit])
+    both = tb.distinct(text * max(len(terms), 1) + place[hit])
     return both // max(len(terms), 1), both % max(len(terms), 1)
 
 
@@ -66,17 +66,27 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": word, "toxic": toxic, "clean": np.bincount(at, minlength=len(word)) - toxic})
 
 
-def newton(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, steps: int = 12) -> np.ndarray:
+def newton(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, steps: int = 20) -> np.ndarray:
     """Logistic weights (the last is the bias) with a ridge and a penalty on the score
     change of each row of ``swaps``, the feature change of one swap."""
     penalty = RIDGE * np.eye(x.shape[1]) + COUNTERFACTUAL * swaps.T @ swaps
     penalty[-1, -1] = 1e-6
-    w, cost = np.zeros(x.shape[1]), np.where(y > 0, TOXIC_WEIGHT, 1.0)
+    cost = np.where(y > 0, TOXIC_WEIGHT, 1.0)
+
+    def loss(w: np.ndarray) -> float:
+        logit = x @ w
+        return float(cost @ (np.logaddexp(0, logit) - y * logit) + w @ penalty @ w / 2)
+
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
         hessian = (x * (cost * p * (1 - p))[:, None]).T @ x + penalty
         step = np.linalg.solve(hessian, x.T @ (cost * (y - p)) - penalty @ w)
-        w = w + np.clip(step, -3, 3)
+        while np.abs(step).max() > 1e-6 and loss(w + step) > loss(w):
+            step /= 2
+        w = w + step
+        if np.abs(step).max() < 1e-4:
+            break
     return w
 
 
