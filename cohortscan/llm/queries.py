@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, packing, quality, toxicity
+from cohortscan.llm import decontaminate, language, near_duplicates, packing, quality, toxicity
 from cohortscan.llm.samples import in_fold
 from cohortscan.llm.tables import table
 
@@ -44,3 +44,8 @@ def _label_scores(spark: SparkSession, data_dir: str, classifier: object, label:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens."""
     return packing.pack(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), width=3, percent=90)
