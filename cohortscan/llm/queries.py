@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, near_duplicates, packing, quality, toxicity
+from cohortscan.llm import decontaminate, language, near_duplicates, packing, quality, repeats, toxicity
 from cohortscan.llm.samples import in_fold
 from cohortscan.llm.tables import table
 
@@ -49,3 +49,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occur earlier."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("kept_text")

@@ -21,7 +21,7 @@ _RADIX = np.uint64(0x9E3779B97F4A7C13)  # odd, 3 modulo 8
 def to_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offset of each text in them, one more
     than there are texts. A null counts as an empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, ends, data = column.buffers()
     offsets = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(column) or data is None:
