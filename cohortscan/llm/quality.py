@@ -157,3 +157,15 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0)[i:j], "score": model.score(x)})
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, score double")
+
+
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float = KEEP_SCORE) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns."""
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, x in statistics(batch.column(place)):
+                yield batch[i:j].filter(pa.array(model.score(x) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)

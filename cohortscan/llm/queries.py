@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, near_duplicates, packing, quality, repeats, toxicity
+from cohortscan.llm import decontaminate, language, licences, near_duplicates, packing, quality, repeats, toxicity, urls, vectors
 from cohortscan.llm.samples import in_fold
 from cohortscan.llm.tables import table
 
+#: Rules on hosts and paths that come before any learned verdict.
+PAGE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
@@ -53,4 +56,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that occur earlier."""
-    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("kept_text")
+    return repeats.removal_report(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    vectors_256 = table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", lambda x: x.cast("double") * 256).alias("vector"))
+    return vectors.top_inner_products(vectors_256.where("vec_id % 50 = 0"), vectors_256)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's URL, by rule or by learned path template."""
+    return urls.judge(table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents, with their wording differences."""
+    return licences.find_notices(table(spark, data_dir, "documents"))

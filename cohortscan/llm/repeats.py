@@ -189,32 +189,32 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from block(pa.Table.from_batches(held))
 
 
-def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(text: np.ndarray, spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that are left, and which were removed."""
+    depth = np.zeros(len(text) + 1, np.int32)
+    if spans:
+        begin = np.minimum([s["start"] for s in spans], len(text))
+        np.add.at(depth, begin, 1)
+        np.add.at(depth, np.minimum(begin + [s["size"] for s in spans], len(text)), -1)
+    gone = np.cumsum(depth[:-1]) > 0
+    return text[~gone], gone
+
+
+def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = tb.to_bytes(batch.column(1))
-        spans, rows = batch.column(2).to_pylist(), []
-        for r, own in enumerate(spans):
-            text = data[offsets[r] : offsets[r + 1]]
-            depth = np.zeros(len(text) + 1, np.int32)
-            if own:
-                begin = np.minimum([s["start"] for s in own], len(text))
-                np.add.at(depth, begin, 1)
-                np.add.at(depth, np.minimum(begin + [s["size"] for s in own], len(text)), -1)
-            gone = np.cumsum(depth[:-1]) > 0
-            kept = text[~gone].tobytes()
-            begins = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            rows.append((len(text), int(gone.sum()), begins, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
-        )
-
-
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """Per document row: its bytes, how many of them were removed in how many runs, and
-    the hash and text of the rest. A character that is cut through is left out of
-    ``kept_text``, not of the hash."""
+        rows = []
+        for r, spans in enumerate(batch.column(2).to_pylist()):
+            left, gone = _without(data[offsets[r] : offsets[r + 1]], spans)
+            runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+            rows.append((len(gone), int(gone.sum()), runs, hashlib.sha256(left.tobytes()).hexdigest()))
+        columns = list(zip(*rows)) or [[]] * 4
+        cells = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *cells], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Per doc_id, the (start, size) stretches of bytes to remove; they may overlap."""
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     marks = repeated_segments(documents).checkpoint()
     unsettled = marks.where(F.exists("marks", lambda m: ~m["again"]))
@@ -222,6 +222,33 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     parts = texts.join(unsettled, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cores, "core bigint, doc_id bigint, start int, text binary")
     found = parts.repartition("core").sortWithinPartitions("core").mapInArrow(_compare, "doc_id bigint, start int, size int")
     settled = marks.select("doc_id", F.inline(F.filter("marks", lambda m: m["again"]))).select("doc_id", "start", F.col("size").cast("int"))
-    spans = settled.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
-    return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_clean, schema)
+    return settled.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+
+
+def removal_report(documents: DataFrame) -> DataFrame:
+    """Per document row: its bytes, how many of them were removed in how many runs, and
+    the hash of the rest."""
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(repeated_spans(documents), "doc_id", "left")
+    return rows.select("doc_id", "text", "spans").mapInArrow(_report, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with their repeated strings removed from ``text``. A character that is
+    cut through goes with them, and so does a document of which nothing is left."""
+    names = documents.columns
+    place = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = tb.to_bytes(batch.column(place))
+            texts, keep = [], []
+            for r, spans in enumerate(batch.column(len(names)).to_pylist()):
+                left, gone = _without(data[offsets[r] : offsets[r + 1]], spans)
+                texts.append(left.tobytes().decode("utf-8", "ignore") if gone.any() else batch.column(place)[r].as_py())
+                keep.append(len(left) > 0 or not gone.any())
+            columns = [pa.array(texts, pa.string()) if k == place else batch.column(k) for k in range(len(names))]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
+
+    spans = repeated_spans(documents).withColumnsRenamed({"doc_id": "_spans_of", "spans": "_spans"})
+    rows = documents.join(spans, documents["doc_id"] == spans["_spans_of"], "left").select(*[documents[c] for c in names], "_spans")
+    return rows.mapInArrow(run, documents.schema)
