@@ -2,8 +2,8 @@
 
 Two similar sets share a token among the first few of any global token order. The
 join uses several orders: candidates come from an index of the first tokens under a
-rare-first order and must share first tokens under further orders before their texts
-are compared. Three steps keep large groups of copies cheap without losing a link:
+rare-first order, must not differ in too many bits of a parity sketch, and must share first
+tokens under further orders before their sets are compared. Three steps keep large groups of copies cheap without losing a link:
 
 1. Documents with equal sets are one candidate, the smallest id.
 2. Documents that agree in most of their smallest hashes are compared with one of
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortscan.llm import textbytes as tb
@@ -33,6 +34,7 @@ SIMILARITY_PERCENT = 80
 #: order steers how many candidates there are, not which links are found.
 KNOWN_FREQUENT = 200_000
 SIGNATURE = 8
+SKETCH_WORDS = 32
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ROWS = 4096  # texts of a slice, whose number takes the upper 12 bits of a key
@@ -103,7 +105,8 @@ def _prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
 
 def describe(documents: DataFrame, width: int, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per document: set size, a key that equal sets share, how many of its shingles are
-    rare, and its smallest hash under several orders."""
+    rare, its smallest hash under several orders, and a parity sketch: every shingle
+    flips one of its bits, so two sets differ in at least as many shingles as bits."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +120,19 @@ def describe(documents: DataFrame, width: int, known: tuple[np.ndarray, np.ndarr
                     for k, salt in enumerate(_SALTS):
                         mixed, by = tb.mix(keys * np.uint64(2) + salt), np.minimum if k < SIGNATURE else np.add
                         least[full, k] = by.reduceat(mixed, at[:-1][full]).view(np.int64)
+                sketch = np.zeros((j - i, SKETCH_WORDS), np.uint64)
+                bit = tb.mix(keys + _SALTS[0])
+                flip = np.uint64(1) << (bit & np.uint64(63))
+                for k in range(SKETCH_WORDS if len(full) else 0):
+                    own = np.where((bit >> np.uint64(6)) % np.uint64(SKETCH_WORDS) == k, flip, np.uint64(0))
+                    sketch[full, k] = np.bitwise_xor.reduceat(own, at[:-1][full])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0)[i:j], "n_shingles": size, "set_a": least[:, -1], "set_b": least[:, -2],
                     "rare": np.diff(rare), "least": pa.array(list(least[:, :SIGNATURE]), pa.list_(pa.int64())),
+                    "sketch": pa.array(list(sketch.view(np.int64)), pa.list_(pa.int64())),
                 })
 
-    return documents.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, rare bigint, least array<bigint>")
+    return documents.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, rare bigint, least array<bigint>, sketch array<bigint>")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -142,6 +152,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow the similarity."""
+    sides = [sets.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
+    bits = sum((F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    near = bits * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return both.where(near).select("a", "b").distinct()
+
+
 def confirm(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough. Only the texts in some pair are
     shuffled."""
@@ -195,9 +214,10 @@ def _pairs_with_typical(sets: DataFrame, percent: int) -> DataFrame:
 def _pairs_across(index: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents from different groups that share a first token early enough
     for the rest of their sets to make them similar."""
-    dealt = index.repartition("token")
-    groups = dealt.groupBy("token", "part").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("part", "n").alias("largest"), F.count("*").alias("parts"))
-    rows = dealt.join(groups.where("parts > 1"), "token").drop("parts").checkpoint()
+    token = W.partitionBy("token")
+    counted = index.repartition("token").withColumn("n", F.count("*").over(W.partitionBy("token", "part")))
+    grouped = counted.select("*", F.max(F.struct("n", "part")).over(token)["part"].alias("largest"), (F.min("part").over(token) < F.max("part").over(token)).alias("mixed"))
+    rows = grouped.where("mixed").drop("n", "mixed").checkpoint()
     x = rows.where("part != largest").select("token", *[F.col(c).alias(f"{c}_x") for c in ("place", "n_shingles", "doc_id", "part")])
     need = F.ceil((F.col("n_shingles") + F.col("n_shingles_x")) * percent / (100 + percent) - 1e-6)
     found = x.join(rows, "token").where((F.col("part") != F.col("part_x")) & (F.col("n_shingles") - F.col("place") >= need) & (F.col("n_shingles_x") - F.col("place_x") >= need))
@@ -211,14 +231,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, perc
     known = frequent_shingles(documents, width)
     sets = describe(documents, width, known).checkpoint()
     filled = sets.where("n_shingles > 0")
-    equal = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("least").alias("least"))
+    equal = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("least").alias("least"), F.first("sketch").alias("sketch"))
     equal = equal.checkpoint()
-    typical = confirm(_pairs_with_typical(equal, percent).checkpoint(), documents, width, percent).checkpoint()
+    typical = confirm(plausible(_pairs_with_typical(equal, percent), equal, percent).checkpoint(), documents, width, percent).checkpoint()
     # A document that others are compared with names its group; the rest take its name.
     names = typical.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")).join(typical.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
     parts = equal.select("doc_id").distinct().join(names.groupBy("doc_id").agg(F.min("hub").alias("hub")), "doc_id", "left").select("doc_id", F.coalesce("hub", "doc_id").alias("part"))
     index = first_tokens(documents.join(small_side(parts), "doc_id"), width, percent, known)
-    across = confirm(_pairs_across(index, percent).checkpoint(), documents, width, percent)
+    across = confirm(plausible(_pairs_across(index, percent), equal, percent).checkpoint(), documents, width, percent)
     same = filled.select("doc_id", "set_a", "set_b", "n_shingles").join(equal.select("set_a", "set_b", "n_shingles", F.col("doc_id").alias("b")), ["set_a", "set_b", "n_shingles"])
     roots = components(typical.union(across).union(same.where("doc_id != b").select("doc_id", "b")))
     return sets.join(roots, sets["doc_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
