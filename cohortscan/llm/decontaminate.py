@@ -12,11 +12,11 @@ lower-cased. A null or empty text has no words and is never contaminated."""
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.llm import textbytes as tb
@@ -66,10 +66,10 @@ _SHARD = pa.schema(
 )
 
 
-def positional_index(documents: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
-    """One row per shard of documents (``doc_id``, ``text``). With ``terms`` (sorted
-    word hashes) only those terms get posting lists."""
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+
+def _index_step(terms: np.ndarray | None) -> Step:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, hashes, first in words(batch.column(1)):
@@ -84,7 +84,17 @@ def positional_index(documents: DataFrame, terms: np.ndarray | None = None) -> D
                     last_posting=np.append(starts[1:], len(order)) if len(found) else found, position=order,
                 )
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(build, INDEX_SCHEMA)
+    return build
+
+
+def _id_and_text(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+
+def positional_index(documents: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+    """One row per shard of documents (``doc_id``, ``text``). With ``terms`` (sorted
+    word hashes) only those terms get posting lists."""
+    return _id_and_text(documents).mapInArrow(_index_step(terms), INDEX_SCHEMA)
 
 
 def benchmark_windows(items: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,11 +162,10 @@ def _search(shard: dict, windows: np.ndarray, size: np.ndarray, chunk: int = 1 <
             yield w[keep], np.maximum(start, low)[keep], (matched == size[w])[keep]
 
 
-def find_items(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
-    """Add the matches of one block of benchmark items to every shard."""
+def _search_step(spark: SparkSession, items: list[tuple[str, str]]) -> Step:
     windows, size, owner, _ = benchmark_windows(items)
     names = np.array([item for item, _ in items] or [""], object)
-    block = index.sparkSession.sparkContext.broadcast((windows, size, owner, names))
+    block = spark.sparkContext.broadcast((windows, size, owner, names))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, size, owner, names = block.value
@@ -176,7 +185,12 @@ def find_items(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
                     found[name] = pa.concat_arrays([found[name], pa.array(more, found[name].type)])
                 yield _one_row(_SHARD, **found)
 
-    return index.mapInArrow(search, INDEX_SCHEMA)
+    return search
+
+
+def find_items(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+    """Add the matches of one block of benchmark items to every shard."""
+    return index.mapInArrow(_search_step(index.sparkSession, items), INDEX_SCHEMA)
 
 
 def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +239,12 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     one block is searched block by block over the same shards."""
     blocks = list(item_blocks(benchmark))
     terms = [benchmark_windows(block)[3] for block in blocks]
-    index = positional_index(documents, np.unique(np.concatenate(terms)) if terms else np.zeros(0, np.int64))
-    for block in blocks:
-        index = find_items(index, block)
-    return index.mapInArrow(_per_document, RESULT_SCHEMA)
+    steps = [_index_step(np.unique(np.concatenate(terms)) if terms else np.zeros(0, np.int64))]
+    steps += [_search_step(documents.sparkSession, block) for block in blocks]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:  # all in one Python process, shard by shard
+            batches = step(batches)
+        return _per_document(batches)
+
+    return _id_and_text(documents).mapInArrow(run, RESULT_SCHEMA)

@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces of a group on average.
 GROUP_PIECES = 16_000
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
