@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A stored key: three or four positive integers without leading zeros,
 # joined by underscores, with no white space.
-CANONICAL_KEY_PATTERN = r"^[1-9][0-9]*(_[1-9][0-9]*){2,3}$"
+CANONICAL_KEY_PATTERN = r"^[1-9][0-9]*(_[1-9][0-9]*){2,3}\z"
 
 # A key that splits into three or four runs of ASCII digits.
-DIGIT_KEY_PATTERN = r"^[0-9]+(_[0-9]+){2,3}$"
+DIGIT_KEY_PATTERN = r"^[0-9]+(_[0-9]+){2,3}\z"
 
 
 def combo_key(*cols) -> Column:

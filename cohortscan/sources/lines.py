@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 # An ASCII decimal number: optional sign, digits with an optional point, or a
 # point and digits, then an optional exponent.
 FX_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-# The tag list between the brackets: empty, or integers with optional spaces
-# around each, separated by commas, with at most one trailing comma.
-LIST_PATTERN = r"( *[0-9]+ *(, *[0-9]+ *)*,?)?"
-# A whole valid line after trimming.
-LINE_PATTERN = "^[^,]*," + FX_PATTERN + r"(,[^,\[]*)*,\[" + LIST_PATTERN + r"\]$"
+# One tag of the list. The list is split at its commas, not matched as a whole:
+# a repeated group would need stack space for every tag of a long list.
+TAG_PATTERN = r"^ *[0-9]+ *\z"
+# A whole valid line after trimming, whatever its list holds.
+LINE_PATTERN = "^[^,]*," + FX_PATTERN + r"(,[^\[]*)?,\[[^\[]*\]$"
 
 REASONS = ("blank", "no_list", "bad_fx", "bad_tag")
 
@@ -44,6 +44,14 @@ def _list_text(s: Column) -> Column:
     return F.regexp_extract(s, r",\[([^\[]*)\]$", 1)
 
 
+def _list_is_sound(s: Column) -> Column:
+    """Every element is a tag; the last one, and only it, may be empty."""
+    parts = F.split(_list_text(s), ",")
+    last = F.element_at(parts, -1)
+    return F.forall(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda x: x.rlike(TAG_PATTERN)) & \
+        ((last == "") | last.rlike(TAG_PATTERN))
+
+
 def _tag_strings(s: Column) -> Column:
     return F.filter(F.split(_list_text(s), ","), lambda x: F.trim(x) != "")
 
@@ -58,7 +66,7 @@ def line_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     s = F.col("_s")
     fx_text = F.regexp_extract(s, "^[^,]*,([^,]*)", 1)
     tag_ints = F.transform(_tag_strings(s), lambda x: F.trim(x).try_cast("int"))
-    list_ok = _list_text(s).rlike("^" + LIST_PATTERN + "$") & \
+    list_ok = _list_is_sound(s) & \
         F.forall(tag_ints, lambda v: v.isNotNull())
     shape_ok = s.rlike(LINE_PATTERN)
     has_list = s.contains(",[") & s.endswith("]")

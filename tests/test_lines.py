@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscan.functions.keys import is_canonical_key, key_tags
 from cohortscan.sources.lines import (input_quality, late_lines, parse_user_lines,
                                       quarantine_lines)
 from helpers import lines_frame
@@ -15,6 +16,11 @@ CASES = [
     ("x,1.0,1.0,[]", [], None),
     ("\ufeffx,1,n/a,[ 3 , 1,3]\r", [1, 3], None),
     ("x,+1e0,1.0,[7]", [7], None),
+    ("x,1.0" + ",y" * 5000 + ",[" + "7, " * 100_000 + "8]", [7, 8], None),
+    ("x,1.0,1.0,[1,,2]", None, "bad_tag"),
+    ("x,1.0,1.0,[1,,]", None, "bad_tag"),
+    ("x,1.0,1.0,[ ]", None, "bad_tag"),
+    ("x,1.0,1.0,[1\n,2]", None, "bad_tag"),
     ("x,1.0,1.0,[1, 23", None, "no_list"),
     ("x,1.0,1.0,[-1, 2]", None, "bad_tag"),
     ("x,1.0,1.0,[1, b]", None, "bad_tag"),
@@ -62,3 +68,8 @@ def test_quality_and_late_lines(spark):
         .otherwise(F.col("arrived_at")))
     late = {r["line_id"]: r["days_late"] for r in late_lines(timed).collect()}
     assert late == {2: 2}
+
+
+def test_a_key_that_ends_in_a_line_break_is_no_key(spark):
+    rows = spark.createDataFrame([("1_2_3",), ("1_2_3\n",)], "zuhe string")
+    assert [tuple(r) for r in rows.select(key_tags("zuhe"), is_canonical_key("zuhe")).collect()] == [([1, 2, 3], True), (None, False)]
