@@ -32,14 +32,15 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, do
 
 
 _SPACE = np.isin(np.arange(256), [10, 32])
-_LETTER = np.isin(np.arange(256), np.arange(97, 123))
-_MARK = (np.arange(256) < 128) & ~_SPACE & ~_LETTER & (np.arange(256) != 39)
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_MARK = (np.arange(256) < 128) & ~_SPACE & ~_LETTER & ~np.isin(np.arange(256), [ord(c) for c in "'<|>"])
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of stretches whose ids don't depend on what stands around them, and
     the first of each text: words between spaces or line ends, cut once more where an
-    ASCII letter meets an ASCII mark or digit. An apostrophe stays with its neighbours."""
+    ASCII letter meets an ASCII mark or digit. An apostrophe stays with its neighbours, and so do
+    the signs around the tokenizer's special tokens."""
     letter, mark = _LETTER[data], _MARK[data]
     turn = np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
     return tb.word_spans(data, offsets, ~_SPACE, turn)
@@ -70,7 +71,8 @@ class WordIds:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts behind each other, each text closed by END_ID, and the
         offset of each text."""
-        data = tb.LOWER[data]
+        if b"<|" not in data.tobytes():  # special tokens are told by their case, words are not
+            data = tb.LOWER[data]
         starts, ends, first = word_starts(data, offsets)
         kinds, sample, kind = np.unique(tb.span_hash(tb.rolling(data), starts, ends), return_index=True, return_inverse=True)
         if len(self.number) > CACHED_WORDS:
