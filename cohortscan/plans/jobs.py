@@ -38,6 +38,7 @@ MIN_USERS = 30
 RECONCILE_MONTH = "202301"
 RECONCILE_DIMENSION = 20
 LOOKUP_NAME = "active_diner_96"
+USER_NAME = "GuestUser0"
 GRACE_DAYS = 7
 APRIORI_SHARE = 0.01
 HEAVY_PHI = 0.01
@@ -320,6 +321,12 @@ def best_quad_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked_columns(ranking.best_per_group(q, ("dt",)), ["dt"])
 
 
+def best_marker_quad_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of raw lines, the marker-rule quad with the highest outcome per user."""
+    q = stats.marker_quad_stats(_line_users(spark, data_dir), DIMENSION, MARKER)
+    return _ranked_columns(ranking.best_per_group(q, ("dt",)), ["dt"])
+
+
 def best_quad_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search's trail of improving quads per month and leading tag."""
     q = stats.quad_stats(_line_users(spark, data_dir), DIMENSION)
@@ -376,6 +383,12 @@ def catalog_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.lookup(spark.table(view), "name", LOOKUP_NAME, ["id", "name"])
 
 
+def user_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered rows carry one exact user name, over all months."""
+    found = cohorts.count_matching(read_table(spark, data_dir, "tag_users"), F.col("id") == USER_NAME)
+    return found.select(F.lit(USER_NAME).alias("id"), "n")
+
+
 # --- estimates, frequent sets and the outcome model ---------------------------
 
 def approx_distinct_quads(spark: SparkSession, data_dir: str) -> DataFrame:

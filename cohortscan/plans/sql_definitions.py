@@ -494,6 +494,17 @@ SELECT dt, zuhe, sumfx, sumzx, score FROM (
   FROM lq WHERE sumfx / sumzx > 0) WHERE r = 1
 """
 
+BEST_MARKER_QUAD_PER_MONTH_SQL = "WITH " + _LINES + """,
+u AS (SELECT row_number() OVER () AS rid, dt, fx, tags FROM good),
+x AS (SELECT rid, dt, fx, unnest(list_filter(tags, lambda t: t BETWEEN 1 AND 100)) AS tag FROM u),
+""" + _MARKER_QUADS + """
+SELECT dt, a || '_' || b || '_' || c || '_' || d AS zuhe, sumfx, sumzx, sumfx / sumzx AS score FROM mquad
+WHERE sumfx / sumzx > 0
+QUALIFY ROW_NUMBER() OVER (PARTITION BY dt ORDER BY sumfx / sumzx DESC, a, b, c, d) = 1
+"""
+
+USER_NAME_COUNT_SQL = "SELECT 'GuestUser0' AS id, COUNT(*) AS n FROM tag_users WHERE id = 'GuestUser0'"
+
 BEST_QUAD_TRAIL_SQL = "WITH " + _LINES + "," + _LINE_QUADS + """
 SELECT dt, lead, zuhe, sumfx, sumzx, score FROM (
   SELECT dt, a AS lead, a || '_' || b || '_' || c || '_' || d AS zuhe, sumfx, sumzx,

@@ -7,6 +7,8 @@ from cohortscan.plans import sql_definitions as sql
 from conftest import compare_with_sql, data_dir, duck
 
 CASES = {
+    "best_marker_quad_per_month": (jobs.best_marker_quad_per_month, sql.BEST_MARKER_QUAD_PER_MONTH_SQL),
+    "user_name_count": (jobs.user_name_count, sql.USER_NAME_COUNT_SQL),
     "triple_stats": (jobs.triple_stats, sql.TRIPLE_STATS_SQL),
     "quad_stats": (jobs.quad_stats, sql.QUAD_STATS_SQL),
     "marker_quad_stats": (jobs.marker_quad_stats, sql.MARKER_QUAD_STATS_SQL),
