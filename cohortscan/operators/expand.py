@@ -10,12 +10,10 @@ user carries are never produced.
 The work of a user grows as C(n, k).  A handful of users with many tags can
 hold most of it, and an input split is sized in bytes, not in that work, so
 the first level is cut loose from its user: each user becomes one *piece*
-per leading tag, ``(a, tags after a)``.  The pieces go through one
-aggregation shuffle keyed by the piece itself, which
-
-* spreads the pieces of a heavy user over all tasks by hash,
-* merges identical pieces (copied rows, common tails) before the
-  expensive levels, carrying their outcome total and user count along.
+per leading tag, ``(a, tags after a)``.  Identical pieces (copied rows,
+common tails) are merged first, on every task before the shuffle and once
+more after it, carrying their outcome total and user count along; the
+distinct pieces are then spread over all tasks by hash.
 
 The remaining levels run inside one whole-stage-codegen span together with
 the partial aggregation, so the expanded rows are never materialised: a
@@ -26,6 +24,8 @@ rows cross the final shuffle.  Keys are integer columns until the very end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,12 +79,24 @@ def leading_pieces(tagged: DataFrame, min_size: int, by: Sequence[str] = ("dt",)
         p = p.where(F.size("t") - F.col("_i") >= min_size)
     p = p.select(*by, "fx", "m", "a",
                  F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
-    parts = expansion_partitions(tagged.sparkSession)
-    p = p.repartition(parts, *by, "a", "rest")
-    return p.groupBy(*by, "a", "rest", "m").agg(
+    return _spread_pieces(p, [*by, "a"])
+
+
+def _merge_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct piece, with ``sf`` the outcome total and ``n``
+    the number of users behind it."""
+    return pieces.groupBy(*keys, "rest", "m").agg(
         F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
 
 
+def _spread_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct pieces, dealt over the expansion tasks by the whole piece.
+    Merging comes first, so that a piece many users share crosses the
+    shuffle once per task and not once per user."""
+    parts = expansion_partitions(pieces.sparkSession)
+    return _merge_pieces(pieces, keys).repartition(parts, *keys, "rest")
+
+
 def _next_level(df: DataFrame, keep: list[str], name: str, min_rest: int = 0) -> DataFrame:
     """Pick one more tag from ``rest`` and keep the tags after it."""
     df = df.select(*keep, "rest", F.posexplode("rest").alias("_j", name))
@@ -116,11 +128,15 @@ def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def subset_rows(tagged: DataFrame, size: int, by: Sequence[str] = ("dt",)) -> DataFrame:
     """Every ``size``-subset (1..4) of the users' analysed tags, one row per
-    distinct piece and subset, with the piece's ``sf`` and ``n``.  Feed it
-    to an aggregation keyed by the group and tag columns."""
+    distinct piece and subset, with the piece's ``sf`` and ``n``.  Single
+    tags need no pieces: each user gives one row per tag.  Feed it to an
+    aggregation keyed by the group and tag columns."""
     if size not in (1, 2, 3, 4):
         raise ValueError("size must be 1 to 4")
     by = list(by)
+    if size == 1:
+        return tagged.select(*by, F.explode("t").alias("a"), F.col("fx").alias("sf"),
+                             F.lit(1).cast("bigint").alias("n"))
     df = leading_pieces(tagged, size, by)
     names = list(TAG_NAMES[:size])
     keep = by + ["a", "m", "sf", "n"]
@@ -139,15 +155,6 @@ def subset_sums(tagged: DataFrame, size: int, by: Sequence[str] = ("dt",)) -> Da
     return _finish(subset_rows(tagged, size, by), list(by) + list(TAG_NAMES[:size]))
 
 
-def packed_key(names: Sequence[str]) -> Column:
-    """The tags of a combination packed into one bigint, 16 bits per tag
-    (tags below 65536), for hashing and counting."""
-    key = F.lit(0).cast("bigint")
-    for name in names:
-        key = key * F.lit(65536) + F.col(name).cast("bigint")
-    return key
-
-
 def _fourth_tags(marker: int | None, dimension: int) -> Column:
     """Candidates for the fourth tag after ``(a, b, c)``.
 
@@ -261,9 +268,10 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
 
     A prefix that carries more work than one task's share would make a
     straggler, so the work per prefix is measured first (a small aggregate
-    over the pieces).  Prefixes above the share are *hot*: their pieces are
-    salted over ``ceil(work / share)`` tasks and summed in two phases, a
-    partial aggregate per task and a final one after a shuffle of partial
+    over the pieces).  Prefixes above the share are *hot*: their identical
+    pieces are merged on every task before a shuffle, the distinct ones are
+    spread over all tasks by the whole piece, and the sums take two phases,
+    a partial aggregate per task and a final one after a shuffle of partial
     sums.  There are fewer hot prefixes than tasks, since each holds more
     than 1/tasks of all work, so the hot list is small by construction and
     is broadcast.
@@ -283,37 +291,47 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     return _prefix_sums(users, dimension, sizes, marker, list(by), fx, tags, audit=False)
 
 
+def _hot_prefixes(pieces: DataFrame, keys: list[str], work: Column) -> DataFrame | None:
+    """The prefixes that carry more than one task's share of all ``work``,
+    fewer than there are expansion tasks, or None if there are none."""
+    spark = pieces.sparkSession
+    # One row per prefix (bounded by groups x C(D, 2)); cached so that the
+    # total and the hot list come from a single pass over the input.
+    per_prefix = pieces.groupBy(*keys).agg(F.sum(work).alias("_w")).cache()
+    try:
+        total = per_prefix.agg(F.sum("_w")).collect()[0][0] or 0
+        share = max(float(total) / expansion_partitions(spark), 1.0)
+        hot = per_prefix.where(F.col("_w") > share).select(*keys)
+        rows = hot.collect()
+    finally:
+        per_prefix.unpersist()
+    return spark.createDataFrame(rows, hot.schema) if rows else None
+
+
 def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int | None,
                  by: list[str], fx: str, tags: str, audit: bool) -> DataFrame:
-    spark = users.sparkSession
-    parts = expansion_partitions(spark)
     depth = 2 if 4 in sizes else 1
     tagged = tagged_users(users, dimension, by, fx, tags, marker)
     pieces = _prefix_rows(tagged, by, depth)
     keys = by + ["a", "b"][:depth]
-    # One row per prefix (bounded by groups x C(D, 2)); cached so that the
-    # total and the hot list come from a single pass over the input.
-    work = pieces.groupBy(*keys).agg(
-        F.sum(_prefix_work(sizes, marker, dimension, depth)).alias("_w")).cache()
-    total = work.agg(F.sum("_w")).collect()[0][0] or 0
-    share = max(float(total) / parts, 1.0)
-    hot = work.where(F.col("_w") > share).select(
-        *keys, F.ceil(F.col("_w") / share).cast("int").alias("_s"))
-    marked = pieces.join(F.broadcast(hot), keys, "left")
-
-    def merged(df: DataFrame, extra: list[str]) -> DataFrame:
-        return df.groupBy(*keys, *extra, "rest", "m").agg(
-            F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
-
-    keep = keys + ["m", "sf", "n"]
-    cold = marked.where(F.col("_s").isNull()).repartition(parts, *keys)
-    cold_rows = _expand_prefixes(merged(cold, []), keep, sizes, marker, dimension, depth, audit)
-    salted = marked.where(F.col("_s").isNotNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("rest"), F.col("_s"))).repartition(parts, *keys, "_salt")
-    hot_rows = _expand_prefixes(merged(salted, ["_salt"]), keep, sizes, marker, dimension, depth, audit)
     final = by + ["a", "b", "c", "d"]
-    finish = _finish_audit if audit else _finish
-    out = finish(cold_rows, final).unionByName(finish(hot_rows, final))
+
+    def sums(merged: DataFrame) -> DataFrame:
+        rows = _expand_prefixes(merged, keys + ["m", "sf", "n"], sizes, marker, dimension, depth, audit)
+        return _finish_audit(rows, final) if audit else _finish(rows, final)
+
+    def by_prefix(cold: DataFrame) -> DataFrame:
+        parts = expansion_partitions(users.sparkSession)
+        return sums(_merge_pieces(cold.repartition(parts, *keys), keys))
+
+    hot = _hot_prefixes(pieces, keys, _prefix_work(sizes, marker, dimension, depth))
+    if hot is None:
+        out = by_prefix(pieces)
+    else:
+        listed = F.broadcast(hot.toDF(*[f"_hot_{k}" for k in keys]))
+        is_hot = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys])
+        out = by_prefix(pieces.join(listed, is_hot, "left_anti")).unionByName(
+            sums(_spread_pieces(pieces.join(listed, is_hot, "left_semi"), keys)))
     if audit:
         return out
     if sizes == [3]:

@@ -6,8 +6,11 @@ their integer columns ``a, b, c, d``, never on the string key.
 
 Every operator is shaped to avoid funnelling a whole group into one task:
 
-* the best of a group is a ``max_by`` aggregate, which Spark computes
-  partially on every task before the shuffle;
+* the best of a group is found in two aggregations: combinations with the
+  same leading tags and the same sums are first reduced to the smallest of
+  them, a hash aggregation over plain numbers that needs no new shuffle
+  after the sums; ``max_by``, which sorts its input, then sees only the few
+  that are left;
 * windows are partitioned by group *and leading tag*, so no window partition
   holds more than the combinations that share a first tag, a number bounded
   by the tag universe, not by the data;
@@ -41,14 +44,30 @@ def _preference(tags: Sequence[str]) -> Column:
     return F.struct(F.col("score"), *[(-F.col(t)).alias(f"neg_{t}") for t in tags])
 
 
+def _smallest_of_equals(s: DataFrame, by: list[str], tags: list[str]) -> DataFrame:
+    """Of all combinations of a group that share their sums and every tag
+    but the last two, the smallest.  Those two tags are compared as one
+    bigint, 32 bits each."""
+    lead, last = tags[:-2], tags[-2:]
+    packed = F.col(last[-1]).cast("bigint")
+    if len(last) == 2:
+        packed = F.shiftleft(F.col(last[0]).cast("bigint"), 32) + packed
+    least = s.groupBy(*by, *lead, "sumfx", "sumzx", "score").agg(F.min(packed).alias("_last"))
+    unpacked = [F.shiftright("_last", 32), F.col("_last").bitwiseAND(F.lit(0xFFFFFFFF))][-len(last):]
+    return least.select(*by, *lead, *[u.cast("int").alias(t) for u, t in zip(unpacked, last)],
+                        "sumfx", "sumzx", "score")
+
+
 def best_per_group(stats: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:
     """The best qualifying combination of each group (one row per group that
-    has one): group columns, the tag columns, sumfx, sumzx, score."""
+    has one): group columns, the tag columns, sumfx, sumzx, score.  Takes
+    combinations of one size."""
     by = list(by)
     s = scored(stats).where(qualifies())
     tags = [t for t in _tags(s) if t not in by]
     payload = F.struct(*[F.col(c) for c in tags + ["sumfx", "sumzx", "score"]])
-    best = s.groupBy(*by).agg(F.max_by(payload, _preference(tags)).alias("_best"))
+    best = _smallest_of_equals(s, by, tags).groupBy(*by).agg(
+        F.max_by(payload, _preference(tags)).alias("_best"))
     return best.select(*by, "_best.*")
 
 
@@ -91,14 +110,8 @@ def improvement_trail(stats: DataFrame, by: Sequence[str] = ("dt",)) -> DataFram
 
 def best_extension(stats: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:
     """For every triple prefix with a qualifying extension, the fourth tag
-    with the best score (ties to the smaller tag).  Grouped by (group, a, b,
-    c) with a partial ``max_by``; output keeps a, b, c, d."""
-    by = list(by)
-    s = scored(stats).where(qualifies())
-    payload = F.struct("d", "sumfx", "sumzx", "score")
-    best = s.groupBy(*by, "a", "b", "c").agg(
-        F.max_by(payload, _preference(["d"])).alias("_best"))
-    return best.select(*by, "a", "b", "c", "_best.*")
+    with the best score (ties to the smaller tag); output keeps a, b, c, d."""
+    return best_per_group(stats, [*by, "a", "b", "c"])
 
 
 def running_best(extensions: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:

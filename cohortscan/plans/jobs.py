@@ -12,6 +12,8 @@ session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from cohortscan.sources import lines as line_src
 from cohortscan.sources import synthetic, tables
 from cohortscan.sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 # Universe of analysed tags and the main job's marker tag.
 DIMENSION = 100
 MARKER = 800
@@ -244,8 +248,10 @@ def quad_extension_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- typed users and the stored table -----------------------------------------
 
 def typed_user_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed user rows that fail a check, with the reason."""
-    return quality.validate_users(_users(spark, data_dir))[1]
+    """Clean and failing typed user rows written to two tables; returns the
+    failing ones with the reason."""
+    return tables.write_split(*quality.validate_users(_users(spark, data_dir)),
+                              scratch_path(spark, "checked-users"))
 
 
 def normalize_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +275,10 @@ def history_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows quarantined with the reason."""
-    return quality.check_history(_history(spark, data_dir))[1]
+    """Clean and quarantined stored rows written to two tables; returns the
+    quarantined ones with the reason."""
+    return tables.write_split(*quality.check_history(_history(spark, data_dir)),
+                              scratch_path(spark, "checked-history"))
 
 
 def history_key_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +305,10 @@ def parse_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed raw lines with the reason."""
-    return line_src.quarantine_lines(_lines(spark, data_dir))
+    """Typed users and malformed raw lines written to two tables; returns
+    the malformed lines with the reason."""
+    return tables.write_split(*line_src.split_lines(_lines(spark, data_dir)),
+                              scratch_path(spark, "checked-lines"))
 
 
 def input_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,9 +347,11 @@ def best_quad_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- writers -------------------------------------------------------------------
 
 def users_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed users exported as text lines, one folder per month, read back."""
+    """Typed users exported as text lines, one folder per month, read back.
+    Logs how many rows were left out for a null outcome."""
     out = scratch_path(spark, "users-export")
-    tables.export_users_by_month(_users(spark, data_dir), out)
+    left_out = tables.export_users_by_month(_users(spark, data_dir), out)
+    log.info("%d users without an outcome were left out of the export", left_out)
     return tables.read_exported_lines(spark, out)
 
 
@@ -355,7 +367,7 @@ def result_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "combination_results_" + scratch_path(spark, "t").rsplit("-", 1)[-1]
     report = stats.combination_report(_users(spark, data_dir), DIMENSION) \
         .select("zuhe", "sumfx", "sumzx", "dt")
-    tables.replace_table(report, name)
+    tables.replace_table(report, name, location=scratch_path(spark, name))
     return spark.table(name)
 
 
@@ -374,12 +386,14 @@ def mock_user_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog check: register the dictionary, list the tables, look up a
-    name exactly."""
+    name exactly and log how many rows carry it."""
     view = "tag_dict"
     read_table(spark, data_dir, "tag_dict").createOrReplaceTempView(view)
     visible = [t.name for t in spark.catalog.listTables()]
     if view not in visible:
         raise RuntimeError("tag dictionary view is not visible in the catalog")
+    matching = cohorts.count_matching(spark.table(view), F.col("name") == LOOKUP_NAME)
+    log.info("%d tags are named %s", matching.collect()[0]["n"], LOOKUP_NAME)
     return cohorts.lookup(spark.table(view), "name", LOOKUP_NAME, ["id", "name"])
 
 

@@ -15,9 +15,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscan.functions.tags import analysed_tags
 from cohortscan.operators.expand import plain_and_marker_sums, with_zuhe
 from cohortscan.operators.stats import combination_report, triple_report
-from cohortscan.sources.lines import parse_user_lines
+from cohortscan.sources.lines import parse_user_lines, quarantine_lines
 from cohortscan.sources.tables import (check_month, create_result_table, overwrite_month,
                                        overwrite_months)
 
@@ -56,9 +57,7 @@ def run_monthly_job(spark: SparkSession, lines: DataFrame, table: str, dt: str,
     overwrite_month(result, table, dt)
     report = {"dt": dt, "rows": spark.table(table).where(F.col("dt") == dt).count()}
     if on_error == "drop":
-        from cohortscan.sources.lines import line_fields
-        month = lines.where(F.col("dt") == dt)
-        report["malformed"] = line_fields(month).where(~F.col("_valid")).count()
+        report["malformed"] = quarantine_lines(lines.where(F.col("dt") == dt)).count()
     return report
 
 
@@ -98,7 +97,7 @@ def backfill(spark: SparkSession, lines: DataFrame, table: str, staging: str, pr
         check_month(m)
     users = parse_user_lines(lines.where(F.col("dt").isin(pending)), on_error)
     users.write.mode("overwrite").partitionBy("dt").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(users.schema).parquet(staging)  # may hold no file at all
     computed = []
     for m in pending:
         month = staged.where(F.col("dt") == m)
@@ -121,10 +120,11 @@ def refresh_months(users: DataFrame, table: str, dimension: int = MAIN_JOB_DIMEN
     Returns the recomputed months."""
     spark = users.sparkSession
     create_result_table(spark, table, location, fmt)
-    months = sorted(r["dt"] for r in users.select("dt").distinct().collect())
+    # A month has result rows exactly if some user has three analysed tags.
+    most = users.groupBy("dt").agg(F.max(F.size(analysed_tags("tags", dimension))).alias("tags")).collect()
     result = combination_report(users, dimension, marker, by=("dt",))
-    overwrite_months(result, table, months)
-    return months
+    overwrite_months(result, table, empty=sorted(r["dt"] for r in most if r["tags"] < 3))
+    return sorted(r["dt"] for r in most)
 
 
 def reconcile_month(history: DataFrame, users: DataFrame, dt: str, dimension: int = 20,

@@ -118,24 +118,10 @@ def quarantine_lines(lines: DataFrame, line: str = "line",
     return parsed.where(~F.col("_valid")).select(*keep, line, F.col("_reason").alias("reason"))
 
 
-def split_lines(lines: DataFrame, users_path: str, quarantine_path: str,
-                line: str = "line", fmt: str = "parquet") -> tuple[int, int]:
-    """Write valid lines as typed users and malformed ones with reasons to
-    two tables, each line landing in exactly one.  The parsed lines are
-    persisted once so both writes share one pass over the input.  Returns
-    the numbers of users and quarantined lines written."""
-    parsed = line_fields(lines, line).persist()
-    try:
-        good = parsed.where(F.col("_valid")).select("line_id", "dt", "id", "fx", "zx", "tags")
-        bad = parsed.where(~F.col("_valid")).select(
-            "line_id", "file_name", "line_no", "dt", line, F.col("_reason").alias("reason"))
-        good.write.mode("overwrite").format(fmt).save(users_path)
-        bad.write.mode("overwrite").format(fmt).save(quarantine_path)
-        spark = lines.sparkSession
-        return (spark.read.format(fmt).load(users_path).count(),
-                spark.read.format(fmt).load(quarantine_path).count())
-    finally:
-        parsed.unpersist()
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid lines as typed users and malformed ones with reasons; each line
+    lands in exactly one of the two."""
+    return parse_user_lines(lines, on_error="drop"), quarantine_lines(lines)
 
 
 def input_quality(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -8,12 +8,11 @@ rows:
 * :func:`start_ingest` appends typed users and quarantined lines per
   micro-batch into batch folders that a replay overwrites, not duplicates;
 * :func:`start_triple_stats` and :func:`start_tag_support` keep running
-  sums in Spark's state store and write the rows each batch changed; the
-  latest row per key is the answer;
-* :func:`start_best_quad` keeps running quad sums in the state store and
-  emits the whole sum table every batch, which replaces its sink; the best
-  quad per month is recomputed from that table, so a batch costs as much as
-  the live sums, however many batches came before;
+  sums in Spark's state store; each batch folds the rows it changed into a
+  new copy of the months it touched, so neither a batch nor a reader goes
+  through the batches before;
+* :func:`start_best_quad` does the same for quads and ranks the months that
+  a batch touched;
 * :func:`start_month_close` closes a month once the stream's arrival time
   passes the month's deadline: each line opens a session window that ends
   at its month's deadline, so all on-time lines of a month share one
@@ -23,7 +22,9 @@ rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ from cohortscan.sources.lines import line_fields, month_deadline
 
 USER_LINES_SCHEMA = ("line_id BIGINT, file_name STRING, line_no INT, dt STRING, "
                      "arrived_at TIMESTAMP_NTZ, line STRING")
+TRIPLE_SUMS = "dt STRING, a INT, b INT, c INT, sumfx DOUBLE, sumzx DOUBLE"
+QUAD_SUMS = "dt STRING, a INT, b INT, c INT, d INT, sumfx DOUBLE, sumzx DOUBLE"
+TAG_SUMS = "dt STRING, tag INT, users BIGINT, sumfx DOUBLE"
+BEST_QUADS = "dt STRING, zuhe STRING, sumfx DOUBLE, sumzx DOUBLE, score DOUBLE"
 USER_COLUMNS = ("line_id", "dt", "id", "fx", "zx", "tags")
 
 
@@ -82,26 +87,56 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """For an update-mode sink written per batch, the most recent row of
-    each key, without ``batch_id``."""
-    df = read_batches(spark, path)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, "_v.*")
+def latest_rows(spark: SparkSession, path: str, schema: str, part: str = "sums",
+                before: int | None = None, months: Sequence[str | None] | None = None) -> DataFrame:
+    """The current rows of a sink that keeps a copy of each month per batch
+    that touched it: the newest copy of every month, or of ``months``, as it
+    was before batch ``before``.  Only those copies are read."""
+    kept = spark.read.schema("dt STRING, batch_id BIGINT").parquet(f"{path}/months")
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < before)
+    newest = kept.groupBy("dt").agg(F.max("batch_id").alias("batch_id")).collect()
+    wanted = [F.col("dt").eqNullSafe(F.lit(r["dt"])) & (F.col("batch_id") == r["batch_id"])
+              for r in newest if months is None or r["dt"] in months]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{path}/{part}")
+    return stored.where(reduce(or_, wanted)).drop("batch_id")
 
 
 def _users(lines: DataFrame) -> DataFrame:
     return line_fields(lines).where(F.col("_valid"))
 
 
-def _update_sink(agg: DataFrame, path: str, checkpoint: str,
-                 available_now: bool) -> StreamingQuery:
+def _keep_months(agg: DataFrame, path: str, schema: str, keys: list[str], checkpoint: str,
+                 available_now: bool,
+                 also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Fold the sums that each batch changed into a new copy of the months it
+    touched.  ``also`` is then given those months.  The batch is entered in
+    ``path/months`` last, so readers never see half of it, and a batch that is
+    replayed builds on the copies of the batches before it."""
+    spark = agg.sparkSession
+    spark.createDataFrame([], "dt STRING, batch_id BIGINT").write.mode("append") \
+        .partitionBy("batch_id").parquet(f"{path}/months")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
-    return _start(agg.writeStream.outputMode("update").foreachBatch(write),
-                  checkpoint, available_now)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            months = [r["dt"] for r in batch.select("dt").distinct().collect()]
+            changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            old = latest_rows(spark, path, schema, before=batch_id, months=months)
+            sums = _batch_folder(f"{path}/sums", batch_id)
+            old.join(changed, same, "left_anti").unionByName(batch) \
+                .write.mode("overwrite").partitionBy("dt").parquet(sums)
+            if also:
+                also(spark.read.schema(schema).parquet(sums), batch_id)
+            spark.createDataFrame([(m,) for m in months], "dt STRING").coalesce(1) \
+                .write.mode("overwrite").parquet(_batch_folder(f"{path}/months", batch_id))
+        finally:
+            batch.unpersist()
+    return _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def triple_sums_of(users: DataFrame, dimension: int) -> DataFrame:
@@ -113,35 +148,31 @@ def triple_sums_of(users: DataFrame, dimension: int) -> DataFrame:
 def start_triple_stats(lines: DataFrame, sink: str, checkpoint: str, dimension: int = 100,
                        available_now: bool = True) -> StreamingQuery:
     """Running per-month triple sums over the stream, late lines included.
-    Read the answer with ``latest_rows(spark, sink, ["dt", "a", "b", "c"])``."""
+    Read the answer with ``latest_rows(spark, sink, TRIPLE_SUMS)``."""
     rows = triple_sums_of(_users(lines), dimension)
     agg = rows.groupBy("dt", "a", "b", "c").agg(
         F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
         F.count(F.lit(1)).cast("double").alias("sumzx"))
-    return _update_sink(agg, sink, checkpoint, available_now)
+    return _keep_months(agg, sink, TRIPLE_SUMS, ["dt", "a", "b", "c"], checkpoint, available_now)
 
 
 def start_tag_support(lines: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Running per-month, per-tag user counts and outcome totals."""
+    """Running per-month, per-tag user counts and outcome totals.  Read the
+    answer with ``latest_rows(spark, sink, TAG_SUMS)``."""
     users = _users(lines).select("dt", F.col("fx").cast("double").alias("fx"),
                                  F.explode(tag_set("tags")).alias("tag"))
     agg = users.groupBy("dt", "tag").agg(
         F.count(F.lit(1)).alias("users"),
         F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"))
-    return _update_sink(agg, sink, checkpoint, available_now)
+    return _keep_months(agg, sink, TAG_SUMS, ["dt", "tag"], checkpoint, available_now)
 
 
-def start_best_quad(lines: DataFrame, sink: str, answer: str, checkpoint: str,
-                    dimension: int = 100, available_now: bool = True) -> StreamingQuery:
-    """Running per-month quad sums with the best quad of every month.
-
-    The sums live in the state store; every batch emits all of them
-    (complete mode) and they replace ``sink``.  The best quad of each month
-    is then computed from the written sums and replaces ``answer``, one
-    folder per month.  Both writes overwrite, so a replayed batch leaves
-    the same result."""
-    spark = lines.sparkSession
+def start_best_quad(lines: DataFrame, sink: str, checkpoint: str, dimension: int = 100,
+                    available_now: bool = True) -> StreamingQuery:
+    """Running per-month quad sums with the best quad of every month.  Read
+    them with ``latest_rows(spark, sink, QUAD_SUMS)`` and
+    ``latest_rows(spark, sink, BEST_QUADS, "best")``."""
     tagged = _users(lines).select("dt", F.col("fx").cast("double").alias("fx"),
                                   analysed_tags("tags", dimension).alias("t"))
     rows = direct_rows(tagged, 4, ["dt", "fx"])
@@ -149,13 +180,11 @@ def start_best_quad(lines: DataFrame, sink: str, answer: str, checkpoint: str,
         F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
         F.count(F.lit(1)).cast("double").alias("sumzx"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-        best = ranking.with_key(ranking.best_per_group(spark.read.parquet(sink), ("dt",)))
+    def rank(sums: DataFrame, batch_id: int) -> None:
+        best = ranking.with_key(ranking.best_per_group(sums, ("dt",)))
         best.select("dt", "zuhe", "sumfx", "sumzx", "score").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(answer)
-    return _start(agg.writeStream.outputMode("complete").foreachBatch(write),
-                  checkpoint, available_now)
+            .partitionBy("dt").parquet(_batch_folder(f"{sink}/best", batch_id))
+    return _keep_months(agg, sink, QUAD_SUMS, ["dt", "a", "b", "c", "d"], checkpoint, available_now, rank)
 
 
 def _close_gap() -> Column:
@@ -186,12 +215,13 @@ def start_month_close(lines: DataFrame, sink: str, late_sink: str, checkpoint: s
         F.expr("timestampdiff(DAY, _deadline, arrived_at)").cast("int").alias("days_late"))
     late_q = _start(late.writeStream.outputMode("append").format("parquet")
                     .option("path", late_sink), checkpoint.rstrip("/") + "/late", available_now)
-    watched = timed.withWatermark("_arrival_ts", "0 seconds")
-    on_time = line_fields(watched.where(F.col("arrived_at") <= F.col("_deadline"))) \
-        .where(F.col("_valid"))
-    tagged = on_time.select("dt", "_arrival_ts", "_deadline_ts",
-                            F.col("fx").cast("double").alias("fx"),
-                            analysed_tags("tags", dimension).alias("t"))
+    # Every line moves the watermark, late and malformed ones too.  A filter that
+    # does not mention the arrival would be moved below it, so unwanted lines
+    # lose their tags here instead.
+    counts = F.col("_valid") & (F.col("_arrival_ts") <= F.col("_deadline_ts"))
+    tagged = line_fields(timed.withWatermark("_arrival_ts", "0 seconds")).select(
+        "dt", "_arrival_ts", "_deadline_ts", F.col("fx").cast("double").alias("fx"),
+        F.when(counts, analysed_tags("tags", dimension)).alias("t"))
     rows = direct_rows(tagged, 3, ["dt", "_arrival_ts", "_deadline_ts", "fx"])
     sums = rows.groupBy(F.session_window("_arrival_ts", _close_gap()).alias("_w"),
                         "dt", "a", "b", "c").agg(
@@ -208,7 +238,7 @@ def finish_open_months(spark: SparkSession, lines: DataFrame, sink: str, dimensi
     """At the end of the stream: the closed months from ``sink`` plus the
     months that never reached their deadline, summed from their on-time
     valid lines.  Columns dt, a, b, c, sumfx, sumzx."""
-    closed = spark.read.parquet(sink)
+    closed = spark.read.schema(TRIPLE_SUMS).parquet(sink)
     timed = lines.where(F.col("arrived_at") <= month_deadline("dt", grace_days))
     open_lines = timed.join(closed.select("dt").distinct(), "dt", "left_anti")
     rest = triple_sums_of(_users(open_lines), dimension).groupBy("dt", "a", "b", "c").agg(

@@ -22,6 +22,21 @@ def test_sums_plan_has_no_python_and_no_nested_loop(spark):
         assert "Generate" in plan and "HashAggregate" in plan
 
 
+def test_equal_pieces_merge_before_they_are_shuffled(spark):
+    from cohortscan.operators.expand import leading_pieces, tagged_users
+    users = spark.createDataFrame([("202201", 1.0, [1, 2, 3, 4])] * 50, "dt string, fx double, tags array<int>")
+    for df in (leading_pieces(tagged_users(users, 10), 3), stats.quad_report(users, 10)):
+        merge = [line for line in _plan(df).splitlines() if "HashAggregate" in line and "rest#" in line.split("functions=")[0]]
+        assert any("partial_sum(fx" in line for line in merge)
+        assert "Exchange" in _plan(df).split(merge[-1])[0].splitlines()[-1]
+
+
+def test_best_quad_does_not_sort_every_quad(spark):
+    plan = _plan(jobs.best_quad_per_month(spark, data_dir("sf0.001")))
+    below_sort = plan[plan.rindex("Sort ["):]
+    assert "min(" in below_sort.split("Generate")[0]
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = stats.triple_report(read_table(spark, data_dir("sf0.001"), "tag_users"))
     plan = _plan(df)

@@ -90,7 +90,7 @@ def test_mock_users_are_reproducible_and_round_trip(spark, tmp_path_factory):
     assert a.select("id", "fx", "tags").exceptAll(back).count() == 0
 
 
-def test_hot_pair_is_salted_and_sums_stay_exact(spark):
+def test_hot_pair_is_spread_and_sums_stay_exact(spark):
     from itertools import combinations
     rng = random.Random(11)
     # made-up users: most carry tags 1 and 2, which makes the pair (1, 2) hot
@@ -99,7 +99,7 @@ def test_hot_pair_is_salted_and_sums_stay_exact(spark):
         tags = [1, 2] + rng.sample(range(3, 16), rng.randint(1, 9)) if i % 5 else rng.sample(range(1, 16), 4)
         rows.append(("202201" if i % 3 else "202202", float(i % 2), tags))
     df = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
-    spark.conf.set("cohortscan.expansion.partitions", "4")
+    spark.conf.set("cohortscan.expansion.partitions", "16")
     try:
         plan = stats.combination_report(df, 15)._jdf.queryExecution().executedPlan().toString()
         got = {(r["dt"], r["zuhe"]): (r["sumfx"], r["sumzx"]) for r in stats.combination_report(df, 15).collect()}
@@ -114,7 +114,54 @@ def test_hot_pair_is_salted_and_sums_stay_exact(spark):
                 s, n = want.get(key, (0.0, 0.0))
                 want[key] = (s + fx, n + 1.0)
     assert got == want
-    assert "xxhash64" in plan
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
+def test_tag_set_shared_by_most_users(spark):
+    from itertools import combinations
+    # made-up users: nine tenths carry the same tags, some without a month
+    rows = [(None if i % 2 else "202201", float(i % 4 == 0), [2, 3, 5, 7, 11] if i % 10 else [3, 5, 7, 11, 12])
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
+    want = {}
+    for dt, fx, tags in rows:
+        for k in (3, 4):
+            for combo in combinations(tags, k):
+                s, n = want.get((dt, "_".join(map(str, combo))), (0.0, 0.0))
+                want[dt, "_".join(map(str, combo))] = (s + fx, n + 1.0)
+    report = stats.combination_report(df, 15)
+    assert {(r["dt"], r["zuhe"]): (r["sumfx"], r["sumzx"]) for r in report.collect()} == want
+
+
+def test_frequent_sets_match_brute_force(spark):
+    from itertools import combinations
+    from math import ceil
+
+    from cohortscan.operators.apriori import frequent_combinations
+    rng = random.Random(3)
+    # made-up users with missing outcomes, repeated and missing tags
+    rows = [("202201" if i % 3 else "202202", [None, 0.0, 1.0][i % 3 if i % 7 else 1],
+             None if i % 29 == 0 else rng.choices(range(0, 9), k=rng.randint(0, 8))) for i in range(120)]
+    df = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
+    sums, users = {}, {}
+    for dt, fx, tags in rows:
+        users[dt] = users.get(dt, 0) + 1
+        for k in range(1, 5):
+            for combo in combinations(sorted({t for t in tags or [] if t >= 1}), k):
+                s, n = sums.get((dt, combo), (0.0, 0))
+                sums[dt, combo] = (s + (fx or 0.0), n + 1)
+    want = {(dt, "_".join(map(str, c)), len(c), s, float(n)) for (dt, c), (s, n) in sums.items()
+            if n >= ceil(0.15 * users[dt])}
+    got = frequent_combinations(df, 10, 0.15).select("dt", "zuhe", "size", "sumfx", "sumzx").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert {size for _, _, size, _, _ in want} == {1, 2, 3, 4}
+
+
+def test_copies_of_a_row_are_matched_by_many_tasks(spark):
+    # made-up row, repeated often: C(5, 3) matches a copy
+    rows = spark.range(0, 20000, 1, 2).selectExpr("'202201' AS dt", "'u' AS id", "1.0D AS fx", "array(1, 2, 3, 4, 5) AS tags")
+    per_task = [r["count"] for r in cohorts.user_combinations(rows, 10, 3).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200000 and max(per_task) < 20000
 
 
 def test_candidates_and_given_combinations(spark):

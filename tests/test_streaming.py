@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortscan.operators import stats
+from cohortscan.operators import ranking, stats
 from cohortscan.sources.lines import parse_user_lines
 from cohortscan.streaming import lines as streaming
 from helpers import GOLDEN_LINES, lines_frame
@@ -32,8 +32,44 @@ def test_running_triples_and_tag_support_survive_restart(spark):
             _drop(spark, extra, source)
     users = parse_user_lines(a.unionByName(b), on_error="drop")
     want = stats.triple_stats(users, 5)
-    got = streaming.latest_rows(spark, sink, ["dt", "a", "b", "c"]).select(*want.columns)
+    got = streaming.latest_rows(spark, sink, streaming.TRIPLE_SUMS).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     support = stats.tag_support(users).drop("score")
-    got_s = streaming.latest_rows(spark, tags, ["dt", "tag"]).select(*support.columns)
+    got_s = streaming.latest_rows(spark, tags, streaming.TAG_SUMS).select(*support.columns)
     assert got_s.exceptAll(support).count() == 0 and support.exceptAll(got_s).count() == 0
+
+
+def test_best_quad_rewrites_only_touched_months(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
+    first = lines_frame(spark, GOLDEN_LINES, dt="202201").unionByName(lines_frame(spark, GOLDEN_LINES, dt="202202"))
+    second = lines_frame(spark, GOLDEN_LINES[3:4], dt="202202")
+    for batch in (first, second):
+        _drop(spark, batch, source)
+        streaming.start_best_quad(streaming.line_stream(spark, source), sink, ck, 10).awaitTermination()
+    got = streaming.latest_rows(spark, sink, streaming.BEST_QUADS, "best")
+    assert dict(got.dtypes)["dt"] == "string"
+    users = parse_user_lines(first.unionByName(second))
+    best = ranking.with_key(ranking.best_per_group(stats.quad_stats(users, 10)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, best.select(*got.columns).collect()))
+    rewritten = spark.read.parquet(f"{sink}/sums").where("batch_id > 0").select("dt").distinct().collect()
+    assert [str(r["dt"]) for r in rewritten] == ["202202"]
+
+
+def test_one_late_line_closes_its_month(spark):
+    on_time = lines_frame(spark, GOLDEN_LINES, dt="202201")
+    after = F.lit("2022-03-01 00:00:00").cast("timestamp_ntz")
+    for texts in (GOLDEN_LINES[:1], ["not a line"], ["u9,1.0,1.0,[]"]):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        source, sink, late, ck = (os.path.join(work, n) for n in ("src", "sink", "late", "ck"))
+        _drop(spark, on_time, source)
+        for query in streaming.start_month_close(streaming.line_stream(spark, source), sink, late, ck, 5):
+            query.awaitTermination()
+        assert spark.read.schema(streaming.TRIPLE_SUMS).parquet(sink).count() == 0
+        _drop(spark, lines_frame(spark, texts, dt="202201").withColumn("arrived_at", after), source)
+        for query in streaming.start_month_close(streaming.line_stream(spark, source), sink, late, ck, 5):
+            query.awaitTermination()
+        closed = spark.read.schema(streaming.TRIPLE_SUMS).parquet(sink)
+        want = stats.triple_stats(parse_user_lines(on_time), 5).select(*closed.columns)
+        assert closed.exceptAll(want).count() == 0 and want.exceptAll(closed).count() == 0
+        assert spark.read.parquet(late).count() == 1
