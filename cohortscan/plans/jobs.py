@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from cohortscan.functions.keys import is_canonical_key, key_tags
 from cohortscan.operators import approx, cohorts, quality, ranking, stats
 from cohortscan.operators.apriori import frequent_combinations
+from cohortscan.operators.dense import dense_quad_sums
 from cohortscan.operators.model import tag_outcome_model as fit_tag_model
+from cohortscan.operators.significance import significant_combinations as test_combinations
+from cohortscan.operators.targeting import best_carried_quad
 from cohortscan.plans import monthly
 from cohortscan.session import scratch_path
 from cohortscan.sources import lines as line_src
@@ -44,6 +47,7 @@ RECONCILE_DIMENSION = 20
 LOOKUP_NAME = "active_diner_96"
 USER_NAME = "GuestUser0"
 GRACE_DAYS = 7
+FALSE_SHARE = 0.05
 APRIORI_SHARE = 0.01
 HEAVY_PHI = 0.01
 HEAVY_EPS = 0.002
@@ -156,6 +160,20 @@ def top_k_quads_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.with_key(top).select("dt", "rank", "zuhe", "sumfx", "sumzx", "score")
 
 
+def next_month_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user with the best quad of the month before that it carries, among
+    quads with enough users."""
+    q = ranking.scored(_quads(spark, data_dir)).where((F.col("sumzx") >= MIN_USERS) & (F.col("score") > 0))
+    best = best_carried_quad(_users(spark, data_dir), q.withColumn("dt", monthly.next_month("dt")), DIMENSION)
+    return ranking.with_key(best).select("dt", "id", "fx", "zuhe", "score")
+
+
+def significant_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples and quads whose users do better than chance explains, over all
+    months."""
+    return test_combinations(_users(spark, data_dir), DIMENSION, FALSE_SHARE)
+
+
 def named_top_quads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the k best quads with the dictionary names of their tags."""
     top = ranking.top_combinations(_quads(spark, data_dir), TOP_K, ("dt",))
@@ -344,6 +362,14 @@ def best_quad_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.select("dt", F.col("lead").cast("int"), "zuhe", "sumfx", "sumzx", "score")
 
 
+def late_line_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored sum that lines after their month's deadline change."""
+    table = scratch_path(spark, "t").rsplit("-", 1)[-1]
+    return monthly.correct_late_months(
+        spark, _lines(spark, data_dir), f"corrected_{table}", scratch_path(spark, "late-sums"),
+        GRACE_DAYS, DIMENSION, MARKER, location=scratch_path(spark, "corrected"))
+
+
 # --- writers -------------------------------------------------------------------
 
 def users_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +410,15 @@ def mock_user_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def mock_workload_best_quad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial run: mock users with hundreds of tags each, one per customer,
+    written as text lines; the best quad of the users read back."""
+    out = scratch_path(spark, "mock-workload")
+    synthetic.write_users(synthetic.keyed_users(read_table(spark, data_dir, "customer"), "c_custkey", seed=SEED), out)
+    sums = dense_quad_sums(line_src.read_user_file(spark, out), DIMENSION)
+    return ranking.with_key(ranking.top_combinations(sums)).select("zuhe", "sumfx", "sumzx", "score")
+
+
 def catalog_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog check: register the dictionary, list the tables, look up a
     name exactly and log how many rows carry it."""

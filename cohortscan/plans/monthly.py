@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortscan.functions.tags import analysed_tags
 from cohortscan.operators.expand import plain_and_marker_sums, with_zuhe
 from cohortscan.operators.stats import combination_report, triple_report
-from cohortscan.sources.lines import parse_user_lines, quarantine_lines
+from cohortscan.sources.lines import month_deadline, parse_user_lines, quarantine_lines
 from cohortscan.sources.tables import (check_month, create_result_table, overwrite_month,
                                        overwrite_months)
 
@@ -111,6 +111,37 @@ def backfill(spark: SparkSession, lines: DataFrame, table: str, staging: str, pr
     return computed
 
 
+def correct_late_months(spark: SparkSession, lines: DataFrame, table: str, staging: str,
+                        grace_days: int = 7, dimension: int = MAIN_JOB_DIMENSION,
+                        marker: int | None = MAIN_JOB_MARKER, location: str | None = None) -> DataFrame:
+    """Store every month as its scheduled run sees it, then bring the months
+    with late lines up to date.  Returns the sums that the late lines change:
+    dt, zuhe, and both sums before (0 if new) and after.
+
+    On-time and late users are summed apart in one pass and staged in
+    ``staging``, a new shared folder.  Both writes replace whole months with
+    sums that come from the lines alone, so a rerun counts no line twice.
+    Months without late lines are written once.  Malformed lines are left out.
+    """
+    create_result_table(spark, table, location)
+    users = parse_user_lines(lines, "drop", keep=("dt", "arrived_at"))
+    late = F.coalesce(F.col("arrived_at") > month_deadline("dt", grace_days), F.lit(False))
+    combination_report(users.withColumn("late", late), dimension, marker, by=("dt", "late")).write.parquet(staging)
+    sums = spark.read.parquet(staging)
+    overwrite_months(sums.where(~F.col("late")), table)
+
+    def before(column: str) -> Column:
+        return F.coalesce(F.sum(F.when(~F.col("late"), F.col(column))), F.lit(0.0))
+
+    months = sums.where("late").select("dt").distinct()
+    changed = sums.join(months, "dt", "left_semi").groupBy("dt", "zuhe").agg(
+        before("sumfx").alias("old_sumfx"), before("sumzx").alias("old_sumzx"),
+        F.sum("sumfx").alias("new_sumfx"), F.sum("sumzx").alias("new_sumzx"))
+    overwrite_months(changed.select("dt", "zuhe", F.col("new_sumfx").alias("sumfx"),
+                                    F.col("new_sumzx").alias("sumzx")), table)
+    return changed.where("new_sumzx > old_sumzx")
+
+
 def refresh_months(users: DataFrame, table: str, dimension: int = MAIN_JOB_DIMENSION,
                    marker: int | None = None, location: str | None = None,
                    fmt: str = "parquet") -> list[str]:
@@ -153,6 +184,12 @@ def previous_month(dt) -> Column:
     return F.date_format(F.add_months(F.to_date(F.concat(c, F.lit("01")), "yyyyMMdd"), -1), "yyyyMM")
 
 
+def next_month(dt) -> Column:
+    """The calendar month after ``yyyyMM`` as ``yyyyMM``."""
+    c = F.col(dt) if isinstance(dt, str) else dt
+    return F.date_format(F.add_months(F.to_date(F.concat(c, F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
+
+
 def month_over_month(users: DataFrame, dimension: int = MAIN_JOB_DIMENSION) -> DataFrame:
     """For each month whose previous calendar month also has users, how each
     triple's users and score changed: one row per key present in either
@@ -160,8 +197,7 @@ def month_over_month(users: DataFrame, dimension: int = MAIN_JOB_DIMENSION) -> D
     t = triple_report(users, dimension, by=("dt",))
     now = t.select("dt", "zuhe", F.col("sumzx").alias("users_now"),
                    (F.col("sumfx") / F.col("sumzx")).alias("score_now"))
-    prev = t.select(F.date_format(F.add_months(F.to_date(F.concat("dt", F.lit("01")), "yyyyMMdd"), 1),
-                                  "yyyyMM").alias("dt"), "zuhe",
+    prev = t.select(next_month("dt").alias("dt"), "zuhe",
                     F.col("sumzx").alias("users_prev"),
                     (F.col("sumfx") / F.col("sumzx")).alias("score_prev"))
     months = users.select("dt").distinct()
