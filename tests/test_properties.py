@@ -141,7 +141,7 @@ def test_frequent_sets_match_brute_force(spark):
     rng = random.Random(3)
     # made-up users with missing outcomes, repeated and missing tags
     rows = [("202201" if i % 3 else "202202", [None, 0.0, 1.0][i % 3 if i % 7 else 1],
-             None if i % 29 == 0 else rng.choices(range(0, 9), k=rng.randint(0, 8))) for i in range(120)]
+             None if i % 29 == 0 else rng.choices(range(0, 9), k=rng.randint(0, 16))) for i in range(120)]
     df = spark.createDataFrame(rows, "dt string, fx double, tags array<int>")
     sums, users = {}, {}
     for dt, fx, tags in rows:
