@@ -410,15 +410,20 @@ def mock_user_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
-def mock_workload_best_quad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run: mock users with hundreds of tags each, one per customer,
-    written as text lines; the best quad of the users read back."""
-    out = scratch_path(spark, "mock-workload")
-    synthetic.write_users(synthetic.keyed_users(read_table(spark, data_dir, "customer"), "c_custkey", seed=SEED), out)
+def trial_run(spark: SparkSession, users: DataFrame) -> DataFrame:
+    """Write users with very many tags as text lines, read them back and find
+    their best quad."""
+    out = scratch_path(spark, "trial-users")
+    synthetic.write_users(users, out)
     sums = dense_quad_sums(line_src.read_user_file(spark, out), DIMENSION)
     return ranking.with_key(ranking.top_combinations(sums)).select("zuhe", "sumfx", "sumzx", "score")
 
 
+def mock_workload_best_quad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best quad of mock users with hundreds of tags each, one per customer."""
+    return trial_run(spark, synthetic.keyed_users(read_table(spark, data_dir, "customer"), "c_custkey", seed=SEED))
+
+
 def catalog_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog check: register the dictionary, list the tables, look up a
     name exactly and log how many rows carry it."""
