@@ -1,77 +1,161 @@
-"""Find licence notices by conditional compression.
+"""Find licence notices and licence texts by conditional compression.
 
-A line that speaks of a licence is compressed once as it is and once with each known
-wording as a raw zstandard dictionary. The wordings that save most are compared with the
-line word by word, and the first one found nearly whole names the licence. A null or
-empty text has no notice; a very long line is cut into overlapping blocks."""
+A document that speaks of a licence is read as one run of words, so that line breaks and
+comment signs don't matter. Overlapping blocks of it are compressed once as they are and
+once with each known wording as a raw zstandard dictionary. A wording that saves enough
+is then looked for word by word in the whole text, and every place where it stands nearly
+whole is a notice. Of notices that share words the longest counts. A null or empty text has no notice."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from importlib import resources
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual wordings of notices, by SPDX identifier.
+#: Licences as notices name them, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+}
+#: Wordings that stand for themselves.
 WORDINGS = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
 }
-SIGNS = re.compile(r"licen[cs]e|redistribution and use|permission is hereby", re.IGNORECASE)
-BLOCK_CHARS, OVERLAP_CHARS = 1200, 400
-#: Wordings that are compared word by word, and the share of words that must be there.
-RANKED, SAME_WORDS = 4, 0.9
-_WORD = re.compile(r"[\w.-]*\w")
+for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial"}.items():
+    NAMES[f"CC-{_short}-4.0"] = [f"CC {_short} 4.0", f"Creative Commons {_long} 4.0"]
+NAMES["GPL-3.0"] = ["GNU General Public License, version 3"]
+WORDINGS["GPL-3.0"] = ["under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"]
+OPENINGS = ("Licensed under", "Licensed under the", "Released under", "Released under the")
+SIGNS = re.compile(r"licen[cs]e|redistribution\W+and\W+use|permission\W+is\W+hereby", re.IGNORECASE)
+
+BLOCK_WORDS, STEP_WORDS = 200, 100
+#: Share of what a wording can save that makes it worth a comparison.
+PLAUSIBLE = 0.25
+#: Wordings that are compared for each block.
+RANKED = 4
+#: Share of a wording's words that must be there, and words that may stand between them.
+SAME_WORDS, EXTRA_WORDS = 0.9, 3
+_WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+
+
+def plain_word(word: str) -> str:
+    return word.lower().replace("licence", "license").removesuffix(".0")
+
+
+class Notice(NamedTuple):
+    place: int
+    licence: str
+    bytes_saved: int
+    same_words: float
+    differences: list[str]
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Lines that speak of a licence, with their place."""
-    place = 0
-    for line in text.split("\n"):
-        for start in range(0, max(len(line) - OVERLAP_CHARS, 1), BLOCK_CHARS - OVERLAP_CHARS):
-            block = line[start : start + BLOCK_CHARS]
-            if SIGNS.search(block):
-                yield place + start, block
-        place += len(line) + 1
+class Match(NamedTuple):
+    wording: Wording
+    found: list[int]  # numbers of the text's words
+    share: float
+    differences: list[str]
+
+
+class Wording:
+    def __init__(self, licence: str, text: str) -> None:
+        self.licence = licence
+        self.words = [plain_word(w) for w in _WORD.findall(text)]
+        raw = " ".join(self.words).encode()
+        self.with_it = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.own = len(zstandard.compress(raw, 3)) - len(self.with_it.compress(raw))
+        self.places: dict[str, int] = {}
+        for k, word in enumerate(self.words):
+            self.places[word] = self.places.get(word, 0) | 1 << k
+
+    def near_ends(self, words: list[str], limit: int) -> list[tuple[int, int]]:
+        """(edits, end) wherever at most ``limit`` word edits lead to the wording, by
+        bit-parallel approximate matching."""
+        size = len(self.words)
+        every, last = (1 << size) - 1, 1 << size - 1
+        up, down, edits, ends = every, 0, size, []
+        for k, word in enumerate(words):
+            here = self.places.get(word, 0)
+            vertical = here | down
+            level = (((here & up) + up) ^ up) | here
+            more, less = down | (every & ~(level | up)), up & level
+            edits += bool(more & last) - bool(less & last)
+            more, less = more << 1 & every, less << 1 & every
+            up, down = less | (every & ~(vertical | more)), more & vertical
+            if edits <= limit:
+                ends.append((edits, k + 1))
+        return ends
+
+    def matches(self, words: list[str]) -> Iterator[Match]:
+        """Every place where the wording stands nearly whole; places may overlap."""
+        size = len(self.words)
+        missing = int(size * (1 - SAME_WORDS) + 1e-9)
+        extra = max(EXTRA_WORDS, missing)
+        tried: set[int] = set()
+        apart = max(size // 4, 1)
+        for _, end in sorted(self.near_ends(words, missing + extra)):
+            if not tried.isdisjoint(range(end - apart + 1, end + apart)):
+                continue
+            tried.add(end)
+            low = max(end - size - extra, 0)
+            same = [m for m in SequenceMatcher(None, self.words, words[low:end], autojunk=False).get_matching_blocks() if m.size]
+            inside = [low + k for m in same for k in range(m.b, m.b + m.size)]
+            if size - len(inside) > missing or inside[-1] + 1 - inside[0] - len(inside) > extra:
+                continue
+            known, found = {k for m in same for k in range(m.a, m.a + m.size)}, set(inside)
+            lacks = [k for k in range(size) if k not in known]
+            adds = [k for k in range(inside[0], inside[-1]) if k not in found]
+            yield Match(self, inside, len(inside) / size, [f"-{self.words[k]}" for k in lacks] + [f"+{words[k]}" for k in adds])
 
 
 class Wordings:
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = []
-        for name, wordings in WORDINGS.items():
-            for wording in wordings:
-                template = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, _WORD.findall(wording.lower()), zstandard.ZstdCompressor(level=3, dict_data=template)))
-
-    def match(self, block: str) -> tuple[str, int, float, list[str]] | None:
-        """Licence, bytes saved, share of the wording found, and the words that differ."""
-        raw, words = block.encode(), _WORD.findall(block.lower())
-        size = len(self.plain.compress(raw))
-        ranked = sorted(((size - len(c.compress(raw)), name, wording) for name, wording, c in self.known), key=lambda x: (-x[0], x[1]))
-        best = None
-        for saved, name, wording in ranked[:RANKED]:
-            same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-            share = sum(m.size for m in same) / len(wording)
-            if share >= SAME_WORDS and (best is None or share > best[2]):
-                found = {k for m in same for k in range(m.a, m.a + m.size)}
-                missing = [f"-{w}" for k, w in enumerate(wording) if k not in found]
-                inside = {k for m in same for k in range(m.b, m.b + m.size)}
-                extra = [f"+{words[k]}" for k in range(same[0].b, same[-1].b + same[-1].size) if k not in inside]
-                best = (name, saved, share, missing + extra)
-        return best
+        self.known = [Wording(licence, f"{opening} {name}") for licence, names in NAMES.items() for name in names for opening in OPENINGS]
+        self.known += [Wording(licence, text) for licence, texts in WORDINGS.items() for text in texts]
+        texts = resources.files(__package__).joinpath("licence_texts").iterdir()
+        self.known += [Wording(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts if text.name.endswith(".txt")]
+
+    def plausible(self, words: list[str]) -> list[Wording]:
+        """Wordings that save most in any block."""
+        left = [w for w in self.known if len(words) >= SAME_WORDS * len(w.words)]
+        chosen = []
+        for start in range(0, max(len(words) - STEP_WORDS, 1), STEP_WORDS):
+            block = " ".join(words[start : start + BLOCK_WORDS]).encode()
+            size = len(self.plain.compress(block))
+            left.sort(key=lambda w: len(w.with_it.compress(block)))
+            chosen += [w for w in left[:RANKED] if size - len(w.with_it.compress(block)) >= PLAUSIBLE * min(w.own, size)]
+            left = [w for w in left if w not in chosen]
+        return chosen
+
+    def notices(self, text: str) -> list[Notice]:
+        """All notices of a text, in order."""
+        spans = list(_WORD.finditer(text))
+        words = [plain_word(m[0]) for m in spans]
+        matches = [m for wording in self.plausible(words) for m in wording.matches(words)]
+        matches.sort(key=lambda m: (-len(m.found), len(m.differences), m.wording.licence))
+        taken: set[int] = set()
+        kept = []
+        for match in matches:
+            first = match.found[0]
+            if taken.isdisjoint(match.found):
+                taken.update(match.found)
+                raw = " ".join(words[first : match.found[-1] + 1]).encode()
+                saved = len(self.plain.compress(raw)) - len(match.wording.with_it.compress(raw))
+                kept.append(Notice(spans[first].start(), match.wording.licence, saved, match.share, match.differences))
+        return sorted(kept)
 
 
 def find_notices(documents: DataFrame) -> DataFrame:
@@ -81,12 +165,7 @@ def find_notices(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wordings = Wordings()
         for batch in batches:
-            rows = [
-                (doc, start, *found)
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for start, block in blocks(text)
-                if (found := wordings.match(block))
-            ]
+            rows = [(doc, *notice) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for notice in wordings.notices(text)]
             columns = list(zip(*rows)) or [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "licence", "bytes_saved", "same_words", "differences"])

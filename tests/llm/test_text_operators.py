@@ -5,7 +5,9 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -138,6 +140,15 @@ def test_licence_notices(spark):
     assert found == [(2, "MIT"), (3, "CC-BY-NC-4.0"), (5, "Apache-2.0")]
 
 
+def test_wrapped_licence_texts():
+    known = licences.Wordings()
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"):
+        text = resources.files("cohortscan.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8")
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(text, 72))
+        assert [n.licence for n in known.notices(f"Some words before.\n{wrapped}\nand after.")] == [name]
+    notice = "# under the terms of the GNU General Public\n# License as published by the Free Software\n# Foundation, either version 3 of the License"
+    assert [(n.place, n.licence) for n in known.notices(notice)] == [(2, "GPL-3.0")]
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "cdefg "}
     make = lambda lang, seed: "".join(random.Random(seed).choices(alphabets[lang], k=200))
