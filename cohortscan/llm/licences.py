@@ -4,7 +4,8 @@ A document that speaks of a licence is read as one run of words, so that line br
 comment signs don't matter. Overlapping blocks of it are compressed once as they are and
 once with each known wording as a raw zstandard dictionary. A wording that saves enough
 is then looked for word by word in the whole text, and every place where it stands nearly
-whole is a notice. Of notices that share words the longest counts. A null or empty text has no notice."""
+whole is a notice, unless the licence's name, variant or version differs. Of notices that
+share words the longest counts. A null or empty text has no notice."""
 
 from __future__ import annotations
 
@@ -33,10 +34,17 @@ WORDINGS = {
     "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
 }
-for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial"}.items():
-    NAMES[f"CC-{_short}-4.0"] = [f"CC {_short} 4.0", f"Creative Commons {_long} 4.0"]
-NAMES["GPL-3.0"] = ["GNU General Public License, version 3"]
-WORDINGS["GPL-3.0"] = ["under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"]
+for _kind, _short, _versions in (("General", "GPL", "23"), ("Lesser General", "LGPL", ("2.1", "3")), ("Affero General", "AGPL", "3")):
+    for _version in _versions:
+        _licence = f"{_short}-{_version}" if "." in _version else f"{_short}-{_version}.0"
+        NAMES[_licence] = [f"GNU {_kind} Public License, version {_version}", f"GNU {_short} version {_version}"]
+        WORDINGS[_licence] = [f"under the terms of the GNU {_kind} Public License as published by the Free Software Foundation, either version {_version} of the License"]
+for _short, _long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"Creative Commons {_long} {_version}"]
 OPENINGS = ("Licensed under", "Licensed under the", "Released under", "Released under the")
 SIGNS = re.compile(r"licen[cs]e|redistribution\W+and\W+use|permission\W+is\W+hereby", re.IGNORECASE)
 
@@ -47,13 +55,24 @@ PLAUSIBLE = 0.25
 RANKED = 4
 #: Share of a wording's words that must be there, and words that may stand between them.
 SAME_WORDS, EXTRA_WORDS = 0.9, 3
+#: Words that tell one licence from another, and numbers that follow one of them. In a
+#: longer text they decide only among its first words, where its title stands.
+DECIDING = frozenset(
+    "mit apache bsd clause gnu gpl lgpl agpl lesser library affero mozilla cc by sa nc nd attribution sharealike noncommercial noderivatives noderivs version v".split()
+)
+TITLE_WORDS = 40
 _WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+_NUMBER = re.compile(r"\d{1,2}(\.\d+)*")
 
 
 def plain_word(word: str) -> str:
     return word.lower().replace("licence", "license").removesuffix(".0")
 
 
+def decides(words: list[str], k: int) -> bool:
+    return words[k] in DECIDING or bool(_NUMBER.fullmatch(words[k])) and k > 0 and (words[k - 1] in DECIDING or words[k - 1] == "license")
+
+
 class Notice(NamedTuple):
     place: int
     licence: str
@@ -73,6 +92,8 @@ class Wording:
     def __init__(self, licence: str, text: str) -> None:
         self.licence = licence
         self.words = [plain_word(w) for w in _WORD.findall(text)]
+        short = len(self.words) <= TITLE_WORDS
+        self.needed = {w for k, w in enumerate(self.words) if short and decides(self.words, k)}
         raw = " ".join(self.words).encode()
         self.with_it = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         self.own = len(zstandard.compress(raw, 3)) - len(self.with_it.compress(raw))
@@ -117,6 +138,8 @@ class Wording:
             known, found = {k for m in same for k in range(m.a, m.a + m.size)}, set(inside)
             lacks = [k for k in range(size) if k not in known]
             adds = [k for k in range(inside[0], inside[-1]) if k not in found]
+            if size <= TITLE_WORDS and any(decides(self.words, k) for k in lacks) or any(decides(words, k) for k in adds if k < inside[0] + TITLE_WORDS):
+                continue
             yield Match(self, inside, len(inside) / size, [f"-{self.words[k]}" for k in lacks] + [f"+{words[k]}" for k in adds])
 
 
@@ -130,7 +153,8 @@ class Wordings:
 
     def plausible(self, words: list[str]) -> list[Wording]:
         """Wordings that save most in any block."""
-        left = [w for w in self.known if len(words) >= SAME_WORDS * len(w.words)]
+        there = set(words)
+        left = [w for w in self.known if w.needed <= there and len(words) >= SAME_WORDS * len(w.words)]
         chosen = []
         for start in range(0, max(len(words) - STEP_WORDS, 1), STEP_WORDS):
             block = " ".join(words[start : start + BLOCK_WORDS]).encode()

@@ -149,6 +149,18 @@ def test_wrapped_licence_texts():
     notice = "# under the terms of the GNU General Public\n# License as published by the Free Software\n# Foundation, either version 3 of the License"
     assert [(n.place, n.licence) for n in known.notices(notice)] == [(2, "GPL-3.0")]
 
+
+def test_name_variant_and_version_decide():
+    known = licences.Wordings()
+    for text, expected in {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+    }.items():
+        assert [n.licence for n in known.notices(text)] == expected
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "cdefg "}
     make = lambda lang, seed: "".join(random.Random(seed).choices(alphabets[lang], k=200))
