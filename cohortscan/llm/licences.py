@@ -46,13 +46,13 @@ for _short, _long in {
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"Creative Commons {_long} {_version}"]
 OPENINGS = ("Licensed under", "Licensed under the", "Released under", "Released under the")
+#: A second licence named in the same sentence follows one of these.
+JOINTS = ("and", "or")
 SIGNS = re.compile(r"licen[cs]e|redistribution\W+and\W+use|permission\W+is\W+hereby", re.IGNORECASE)
 
 BLOCK_WORDS, STEP_WORDS = 200, 100
 #: Share of what a wording can save that makes it worth a comparison.
 PLAUSIBLE = 0.25
-#: Wordings that are compared for each block.
-RANKED = 4
 #: Share of a wording's words that must be there, and words that may stand between them.
 SAME_WORDS, EXTRA_WORDS = 0.9, 3
 #: Words that tell one licence from another, and numbers that follow one of them. In a
@@ -89,8 +89,8 @@ class Match(NamedTuple):
 
 
 class Wording:
-    def __init__(self, licence: str, text: str) -> None:
-        self.licence = licence
+    def __init__(self, licence: str, text: str, joined: bool = False) -> None:
+        self.licence, self.joined = licence, joined
         self.words = [plain_word(w) for w in _WORD.findall(text)]
         short = len(self.words) <= TITLE_WORDS
         self.needed = {w for k, w in enumerate(self.words) if short and decides(self.words, k)}
@@ -146,22 +146,22 @@ class Wording:
 class Wordings:
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = [Wording(licence, f"{opening} {name}") for licence, names in NAMES.items() for name in names for opening in OPENINGS]
+        self.known = [Wording(licence, f"{opening} {name}", opening in JOINTS) for licence, names in NAMES.items() for name in names for opening in OPENINGS + JOINTS]
         self.known += [Wording(licence, text) for licence, texts in WORDINGS.items() for text in texts]
         texts = resources.files(__package__).joinpath("licence_texts").iterdir()
         self.known += [Wording(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts if text.name.endswith(".txt")]
 
     def plausible(self, words: list[str]) -> list[Wording]:
-        """Wordings that save most in any block."""
+        """Wordings that save enough in any block."""
         there = set(words)
         left = [w for w in self.known if w.needed <= there and len(words) >= SAME_WORDS * len(w.words)]
         chosen = []
         for start in range(0, max(len(words) - STEP_WORDS, 1), STEP_WORDS):
             block = " ".join(words[start : start + BLOCK_WORDS]).encode()
             size = len(self.plain.compress(block))
-            left.sort(key=lambda w: len(w.with_it.compress(block)))
-            chosen += [w for w in left[:RANKED] if size - len(w.with_it.compress(block)) >= PLAUSIBLE * min(w.own, size)]
-            left = [w for w in left if w not in chosen]
+            saves = [size - len(w.with_it.compress(block)) >= PLAUSIBLE * min(w.own, size) for w in left]
+            chosen += [w for w, enough in zip(left, saves) if enough]
+            left = [w for w, enough in zip(left, saves) if not enough]
         return chosen
 
     def notices(self, text: str) -> list[Notice]:
@@ -169,12 +169,13 @@ class Wordings:
         spans = list(_WORD.finditer(text))
         words = [plain_word(m[0]) for m in spans]
         matches = [m for wording in self.plausible(words) for m in wording.matches(words)]
-        matches.sort(key=lambda m: (-len(m.found), len(m.differences), m.wording.licence))
+        matches.sort(key=lambda m: (m.wording.joined, m.found[0] if m.wording.joined else 0, -len(m.found), len(m.differences), m.wording.licence))
         taken: set[int] = set()
         kept = []
         for match in matches:
             first = match.found[0]
-            if taken.isdisjoint(match.found):
+            follows = not match.wording.joined or any(k in taken for k in range(first - EXTRA_WORDS, first))
+            if follows and taken.isdisjoint(match.found):
                 taken.update(match.found)
                 raw = " ".join(words[first : match.found[-1] + 1]).encode()
                 saved = len(self.plain.compress(raw)) - len(match.wording.with_it.compress(raw))

@@ -161,6 +161,15 @@ def test_name_variant_and_version_decide():
     }.items():
         assert [n.licence for n in known.notices(text)] == expected
 
+
+def test_every_notice_of_a_line_is_found():
+    known = licences.Wordings()
+    dual = "Licensed under either of Apache License, Version 2.0 or MIT license at your option."
+    assert [(n.place, n.licence) for n in known.notices(dual)] == [(0, "Apache-2.0"), (dual.index("or MIT"), "MIT")]
+    names = ["MIT License", "CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "CC BY-ND 4.0", "Apache License, Version 2.0", "MIT License"]
+    found = known.notices(" ".join(f"Licensed under {name}." for name in names))
+    assert [n.licence for n in found] == ["MIT", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "Apache-2.0", "MIT"]
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "cdefg "}
     make = lambda lang, seed: "".join(random.Random(seed).choices(alphabets[lang], k=200))
