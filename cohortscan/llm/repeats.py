@@ -8,12 +8,16 @@ segments whose anchor gram occurs again can repeat anything:
 * Different segments around one gram are cut where their strings share a long core and
   meet by that core. A suffix array over them, with the common prefixes of neighbours,
   tells which strings are equal.
+* Where very many segments have one gram, as around a passage that everyone quotes, they
+  are dealt to several arrays. Each names the earliest place of every string in it, and
+  these places meet by the string's hash.
 
 The earliest occurrence stays: the smallest doc_id, then the smallest start. A null text
 is empty. doc_id should be unique; a row repeated with its doc_id is no repetition."""
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -31,8 +35,9 @@ STRING_BYTES = 100
 GRAM_BYTES = 24
 _STARTS = STRING_BYTES - GRAM_BYTES + 1  # places of an anchor in a string
 _STEP = 26  # strings of one segment that are compared together
-#: Bytes of one suffix array. Strings around one core make an array of their own size.
+#: Bytes of one suffix array, and segments of one gram that share an array.
 BLOCK_BYTES = 1 << 19
+BLOCK_SEGMENTS = BLOCK_BYTES // (STRING_BYTES + _STEP - 1)
 _PLACE = np.uint64((1 << 32) - 1)
 
 
@@ -90,8 +95,9 @@ def segments(documents: DataFrame) -> DataFrame:
 
 
 def repeated_segments(documents: DataFrame) -> DataFrame:
-    """Per document, its segments that repeat an earlier one, and those that are still
-    open because another segment has the same gram."""
+    """Per document, its segments that repeat an earlier one (``blocks`` is 0), and those
+    that are still open because another segment has the same gram, with the number of
+    blocks that the gram's segments are dealt to."""
     by_gram = W.partitionBy("gram", "settled")
     in_turn = by_gram.orderBy("content", "doc_id", "start")
     before = F.lag(F.struct("content", "doc_id", "start")).over(in_turn)
@@ -99,25 +105,30 @@ def repeated_segments(documents: DataFrame) -> DataFrame:
         "doc_id", "start", "size", "anchor", before.alias("before"),
         (F.col("settled") | (F.col("content") == before["content"])).alias("again"),
         (F.min("content").over(by_gram) != F.max("content").over(by_gram)).alias("open"),
+        F.ceil(F.count("*").over(by_gram) / BLOCK_SEGMENTS).cast("int").alias("blocks"),
     )
     own = (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.start") == F.col("start"))
     kept = marked.where("again OR open").where(~F.coalesce(F.col("again") & own, F.lit(False)))
-    return kept.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", F.coalesce("again", F.lit(False)).alias("again"))).alias("marks"))
+    return kept.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", F.when(F.col("again"), 0).otherwise(F.col("blocks")).alias("blocks"))).alias("marks"))
 
 
 def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The parts of open segments, each keyed by the core that all its strings share."""
+    """The parts of open segments, each keyed by the core that all its strings share and,
+    if the core is ``split``, by one of its blocks."""
     for batch in batches:
         data, offsets = tb.to_bytes(batch.column(1))
-        marks = batch.column(2)
+        ids, marks = batch.column(0).to_numpy(), batch.column(2)
         row_ends = marks.offsets.to_numpy()
-        start, size, anchor, again = (marks.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+        start, size, anchor, blocks = (marks.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
         for i, j in tb.slices(offsets):
             part = data[offsets[i] : offsets[j]]
             own = slice(row_ends[i], row_ends[j])
-            row = np.repeat(np.arange(i, j), np.diff(row_ends[i : j + 1]))[~again[own]]
-            first = offsets[row] - offsets[i] + start[own][~again[own]]
-            last, place = first + size[own][~again[own]] - STRING_BYTES, first + anchor[own][~again[own]]
+            still = blocks[own] > 0
+            row = np.repeat(np.arange(i, j), np.diff(row_ends[i : j + 1]))[still]
+            first = offsets[row] - offsets[i] + start[own][still]
+            last, place = first + size[own][still] - STRING_BYTES, first + anchor[own][still]
+            dealt = blocks[own][still].astype(np.uint64)
+            turn = tb.mix(ids[row].astype(np.uint64) * np.uint64(3) + start[own][still].astype(np.uint64)) % dealt
             sums = tb.rolling(part)
             for k in range(0, _STARTS, _STEP):
                 low, high = np.maximum(first, place - k - _STEP + 1), np.minimum(last, place - k)
@@ -126,15 +137,19 @@ def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 length = high - low + STRING_BYTES
                 ends = np.append(0, np.cumsum(length)).astype(np.int32)
                 text = pa.BinaryArray.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(part[tb.ranges(low, length)])])
+                key, split = tb.span_hash(sums, core, core + STRING_BYTES - _STEP + 1), dealt[some] > 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(tb.span_hash(sums, core, core + STRING_BYTES - _STEP + 1).view(np.int64)),
+                    pa.array(np.where(split, tb.mix(key + turn[some]), key).view(np.int64)), pa.array(split),
                     batch.column(0).take(pa.array(row[some])), pa.array(low - (offsets[row[some]] - offsets[i]), pa.int32()), text,
-                ], ["core", "doc_id", "start", "text"])
+                ], ["core", "split", "doc_id", "start", "text"])
 
 
-def repeats_in_block(doc: np.ndarray, start: np.ndarray, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeats_in_block(
+    doc: np.ndarray, start: np.ndarray, data: np.ndarray, ends: np.ndarray, split: np.ndarray
+) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document, start and size of each stretch covered by strings that occur earlier among
-    the parts, by a suffix array of all parts with a separator after each."""
+    the parts, by a suffix array of all parts with a separator after each. Then document,
+    start and hash of the earliest of each string in ``split`` parts."""
     length = np.diff(ends)
     text = np.full(len(data) + len(length), 255, np.uint8)  # 255 does not occur in UTF-8
     begins = ends[:-1] + np.arange(len(length))
@@ -151,29 +166,38 @@ def repeats_in_block(doc: np.ndarray, start: np.ndarray, data: np.ndarray, ends:
     new = np.append(True, kind[1:] != kind[:-1])[: len(kind)]
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (doc[part] != doc[part[head]]) | (at != at[head])
+    least = order[new & split[part]]
+    earliest = doc[owner[least]], start[owner[least]] + least - begins[owner[least]], tb.span_hash(tb.rolling(text), least, least + STRING_BYTES)
     hit = np.sort(order[later])
     begin = np.flatnonzero(np.append(True, hit[1:] != hit[:-1] + 1)[: len(hit)])
     last = np.append(begin[1:], len(hit))[: len(begin)] - 1
     part = owner[hit[begin]]
-    return doc[part], start[part] + hit[begin] - begins[part], hit[last] - hit[begin] + STRING_BYTES
+    return (doc[part], start[part] + hit[begin] - begins[part], hit[last] - hit[begin] + STRING_BYTES), earliest
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among parts sorted by core, in blocks that keep the parts of a core together."""
+    """Repeats among parts sorted by core, in blocks that keep the parts of a core together.
+    The earliest strings of split cores follow with their hash as ``string``."""
 
     def block(table: pa.Table) -> Iterator[pa.RecordBatch]:
         core = table.column("core").to_numpy()
         alike = np.append(core[1:] == core[:-1], False)
-        table = table.take(pa.array(np.flatnonzero(alike | np.append(False, alike[:-1])))).combine_chunks()
+        alone = ~(alike | np.append(False, alike[:-1]))
+        table = table.take(pa.array(np.flatnonzero(~alone | table.column("split").to_numpy()))).combine_chunks()
         if not table.num_rows:
             return
         data, ends = tb.to_bytes(table.column("text").combine_chunks())
-        core, doc, start = (table.column(k).to_numpy() for k in ("core", "doc_id", "start"))
+        core, doc, start, split = (table.column(k).to_numpy() for k in ("core", "doc_id", "start", "split"))
         groups = np.append(np.flatnonzero(np.append(True, core[1:] != core[:-1])), len(core))
         for a, b in tb.slices(ends[groups], BLOCK_BYTES):
             i, j = groups[a], groups[b]
-            d, s, n = repeats_in_block(doc[i:j], start[i:j], data[ends[i] : ends[j]], ends[i : j + 1] - ends[i])
-            yield pa.RecordBatch.from_pydict({"doc_id": d, "start": pa.array(s, pa.int32()), "size": pa.array(n, pa.int32())})
+            (d, s, n), (d1, s1, string) = repeats_in_block(doc[i:j], start[i:j], data[ends[i] : ends[j]], ends[i : j + 1] - ends[i], split[i:j])
+            own = tb.mix(d.astype(np.uint64) + s.astype(np.uint64))  # repeats are settled; a key of their own spreads them
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": np.append(d, d1), "start": pa.array(np.append(s, s1), pa.int32()),
+                "size": pa.array(np.append(n, np.full(len(d1), STRING_BYTES)), pa.int32()),
+                "string": np.append(own, string).view(np.int64), "settled": np.arange(len(d) + len(d1)) < len(d),
+            })
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -217,11 +241,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """Per doc_id, the (start, size) stretches of bytes to remove; they may overlap."""
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     marks = repeated_segments(documents).checkpoint()
-    unsettled = marks.where(F.exists("marks", lambda m: ~m["again"]))
+    unsettled = marks.where(F.exists("marks", lambda m: m["blocks"] > 0))
     texts = documents.join(small_side(unsettled.select("doc_id")), "doc_id", "left_semi")
-    parts = texts.join(unsettled, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cores, "core bigint, doc_id bigint, start int, text binary")
-    found = parts.repartition("core").sortWithinPartitions("core").mapInArrow(_compare, "doc_id bigint, start int, size int")
-    settled = marks.select("doc_id", F.inline(F.filter("marks", lambda m: m["again"]))).select("doc_id", "start", F.col("size").cast("int"))
+    # Spark deletes the shuffle files of all segments once Python and the JVM have let go of
+    # them; the JVM does so only after a further query, here the count for the join above.
+    gc.collect()
+    documents.sparkSession.sparkContext._jvm.System.gc()
+    parts = texts.join(unsettled, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cores, "core bigint, split boolean, doc_id bigint, start int, text binary")
+    compared = parts.repartition("core").sortWithinPartitions("core").mapInArrow(_compare, "doc_id bigint, start int, size int, string bigint, settled boolean")
+    earliest = F.min(F.struct("doc_id", "start")).over(W.partitionBy("string", "settled"))
+    found = compared.withColumn("earliest", earliest).where(F.col("settled") | (F.struct("doc_id", "start") != F.col("earliest"))).select("doc_id", "start", "size")
+    settled = marks.select("doc_id", F.inline(F.filter("marks", lambda m: m["blocks"] == 0))).select("doc_id", "start", F.col("size").cast("int"))
     return settled.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 

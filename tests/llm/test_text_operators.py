@@ -45,7 +45,7 @@ def test_suffixes_are_sorted():
         assert sort_suffixes(text, 60).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
-def test_repeated_strings_match_a_scan_of_all_strings(spark, texts):
+def scan_for_repeats(texts):
     seen, expected = set(), {}
     for doc, text in enumerate(texts):
         raw = (text or "").encode()
@@ -56,13 +56,28 @@ def test_repeated_strings_match_a_scan_of_all_strings(spark, texts):
             seen.add(raw[i : i + 100])
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         expected[doc] = (len(raw), sum(gone), runs, hashlib.sha256(bytes(b for b, g in zip(raw, gone) if not g)).hexdigest())
+    return expected
+
+
+def test_repeated_strings_match_a_scan_of_all_strings(spark, texts):
     documents = corpus(spark, texts)
-    assert {r[0]: tuple(r[1:]) for r in repeats.removal_report(documents).collect()} == expected
+    assert {r[0]: tuple(r[1:]) for r in repeats.removal_report(documents).collect()} == scan_for_repeats(texts)
     left = repeats.without_repeats(documents)
     assert left.columns == documents.columns
     assert {r["doc_id"]: r["text"] for r in left.collect()}[6] == texts[6]
 
 
+def test_a_passage_that_many_quote_is_dealt_to_several_blocks(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_SEGMENTS", 8, raising=False)
+    passage = prose(10, 40)
+    quotes = [f"{prose(100 + k % 70, 30)} {passage} {prose(200 + k % 50, 30)}" for k in range(90)] + texts
+    documents = corpus(spark, quotes)
+    marked = documents.join(repeats.repeated_segments(documents), "doc_id").select("doc_id", "text", "marks")
+    keys = marked.mapInArrow(repeats._cores, "core bigint, split boolean, doc_id bigint, start int, text binary").groupBy("core").count()
+    assert keys.agg(F.max("count")).first()[0] < 30
+    assert {r[0]: tuple(r[1:]) for r in repeats.removal_report(documents).collect()} == scan_for_repeats(quotes)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates_match_all_pairs(spark, texts, width, percent):
     sets = []
@@ -170,6 +185,7 @@ def test_every_notice_of_a_line_is_found():
     found = known.notices(" ".join(f"Licensed under {name}." for name in names))
     assert [n.licence for n in found] == ["MIT", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "Apache-2.0", "MIT"]
 
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "cdefg "}
     make = lambda lang, seed: "".join(random.Random(seed).choices(alphabets[lang], k=200))
