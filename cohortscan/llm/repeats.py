@@ -83,12 +83,17 @@ def segments(documents: DataFrame) -> DataFrame:
                 same = np.append(False, content[order][1:] == content[order][:-1])[: len(order)]
                 settled = np.zeros(len(order), bool)
                 settled[order] = same
+                # The same place again, from a repeated row, repeats nothing.
+                head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+                keep = np.ones(len(order), bool)
+                keep[order] = ~same | (doc[order] != doc[head]) | (start[order] != start[head])
                 # A settled segment needs no partner; a key of its own spreads such rows.
                 gram = np.where(settled, tb.mix(doc.astype(np.uint64) * np.uint64(3) + start.astype(np.uint64)), gram)
-                yield pa.RecordBatch.from_pydict({
+                found = pa.RecordBatch.from_pydict({
                     "gram": gram.view(np.int64), "content": content.view(np.int64), "doc_id": doc, "start": start.astype(np.int32),
                     "size": (last - first + STRING_BYTES).astype(np.int16), "anchor": (place - first).astype(np.int16), "settled": settled,
                 })
+                yield found if keep.all() else found.filter(pa.array(keep))
 
     schema = "gram bigint, content bigint, doc_id bigint, start int, size smallint, anchor smallint, settled boolean"
     return documents.where("doc_id IS NOT NULL").mapInArrow(run, schema)

@@ -67,6 +67,14 @@ def test_repeated_strings_match_a_scan_of_all_strings(spark, texts):
     assert {r["doc_id"]: r["text"] for r in left.collect()}[6] == texts[6]
 
 
+def test_a_row_repeated_with_its_id_is_kept(spark):
+    text, other = prose(11, 100), prose(12, 100)
+    rows = [(1, text), (1, text), (2, other), (3, f"{other} {text}"), (3, f"{other} {text}")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found if r["doc_id"] < 3) == rows[:3]
+    assert all(len(r["text"]) < 100 for r in found if r["doc_id"] == 3)
+
+
 def test_a_passage_that_many_quote_is_dealt_to_several_blocks(spark, texts, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_SEGMENTS", 8, raising=False)
     passage = prose(10, 40)
