@@ -2,7 +2,7 @@
 
 ``positional_index`` turns documents into shards: per shard the posting list
 (word positions) of every indexed term. ``find_items`` sends every benchmark
-window to every shard, starts from the posting list of the window's rarest term
+window to every shard, starts from the posting lists of the window's rarest terms
 and intersects the offset-adjusted lists of the others. Each shard is a row, so
 the index can be written to a table and searched again.
 
@@ -12,6 +12,7 @@ lower-cased. A null or empty text has no words and is never contaminated."""
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from cohortscan.llm import textbytes as tb
 WINDOW_WORDS = 13
 #: A window is near if this share of its terms lies within SLACK words of its place.
 NEAR_SHARE, SLACK = 0.8, 2
+SEEDS = WINDOW_WORDS - math.ceil(NEAR_SHARE * WINDOW_WORDS) + 1
 #: Benchmark texts are sent to the executors in blocks of this many characters.
 BLOCK_CHARS = 8_000_000
 
@@ -136,9 +138,9 @@ def _search(shard: dict, windows: np.ndarray, size: np.ndarray, chunk: int = 1 <
     need = np.ceil(NEAR_SHARE * size).astype(int)
     alive = np.flatnonzero(known.sum(1) >= need)
     rarity = np.where(known[alive], count[place[alive]], np.iinfo(np.int64).max)
-    # A near copy may lack the rarest term itself, so the second rarest starts a search as well.
-    order = np.argsort(rarity, axis=1, kind="stable")[:, :2]
-    seeds = [(alive[ok], order[ok, k]) for k in range(2) if (ok := known[alive, order[:, k]]).any()]
+    # A near copy may lack the rarest terms, so one more term than it may lack starts a search.
+    order = np.argsort(rarity, axis=1, kind="stable")[:, :SEEDS]
+    seeds = [(alive[ok], order[ok, k]) for k in range(SEEDS) if (ok := known[alive, order[:, k]]).any()]
     for window, offset in seeds:
         seed = place[window, offset]
         for a, b in tb.slices(np.append(0, np.cumsum(count[seed])), chunk):

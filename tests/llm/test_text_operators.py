@@ -114,6 +114,16 @@ def test_benchmark_words_are_counted_exactly(spark):
     assert found[4]["near_item_ids"] == ["b"]
 
 
+def test_near_copy_without_its_two_rarest_words(spark):
+    words = [f"word{k}" for k in range(20)]
+    near = [*words[:9], "other", "text", *words[11:]]
+    rest = " ".join(words[:9] + words[11:])
+    rows = spark.createDataFrame([(0, " ".join(near)), (1, f"{words[9]} {prose(13, 20)} {words[10]}"), (2, " ".join(w for w in reversed(rest.split()) for _ in range(3)))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("b", " ".join(words))], "item_id string, text string")
+    found = {r["doc_id"]: r["near_item_ids"] for r in decontaminate.benchmark_overlap(rows.coalesce(1), benchmark).collect()}
+    assert found == {0: ["b"], 1: [], 2: []}
+
+
 def test_pieces_cover_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
