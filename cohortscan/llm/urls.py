@@ -1,9 +1,10 @@
 """URL filter: rules first, then a tree of path templates learned from them.
 
 Below each host the tree keeps path segments that many URLs of a branch share and turns
-the others into a wildcard. Branches whose share of blocked URLs doesn't differ from
-their parent's beyond chance are merged with it. A template is blocked if its smoothed
-share of blocked URLs reaches a half; what is known of the same path under all hosts is
+the others into a wildcard. From the deepest segments up to the host, branches whose share
+of blocked URLs doesn't differ from their parent's beyond chance are merged with it and
+judged by their common URLs. A template is blocked if its smoothed share of blocked URLs
+reaches a half; what is known of the same path under all hosts is
 the prior. URLs that a rule covers are the labelled ones.
 
 A URL that is null or has no ``://`` has an empty host and path; it is allowed unless a
@@ -11,17 +12,21 @@ rule or its template says otherwise."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-DEPTH = 3
 #: A segment stays literal if this share of its branch has it, and so many URLs.
 LITERAL_SHARE, LITERAL_URLS = 0.05, 5
 #: Labelled URLs that the prior weighs as much as.
 PRIOR_URLS = 10.0
 CHANCE = 1.96
+#: Levels of the tree between two checkpoints.
+LEVELS = 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,41 +52,78 @@ def longest_rule(rules: Mapping[str, str]) -> Column:
 
 
 def templates(urls: DataFrame) -> DataFrame:
-    """Counted paths (host, s1.., n, known, blocked) with the template of each level."""
-    tree = urls.withColumn("t0", F.lit(""))
-    for k in range(1, DEPTH + 1):
-        branch = ["host", f"t{k - 1}"]
-        sizes = tree.groupBy(*branch).agg(F.sum("n").alias("all_urls"))
-        shared = tree.groupBy(*branch, f"s{k}").agg(F.sum("n").alias("urls")).join(sizes, branch)
-        shared = shared.where(f"urls >= {LITERAL_URLS} AND urls >= {LITERAL_SHARE} * all_urls").select(*branch, f"s{k}", F.lit(True).alias("literal"))
-        segment = F.when(F.col(f"s{k}") == "", "").when(F.col("literal"), F.concat(F.lit("/"), f"s{k}")).otherwise("/*")
-        tree = tree.join(shared, [*branch, f"s{k}"], "left").withColumn(f"t{k}", F.concat(f"t{k - 1}", segment)).drop("literal")
-    return tree
+    """Counted paths (host, route, n, known, blocked) with their template."""
+    depth = F.size(F.split("route", "/")) - 1
+    deeper = W.partitionBy("host").orderBy(F.desc("depth"))
+    levels = urls.groupBy("host", depth.alias("depth")).agg(F.sum("n").alias("n")).withColumn("urls", F.sum("n").over(deeper))
+    # Below the last level that enough URLs of a host reach, every segment is a wildcard.
+    deepest = levels.where(f"urls >= {LITERAL_URLS}").agg(F.max("depth")).first()[0] or 0
+    tree = urls.withColumn("template", F.lit(""))
+    for k in range(1, deepest + 1):
+        tree = tree.withColumn("segment", F.coalesce(F.get(F.split("route", "/"), F.lit(k)), F.lit("")))
+        sizes = tree.groupBy("host", "template").agg(F.sum("n").alias("all_urls"))
+        shared = tree.where("segment != ''").groupBy("host", "template", "segment").agg(F.sum("n").alias("urls")).join(sizes, ["host", "template"])
+        shared = shared.where(f"urls >= {LITERAL_URLS} AND urls >= {LITERAL_SHARE} * all_urls").select("host", "template", "segment", F.lit(True).alias("literal"))
+        step = F.when(F.col("segment") == "", "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        tree = tree.join(shared, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal", "segment")
+        if k % LEVELS == 0:
+            tree = tree.checkpoint()
+    return tree.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(depth - deepest, F.lit(0)))))
+
+
+def alike(known: int, blocked: int, known_above: int, blocked_above: int) -> bool:
+    """Whether a branch's share of blocked URLs is its parent's but for chance."""
+    rate = (blocked_above + 1) / (known_above + 2)
+    return not known or abs(blocked / known - rate) <= CHANCE * math.sqrt(rate * (1 - rate) / known)
+
+
+def merge_branches(host: pd.DataFrame) -> pd.DataFrame:
+    """The templates of one host with the labelled URLs of the branches they merge with."""
+    pools = {t: (int(k), int(b)) for t, k, b in zip(host["template"], host["known"], host["blocked"])}
+    merged: dict[str, str] = {}
+    levels: dict[int, set[str]] = {}
+    for template in pools:
+        while template and template not in levels.setdefault(template.count("/"), set()):
+            levels[template.count("/")].add(template)
+            template = template.rpartition("/")[0]
+    for level in sorted(levels, reverse=True):
+        families: dict[str, list[str]] = {}
+        for branch in levels[level]:
+            families.setdefault(branch.rpartition("/")[0], []).append(branch)
+        for parent, branches in families.items():
+            own = [pools.get(b, (0, 0)) for b in branches]
+            known, blocked = (sum(c) for c in zip(pools.get(parent, (0, 0)), *own))
+            for branch, counts in zip(branches, own):
+                if alike(*counts, known, blocked):
+                    merged[branch] = parent
+                    pools[parent] = tuple(sum(c) for c in zip(pools.get(parent, (0, 0)), counts))
+    rows = []
+    for template in host["template"]:
+        top = template
+        while top in merged:
+            top = merged[top]
+        rows.append((host["host"].iloc[0], template, *pools[top]))
+    return pd.DataFrame(rows, columns=["host", "template", "known", "blocked"])
 
 
 def blocked_share(tree: DataFrame) -> DataFrame:
-    """(host, template, purity) for the deepest templates."""
+    """(host, template, purity) for all templates. A host has few of them, however many
+    URLs it has."""
     sums = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
-    leaf, parent = f"t{DEPTH}", f"t{DEPTH - 1}"
-    everywhere = tree.groupBy(leaf).agg(*sums).select(leaf, ((F.col("blocked") + 0.5) / (F.col("known") + 2)).alias("prior"))
-    above = tree.groupBy("host", parent).agg(F.sum("known").alias("known_above"), F.sum("blocked").alias("blocked_above"))
-    each = tree.groupBy("host", parent, leaf).agg(*sums).join(above, ["host", parent]).join(everywhere, leaf)
-    rate = (F.col("blocked_above") + 1) / (F.col("known_above") + 2)
-    spread = F.sqrt(rate * (1 - rate) / F.greatest("known", F.lit(1)))
-    alike = F.abs(F.col("blocked") / F.greatest("known", F.lit(1)) - rate) <= CHANCE * spread
-    known, blocked = (F.when(alike, F.col(f"{c}_above")).otherwise(F.col(c)) for c in ("known", "blocked"))
-    return each.select("host", parent, leaf, ((blocked + PRIOR_URLS * F.col("prior")) / (known + PRIOR_URLS)).alias("purity"))
+    each = tree.groupBy("host", "template").agg(*sums).checkpoint()
+    everywhere = each.groupBy("template").agg(*sums).select("template", ((F.col("blocked") + 0.5) / (F.col("known") + 2)).alias("prior"))
+    pooled = each.groupBy("host").applyInPandas(merge_branches, "host string, template string, known bigint, blocked bigint")
+    return pooled.join(everywhere, "template").select("host", "template", ((F.col("blocked") + PRIOR_URLS * F.col("prior")) / (F.col("known") + PRIOR_URLS)).alias("purity"))
 
 
 def judge(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Per page: host, path, the rule that fits, the verdict, and the template with its
     smoothed share of blocked URLs."""
-    segment = [F.coalesce(F.get(F.filter(F.split("path", "/"), lambda s: s != ""), F.lit(k)), F.lit("")).alias(f"s{k + 1}") for k in range(DEPTH)]
-    rows = with_host_and_path(pages).withColumn("fit", longest_rule(rules) if rules else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")).select("*", *segment)
-    keys = ["host", *[f"s{k + 1}" for k in range(DEPTH)]]
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.count("fit").alias("known"), F.count(F.when(F.col("fit.verdict") == "block", 1)).alias("blocked"))
-    tree = templates(counted.checkpoint())
-    leaf, parent = f"t{DEPTH}", f"t{DEPTH - 1}"
-    learned = tree.select(*keys, parent, leaf).join(blocked_share(tree), ["host", parent, leaf]).select(*keys, F.col(leaf).alias("template"), "purity")
+    fit = longest_rule(rules) if rules else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    route = F.regexp_replace(F.regexp_replace("path", "/+", "/"), "/$", "")
+    rows = with_host_and_path(pages).withColumn("fit", fit).withColumn("route", route)
+    counted = rows.groupBy("host", "route").agg(F.count("*").alias("n"), F.count("fit").alias("known"), F.count(F.when(F.col("fit.verdict") == "block", 1)).alias("blocked"))
+    tree = templates(counted.checkpoint()).checkpoint()
+    learned = tree.select("host", "route", "template").join(blocked_share(tree), ["host", "template"])
     verdict = F.coalesce("fit.verdict", F.when(F.col("purity") >= 0.5, "block").otherwise("allow"))
-    return rows.join(learned, keys, "left").select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "template", "purity")
+    return rows.join(learned, ["host", "route"], "left").select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "template", "purity")

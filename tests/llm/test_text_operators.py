@@ -173,6 +173,18 @@ def test_licence_notices(spark):
     assert found == [(2, "MIT"), (3, "CC-BY-NC-4.0"), (5, "Apache-2.0")]
 
 
+def test_similar_branches_are_judged_together(spark):
+    pages = [f"http://bad.net/{lang}/{i}" for lang in ("en", "fr", "de") for i in range(30)]
+    pages += [f"http://good.net/a/b/c/{part}/{i}" for part in ("ads", "news") for i in range(30)]
+    rules = {f"bad.net/{lang}/{i}": "block" for lang in ("en", "fr") for i in (1, 2)}
+    rules |= {"good.net/a/b/c/ads/1": "block", "good.net/a/b/c/ads/2": "block", "good.net/a/b/c/news/1": "allow", "good.net/a/b/c/news/2": "allow"}
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, url string")
+    found = {f"{r['host']}{r['path']}": r for r in urls.judge(frame, rules).collect()}
+    assert found["bad.net/de/5"]["verdict"] == "block"  # known from /en and /fr alone
+    assert found["good.net/a/b/c/ads/5"]["template"] == "/a/b/c/ads/*"
+    assert (found["good.net/a/b/c/ads/5"]["verdict"], found["good.net/a/b/c/news/5"]["verdict"]) == ("block", "allow")
+
+
 def test_wrapped_licence_texts():
     known = licences.Wordings()
     for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"):
