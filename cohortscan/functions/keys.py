@@ -44,12 +44,17 @@ def key_tags(key) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), as_int)
 
 
+def numeric_order(key) -> Column:
+    """The parts of a canonical key as (length, digits) pairs.  They sort as the
+    numbers do, however long these are."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.transform(F.split(k, "_"), lambda p: F.struct(F.length(p).alias("length"), p.alias("digits")))
+
+
 def is_canonical_key(key) -> Column:
-    """True for a key in canonical form with tags in non-decreasing order."""
+    """True for a key in canonical form with tags in non-decreasing order.  The
+    tags may be of any size."""
     k = F.col(key) if isinstance(key, str) else key
-    tags = key_tags(k)
-    ordered = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(tags) - 1, F.lit(1))),
-        lambda i: (F.size(tags) < 2) | (F.element_at(tags, i) <= F.element_at(tags, i + 1)))
-    return F.coalesce(k.rlike(CANONICAL_KEY_PATTERN) & tags.isNotNull() & ordered, F.lit(False))
+    parts = numeric_order(k)
+    return F.coalesce(k.rlike(CANONICAL_KEY_PATTERN) & (F.array_sort(parts) == parts), F.lit(False))
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.keys import combo_key
 from cohortscan.functions.tags import analysed_tags, carries
+from cohortscan.session import scratch_path
 
 TAG_NAMES = ("a", "b", "c", "d")
 
@@ -68,6 +69,25 @@ def tagged_users(users: DataFrame, dimension: int, by: Sequence[str] = ("dt",),
     return users.select(*cols)
 
 
+def tag_sets(users: DataFrame, dimension: int, by: Sequence[str] = ("dt",),
+             fx: str = "fx", tags: str = "tags", marker: int | None = None) -> DataFrame:
+    """Distinct tag sets of at least three analysed tags: group columns, ``t``,
+    ``m``, the outcome total ``sf`` (null when every outcome is null) and the
+    number of users ``n``.  Copies of a row are merged on every task before
+    they are shuffled."""
+    tagged = tagged_users(users, dimension, by, fx, tags, marker).where(F.size("t") >= 3)
+    return tagged.groupBy(*by, "t", "m").agg(F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
+
+
+def staged(sets: DataFrame) -> DataFrame:
+    """The tag sets written to the shared checkpoint folder and read back.  The
+    sums pass over their users several times; they do so on this narrow table,
+    so the input is read and parsed once, also when an executor is lost."""
+    path = scratch_path(sets.sparkSession, "tag-sets")
+    sets.write.parquet(path)
+    return sets.sparkSession.read.schema(sets.schema).parquet(path)
+
+
 def leading_pieces(tagged: DataFrame, min_size: int, by: Sequence[str] = ("dt",)) -> DataFrame:
     """One row per distinct ``(group, a, rest, m)``: a leading tag and the
     user's tags after it, with ``sf`` the outcome total (null when every
@@ -77,16 +97,14 @@ def leading_pieces(tagged: DataFrame, min_size: int, by: Sequence[str] = ("dt",)
     if min_size > 1:
         # tags left after position _i: size(t) - _i - 1
         p = p.where(F.size("t") - F.col("_i") >= min_size)
-    p = p.select(*by, "fx", "m", "a",
+    p = p.select(*by, F.col("fx").alias("sf"), F.lit(1).cast("bigint").alias("n"), "m", "a",
                  F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
     return _spread_pieces(p, [*by, "a"])
 
 
 def _merge_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per distinct piece, with ``sf`` the outcome total and ``n``
-    the number of users behind it."""
-    return pieces.groupBy(*keys, "rest", "m").agg(
-        F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
+    """One row per distinct piece, with its outcome total and user count."""
+    return pieces.groupBy(*keys, "rest", "m").agg(F.sum("sf").alias("sf"), F.sum("n").alias("n"))
 
 
 def _spread_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
@@ -175,19 +193,15 @@ def _fourth_tags(marker: int | None, dimension: int) -> Column:
     return F.when(stands_in, complement).otherwise(plain)
 
 
-def _prefix_rows(tagged: DataFrame, by: list[str], depth: int) -> DataFrame:
-    """Every user's leading prefixes of ``depth`` tags (a, or a<b) with
-    enough tags after them to make a triple: group columns, fx, m, the
+def _prefix_rows(sets: DataFrame, by: list[str], depth: int) -> DataFrame:
+    """Every tag set's leading prefixes of ``depth`` tags (a, or a<b) with
+    enough tags after them to make a triple: group columns, sf, n, m, the
     prefix tags and ``rest`` (the tags after the prefix)."""
-    p = tagged.select(*by, "fx", "m", "t", F.posexplode("t").alias("_i", "a")) \
+    keep = [*by, "sf", "n", "m"]
+    p = sets.select(*keep, "t", F.posexplode("t").alias("_i", "a")) \
         .where(F.size("t") - F.col("_i") >= 3) \
-        .select(*by, "fx", "m", "a", F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
-    if depth == 1:
-        return p
-    return p.select(*by, "fx", "m", "a", "rest", F.posexplode("rest").alias("_j", "b")) \
-        .where(F.size("rest") - F.col("_j") >= 2) \
-        .select(*by, "fx", "m", "a", "b",
-                F.slice("rest", F.col("_j") + 2, F.size("rest")).alias("rest"))
+        .select(*keep, "a", F.slice("t", F.col("_i") + 2, F.size("t")).alias("rest"))
+    return p if depth == 1 else _next_level(p, [*keep, "a"], "b", 1)
 
 
 def _prefix_work(sizes: list[int], marker: int | None, dimension: int, depth: int) -> Column:
@@ -276,6 +290,9 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     than 1/tasks of all work, so the hot list is small by construction and
     is broadcast.
 
+    Both passes start from one staged table of distinct tag sets, so the users
+    are read once.
+
     Triples share their first three levels with the quads: the fourth level
     explodes ``[0] + candidates`` and a 0 stands for "no fourth tag".  With
     ``marker`` set, quads follow the marker rule and may repeat their last
@@ -311,8 +328,7 @@ def _hot_prefixes(pieces: DataFrame, keys: list[str], work: Column) -> DataFrame
 def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int | None,
                  by: list[str], fx: str, tags: str, audit: bool) -> DataFrame:
     depth = 2 if 4 in sizes else 1
-    tagged = tagged_users(users, dimension, by, fx, tags, marker)
-    pieces = _prefix_rows(tagged, by, depth)
+    pieces = _prefix_rows(staged(tag_sets(users, dimension, by, fx, tags, marker)), by, depth)
     keys = by + ["a", "b"][:depth]
     final = by + ["a", "b", "c", "d"]
 
@@ -322,7 +338,8 @@ def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int
 
     def by_prefix(cold: DataFrame) -> DataFrame:
         parts = expansion_partitions(users.sparkSession)
-        return sums(_merge_pieces(cold.repartition(parts, *keys), keys))
+        # One prefix after the other keeps the part of the hash table in use small.
+        return sums(_merge_pieces(cold.repartition(parts, *keys), keys).sortWithinPartitions(*keys))
 
     hot = _hot_prefixes(pieces, keys, _prefix_work(sizes, marker, dimension, depth))
     if hot is None:

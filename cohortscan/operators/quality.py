@@ -34,13 +34,16 @@ def user_problem(df: DataFrame) -> Column:
             .when(F.coalesce(_blank(F.col("id")), F.lit(True)), "bad_id"))
 
 
-def validate_users(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split typed users into clean rows (unchanged) and a quarantine with
-    all columns plus ``reason``.  Repeated rows keep their multiplicity."""
-    marked = users.withColumn("reason", user_problem(users))
+def mark_users(users: DataFrame) -> DataFrame:
+    """Typed users with ``reason``, the check that a row fails, or null."""
+    return users.withColumn("reason", user_problem(users))
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Marked rows as clean ones (without ``reason``) and a quarantine with all
+    columns.  Repeated rows keep their multiplicity."""
     clean = marked.where(F.col("reason").isNull()).drop("reason")
-    bad = marked.where(F.col("reason").isNotNull())
-    return clean, bad
+    return clean, marked.where(F.col("reason").isNotNull())
 
 
 def normalize_users(users: DataFrame) -> DataFrame:
@@ -69,37 +72,40 @@ def history_problem() -> Column:
             .when((zx <= 0) | (fx < 0) | (fx > zx) | F.isnan(fx) | F.isnan(zx), "bad_sum"))
 
 
-def check_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result table into clean rows and a quarantine with a
-    reason.  Rows that pass the value checks but repeat another passing row
-    in all four columns go to the quarantine as ``repeat``, all copies but
-    one.  Copies are counted by an aggregation over the whole row, so a
-    heavily repeated row costs one partial row per task."""
-    cols = list(HISTORY_COLUMNS)
-    marked = history.select(*cols).withColumn("reason", history_problem())
-    bad_values = marked.where(F.col("reason").isNotNull())
-    passing = marked.where(F.col("reason").isNull()).groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    clean = passing.select(*cols)
-    return clean, bad_values.unionByName(_repeat_rows(passing, cols))
+def mark_history(history: DataFrame) -> DataFrame:
+    """Distinct rows of the result table with the number of their ``copies`` and
+    the ``reason`` of the value check that they fail, or null.  Copies are
+    counted by an aggregation over the whole row, so a heavily repeated row
+    costs one partial row per task."""
+    counted = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.withColumn("reason", history_problem())
+
+
+def split_history(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`mark_history` as clean rows and a quarantine.  Every copy
+    of a failing row goes to the quarantine; of a row that passes, all copies
+    but one do, as ``repeat``."""
+    passes = F.col("reason").isNull()
+    bad = marked.select(*HISTORY_COLUMNS, F.coalesce("reason", F.lit("repeat")).alias("reason"),
+                        F.when(passes, F.col("copies") - 1).otherwise(F.col("copies")).alias("copies"))
+    return marked.where(passes).select(*HISTORY_COLUMNS), _each_copy(bad.where("copies > 0"))
 
 
 COPY_CHUNK = 1 << 16
 
 
-def _repeat_rows(passing: DataFrame, cols: list[str]) -> DataFrame:
-    """``_copies - 1`` quarantine rows per repeated row.  A row repeated
-    millions of times is first cut into chunks of at most COPY_CHUNK copies,
-    which are spread by hash before they are expanded, so no task emits all
-    copies of one row."""
-    extra = passing.where(F.col("_copies") > 1).select(*cols, (F.col("_copies") - 1).alias("_extra"))
-    chunks = extra.select(*cols, "_extra", F.explode(F.sequence(
-        F.lit(0), F.floor((F.col("_extra") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"))
-    parts = int(passing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(parts, *cols, "_chunk")
-    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
-    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")) \
-        .select(*cols, F.lit("repeat").alias("reason"))
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """One row per copy, without the column ``copies``.  A row repeated millions
+    of times is first cut into chunks of at most COPY_CHUNK copies, which are
+    spread by hash before they are expanded, so no task emits all copies of one
+    row."""
+    cols = [c for c in rows.columns if c != "copies"]
+    chunks = rows.select("*", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("copies") - F.col("_chunk") * COPY_CHUNK)
+    return chunks.repartition(parts, *cols, "_chunk") \
+        .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).select(*cols)
 
 
 def dedup_history(history: DataFrame) -> DataFrame:

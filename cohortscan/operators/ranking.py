@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscan.functions.keys import combo_key
+from cohortscan.functions.keys import combo_key, is_canonical_key, numeric_order
 from cohortscan.functions.scores import qualifies, score
 from cohortscan.operators.expand import TAG_NAMES
 
@@ -71,6 +71,17 @@ def best_per_group(stats: DataFrame, by: Sequence[str] = ("dt",)) -> DataFrame:
     return best.select(*by, "_best.*")
 
 
+def best_stored_quad(history: DataFrame) -> DataFrame:
+    """Per month of the result table, its row with a canonical four-tag key that
+    has the best score, ties to the numerically smaller key: dt, zuhe, sumfx,
+    sumzx, score.  Stored tags may be of any size."""
+    order = numeric_order("zuhe")
+    four = scored(history.where(is_canonical_key("zuhe") & (F.size(order) == 4) & (F.col("sumzx") > 0)))
+    ranked = F.struct((-F.col("score")).alias("loss"), order.alias("order"), "zuhe", "sumfx", "sumzx", "score")
+    return four.where(qualifies()).groupBy("dt").agg(F.min(ranked).alias("_best")) \
+        .select("dt", "_best.zuhe", "_best.sumfx", "_best.sumzx", "_best.score")
+
+
 def top_combinations(stats: DataFrame, k: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """The k best qualifying combinations, per group or overall, with
     ``rank`` 1..k: score descending, ties to the smaller key.

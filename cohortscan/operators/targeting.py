@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.tags import analysed_tags
-from cohortscan.operators.expand import direct_rows
+from cohortscan.operators.expand import direct_rows, expansion_partitions
 
 
 def best_carried_quad(users: DataFrame, quads: DataFrame, dimension: int = 100) -> DataFrame:
@@ -17,7 +17,9 @@ def best_carried_quad(users: DataFrame, quads: DataFrame, dimension: int = 100)
     Only distinct tag sets are matched, cut down to the tags of some listed
     quad.  They are expanded to triples, not quads: each triple meets one row
     with its fourth tags, best first, and takes the first that the set holds.
+    The quads are used twice and kept in the checkpoint folder for that.
     """
+    quads = quads.checkpoint()
     listed = quads.select("dt", F.explode(F.array("a", "b", "c", "d")).alias("tag")) \
         .groupBy("dt").agg(F.collect_set("tag").alias("listed"))
     known = users.select("dt", "id", "fx", analysed_tags("tags", dimension).alias("t")).join(listed, "dt") \
@@ -27,7 +29,8 @@ def best_carried_quad(users: DataFrame, quads: DataFrame, dimension: int = 100)
         F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("loss"), "d"))).alias("_x")) \
         .select("dt", "a", "b", "c", F.col("_x.d").alias("ds"), F.col("_x.loss").alias("losses"))
     first = F.get(F.array_intersect("ds", "t"), F.lit(0))
-    met = direct_rows(known.select("dt", "t").distinct(), 3, ["dt", "t"]) \
+    sets = known.select("dt", "t").distinct().repartition(expansion_partitions(users.sparkSession), "dt", "t")
+    met = direct_rows(sets, 3, ["dt", "t"]) \
         .join(fourth, ["dt", "a", "b", "c"]).withColumn("d", first).where("d IS NOT NULL")
     loss = F.element_at("losses", F.array_position("ds", F.col("d")).cast("int"))
     best = met.groupBy("dt", "t").agg(F.min(F.struct(loss.alias("loss"), "a", "b", "c", "d")).alias("_best"))

@@ -17,7 +17,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.functions.keys import is_canonical_key, key_tags
 from cohortscan.operators import approx, cohorts, quality, ranking, stats
 from cohortscan.operators.apriori import frequent_combinations
 from cohortscan.operators.dense import dense_quad_sums
@@ -213,15 +212,8 @@ def best_quad_after_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_best_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored month, the best-scoring 4-tag row of the result table."""
-    h = _history(spark, data_dir)
-    tags = key_tags("zuhe")
-    four = h.where(is_canonical_key("zuhe") & (F.size(tags) == 4) &
-                   F.col("sumfx").isNotNull() & (F.col("sumzx") > 0)) \
-        .select("dt", "sumfx", "sumzx", tags.alias("t"))
-    four = four.select("dt", "sumfx", "sumzx",
-                       *[F.element_at("t", i + 1).alias(n) for i, n in enumerate("abcd")])
-    best = ranking.best_per_group(four, ("dt",))
-    return _ranked_columns(best, ["dt"])
+    best = ranking.best_stored_quad(_history(spark, data_dir))
+    return best.select("dt", "zuhe", "sumfx", "sumzx", "score")
 
 
 # --- cohorts and the containment join ---------------------------------------
@@ -268,7 +260,7 @@ def quad_extension_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_user_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and failing typed user rows written to two tables; returns the
     failing ones with the reason."""
-    return tables.write_split(*quality.validate_users(_users(spark, data_dir)),
+    return tables.write_split(quality.mark_users(_users(spark, data_dir)), quality.split_marked,
                               scratch_path(spark, "checked-users"))
 
 
@@ -295,7 +287,7 @@ def history_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and quarantined stored rows written to two tables; returns the
     quarantined ones with the reason."""
-    return tables.write_split(*quality.check_history(_history(spark, data_dir)),
+    return tables.write_split(quality.mark_history(_history(spark, data_dir)), quality.split_history,
                               scratch_path(spark, "checked-history"))
 
 
@@ -325,7 +317,7 @@ def parse_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed users and malformed raw lines written to two tables; returns
     the malformed lines with the reason."""
-    return tables.write_split(*line_src.split_lines(_lines(spark, data_dir)),
+    return tables.write_split(line_src.line_fields(_lines(spark, data_dir)), line_src.split_lines,
                               scratch_path(spark, "checked-lines"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.tags import analysed_tags
 from cohortscan.operators.expand import plain_and_marker_sums, with_zuhe
-from cohortscan.operators.stats import combination_report, triple_report
+from cohortscan.operators.stats import combination_report, triple_stats
 from cohortscan.sources.lines import month_deadline, parse_user_lines, quarantine_lines
 from cohortscan.sources.tables import (check_month, create_result_table, overwrite_month,
                                        overwrite_months)
@@ -114,21 +114,25 @@ def backfill(spark: SparkSession, lines: DataFrame, table: str, staging: str, pr
 def correct_late_months(spark: SparkSession, lines: DataFrame, table: str, staging: str,
                         grace_days: int = 7, dimension: int = MAIN_JOB_DIMENSION,
                         marker: int | None = MAIN_JOB_MARKER, location: str | None = None) -> DataFrame:
-    """Store every month as its scheduled run sees it, then bring the months
+    """Store every new month as its scheduled run sees it, then bring the months
     with late lines up to date.  Returns the sums that the late lines change:
     dt, zuhe, and both sums before (0 if new) and after.
 
     On-time and late users are summed apart in one pass and staged in
-    ``staging``, a new shared folder.  Both writes replace whole months with
-    sums that come from the lines alone, so a rerun counts no line twice.
-    Months without late lines are written once.  Malformed lines are left out.
+    ``staging``, a new shared folder.  A month that the table holds already is
+    written only if it has late lines and its stored sums differ from those of
+    all its lines.  So a rerun counts no line twice and sets no corrected month
+    back, wherever the run before it stopped.  Malformed lines are left out.
     """
     create_result_table(spark, table, location)
     users = parse_user_lines(lines, "drop", keep=("dt", "arrived_at"))
     late = F.coalesce(F.col("arrived_at") > month_deadline("dt", grace_days), F.lit(False))
     combination_report(users.withColumn("late", late), dimension, marker, by=("dt", "late")).write.parquet(staging)
     sums = spark.read.parquet(staging)
-    overwrite_months(sums.where(~F.col("late")), table)
+    held = [r["dt"] for r in spark.table(table).select("dt").distinct().collect()]
+    new = sums.where(~F.col("late") & ~F.col("dt").isin(held))
+    if not new.isEmpty():
+        overwrite_months(new, table)
 
     def before(column: str) -> Column:
         return F.coalesce(F.sum(F.when(~F.col("late"), F.col(column))), F.lit(0.0))
@@ -137,11 +141,22 @@ def correct_late_months(spark: SparkSession, lines: DataFrame, table: str, stagi
     changed = sums.join(months, "dt", "left_semi").groupBy("dt", "zuhe").agg(
         before("sumfx").alias("old_sumfx"), before("sumzx").alias("old_sumzx"),
         F.sum("sumfx").alias("new_sumfx"), F.sum("sumzx").alias("new_sumzx"))
-    overwrite_months(changed.select("dt", "zuhe", F.col("new_sumfx").alias("sumfx"),
-                                    F.col("new_sumzx").alias("sumzx")), table)
+    wanted = changed.select("dt", "zuhe", F.col("new_sumfx").alias("sumfx"), F.col("new_sumzx").alias("sumzx"))
+    stored = _month_digests(spark.table(table))
+    stale = [dt for dt, digest in _month_digests(wanted).items() if stored.get(dt) != digest]
+    if stale:
+        overwrite_months(wanted.where(F.col("dt").isin(stale)), table)
     return changed.where("new_sumzx > old_sumzx")
 
 
+def _month_digests(sums: DataFrame) -> dict[str, tuple]:
+    """Per month, the number of its rows and a sum of their hashes: equal for
+    equal rows in any order."""
+    row = F.xxhash64("zuhe", "sumfx", "sumzx").cast("decimal(38,0)")
+    found = sums.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
+    return {r["dt"]: (r["rows"], r["digest"]) for r in found.collect()}
+
+
 def refresh_months(users: DataFrame, table: str, dimension: int = MAIN_JOB_DIMENSION,
                    marker: int | None = None, location: str | None = None,
                    fmt: str = "parquet") -> list[str]:
@@ -178,12 +193,6 @@ def reconcile_month(history: DataFrame, users: DataFrame, dt: str, dimension: in
         "new_sumfx", "new_sumzx")
 
 
-def previous_month(dt) -> Column:
-    """The calendar month before ``yyyyMM`` as ``yyyyMM``."""
-    c = F.col(dt) if isinstance(dt, str) else dt
-    return F.date_format(F.add_months(F.to_date(F.concat(c, F.lit("01")), "yyyyMMdd"), -1), "yyyyMM")
-
-
 def next_month(dt) -> Column:
     """The calendar month after ``yyyyMM`` as ``yyyyMM``."""
     c = F.col(dt) if isinstance(dt, str) else dt
@@ -194,21 +203,22 @@ def month_over_month(users: DataFrame, dimension: int = MAIN_JOB_DIMENSION) -> D
     """For each month whose previous calendar month also has users, how each
     triple's users and score changed: one row per key present in either
     month."""
-    t = triple_report(users, dimension, by=("dt",))
-    now = t.select("dt", "zuhe", F.col("sumzx").alias("users_now"),
-                   (F.col("sumfx") / F.col("sumzx")).alias("score_now"))
-    prev = t.select(next_month("dt").alias("dt"), "zuhe",
-                    F.col("sumzx").alias("users_prev"),
-                    (F.col("sumfx") / F.col("sumzx")).alias("score_prev"))
     months = users.select("dt").distinct()
-    prev_months = months.select(F.col("dt").alias("p"))
-    eligible = months.join(prev_months, previous_month(F.col("dt")) == F.col("p"), "left_semi")
-    joined = now.join(prev, ["dt", "zuhe"], "full_outer").join(eligible, "dt", "left_semi")
-    return joined.select(
-        "dt", "zuhe",
-        F.coalesce("users_now", F.lit(0.0)).alias("users_now"),
-        F.coalesce("users_prev", F.lit(0.0)).alias("users_prev"),
-        "score_now", "score_prev",
+    both = months.join(months.select(next_month("dt").alias("dt")), "dt", "left_semi")
+    t = triple_stats(users, dimension).withColumn("score", F.col("sumfx") / F.col("sumzx"))
+    # Every sum counts for its own month and, as the previous one, for the next.
+    sides = t.select("a", "b", "c", F.inline(F.array(
+        F.struct("dt", F.col("sumzx").alias("users_now"), F.lit(None).cast("double").alias("users_prev"),
+                 F.col("score").alias("score_now"), F.lit(None).cast("double").alias("score_prev")),
+        F.struct(next_month("dt").alias("dt"), F.lit(None).cast("double").alias("users_now"),
+                 F.col("sumzx").alias("users_prev"), F.lit(None).cast("double").alias("score_now"),
+                 F.col("score").alias("score_prev")))))
+    merged = sides.join(both, "dt", "left_semi").groupBy("dt", "a", "b", "c").agg(
+        F.coalesce(F.max("users_now"), F.lit(0.0)).alias("users_now"),
+        F.coalesce(F.max("users_prev"), F.lit(0.0)).alias("users_prev"),
+        F.max("score_now").alias("score_now"), F.max("score_prev").alias("score_prev"))
+    return with_zuhe(merged).select(
+        "dt", "zuhe", "users_now", "users_prev", "score_now", "score_prev",
         (F.col("score_now") - F.col("score_prev")).alias("change"))
 
 

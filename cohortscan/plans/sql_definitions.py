@@ -293,9 +293,8 @@ FROM h JOIN d ON h.dt = d.dt GROUP BY h.dt
 # in non-decreasing order.
 _CANONICAL = """
 (regexp_full_match(zuhe, '[1-9][0-9]*(_[1-9][0-9]*){2,3}')
- AND len(list_filter(string_split(zuhe, '_'), lambda p: TRY_CAST(p AS INTEGER) IS NULL)) = 0
- AND list_sort(list_transform(string_split(zuhe, '_'), lambda p: TRY_CAST(p AS INTEGER)))
-     = list_transform(string_split(zuhe, '_'), lambda p: TRY_CAST(p AS INTEGER)))
+ AND list_sort(list_transform(string_split(zuhe, '_'), lambda p: {'length': len(p), 'digits': p}))
+     = list_transform(string_split(zuhe, '_'), lambda p: {'length': len(p), 'digits': p}))
 """
 
 HISTORY_INTEGRITY_CHECK_SQL = """
@@ -332,7 +331,7 @@ FROM combo_history
 HISTORY_BEST_PER_MONTH_SQL = """
 WITH f AS (
   SELECT dt, zuhe, sumfx, sumzx, sumfx / sumzx AS score,
-         list_transform(string_split(zuhe, '_'), lambda p: TRY_CAST(p AS INTEGER)) AS t
+         list_transform(string_split(zuhe, '_'), lambda p: {'length': len(p), 'digits': p}) AS t
   FROM combo_history
   WHERE zuhe IS NOT NULL AND """ + _CANONICAL + """
     AND len(string_split(zuhe, '_')) = 4 AND sumfx IS NOT NULL AND sumzx > 0

@@ -114,14 +114,19 @@ def quarantine_lines(lines: DataFrame, line: str = "line",
     applies: blank, no_list (no ``,[`` or no closing ``]``), bad_fx, or
     bad_tag.  Together with :func:`parse_user_lines` in drop mode every
     line lands in exactly one of the two outputs."""
-    parsed = line_fields(lines, line)
+    return _malformed(line_fields(lines, line), line, keep)
+
+
+def _malformed(parsed: DataFrame, line: str = "line",
+               keep: tuple[str, ...] = ("line_id", "file_name", "line_no", "dt")) -> DataFrame:
     return parsed.where(~F.col("_valid")).select(*keep, line, F.col("_reason").alias("reason"))
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid lines as typed users and malformed ones with reasons; each line
-    lands in exactly one of the two."""
-    return parse_user_lines(lines, on_error="drop"), quarantine_lines(lines)
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines with their fields (:func:`line_fields`) as typed users and malformed
+    lines with reasons; each line lands in exactly one of the two."""
+    users = parsed.where(F.col("_valid")).select("line_id", "dt", "id", "fx", "zx", "tags")
+    return users, _malformed(parsed)
 
 
 def input_quality(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -8,9 +8,9 @@ rows:
 * :func:`start_ingest` appends typed users and quarantined lines per
   micro-batch into batch folders that a replay overwrites, not duplicates;
 * :func:`start_triple_stats` and :func:`start_tag_support` keep running
-  sums in Spark's state store; each batch folds the rows it changed into a
-  new copy of the months it touched, so neither a batch nor a reader goes
-  through the batches before;
+  sums in Spark's state store; each batch folds the rows it changed into the
+  older of two copies of the months it touched, so neither a batch nor a
+  reader goes through the batches before;
 * :func:`start_best_quad` does the same for quads and ranks the months that
   a batch touched;
 * :func:`start_month_close` closes a month once the stream's arrival time
@@ -89,19 +89,33 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_rows(spark: SparkSession, path: str, schema: str, part: str = "sums",
                 before: int | None = None, months: Sequence[str | None] | None = None) -> DataFrame:
-    """The current rows of a sink that keeps a copy of each month per batch
-    that touched it: the newest copy of every month, or of ``months``, as it
-    was before batch ``before``.  Only those copies are read."""
-    kept = spark.read.schema("dt STRING, batch_id BIGINT").parquet(f"{path}/months")
-    if before is not None:
-        kept = kept.where(F.col("batch_id") < before)
-    newest = kept.groupBy("dt").agg(F.max("batch_id").alias("batch_id")).collect()
-    wanted = [F.col("dt").eqNullSafe(F.lit(r["dt"])) & (F.col("batch_id") == r["batch_id"])
-              for r in newest if months is None or r["dt"] in months]
+    """The current rows of a sink that keeps two copies of each month: the
+    newest copy of every month, or of ``months``, as it was before batch
+    ``before``.  Only those copies are read."""
+    newest = _newest_copies(spark, path, before)
+    wanted = [F.col("dt").eqNullSafe(F.lit(dt)) & (F.col("copy") == copy) & (F.col("batch_id") == batch)
+              for dt, (batch, copy) in newest.items() if months is None or dt in months]
     if not wanted:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{path}/{part}")
-    return stored.where(reduce(or_, wanted)).drop("batch_id")
+    stored = spark.read.schema(f"{schema}, batch_id BIGINT, copy INT").parquet(f"{path}/{part}")
+    return stored.where(reduce(or_, wanted)).drop("batch_id", "copy")
+
+
+def _newest_copies(spark: SparkSession, path: str, before: int | None = None) -> dict[str | None, tuple[int, int]]:
+    """Per month, the last batch that wrote it and the copy that it wrote."""
+    kept = spark.read.schema("dt STRING, copy INT, batch_id BIGINT").parquet(f"{path}/months")
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < before)
+    newest = kept.groupBy("dt").agg(F.max(F.struct("batch_id", "copy")).alias("n")).collect()
+    return {r["dt"]: (r["n"]["batch_id"], r["n"]["copy"]) for r in newest}
+
+
+def _write_copies(rows: DataFrame, path: str, batch_id: int, copies: dict[str | None, int]) -> None:
+    """Replace one copy of each month in ``copies`` with its rows."""
+    copy = F.coalesce(*[F.when(F.col("dt").eqNullSafe(F.lit(dt)), F.lit(c)) for dt, c in copies.items()])
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("copy", copy) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("dt", "copy").parquet(path)
 
 
 def _users(lines: DataFrame) -> DataFrame:
@@ -110,13 +124,15 @@ def _users(lines: DataFrame) -> DataFrame:
 
 def _keep_months(agg: DataFrame, path: str, schema: str, keys: list[str], checkpoint: str,
                  available_now: bool,
-                 also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Fold the sums that each batch changed into a new copy of the months it
-    touched.  ``also`` is then given those months.  The batch is entered in
-    ``path/months`` last, so readers never see half of it, and a batch that is
-    replayed builds on the copies of the batches before it."""
+                 also: Callable[[DataFrame, Callable[[DataFrame, str], None]], None] | None = None) -> StreamingQuery:
+    """Fold the sums that each batch changed into the months it touched.  ``also``
+    is then given those months and the function that stores what it makes of
+    them.  A month has two copies: a batch reads the newer one and replaces the
+    other, so storage does not grow with the number of batches.  The batch is
+    entered in ``path/months`` last, so readers never see half of it, and a batch
+    that is replayed builds on the copies of the batches before it."""
     spark = agg.sparkSession
-    spark.createDataFrame([], "dt STRING, batch_id BIGINT").write.mode("append") \
+    spark.createDataFrame([], "dt STRING, copy INT, batch_id BIGINT").write.mode("append") \
         .partitionBy("batch_id").parquet(f"{path}/months")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -124,15 +140,19 @@ def _keep_months(agg: DataFrame, path: str, schema: str, keys: list[str], checkp
         batch = batch.persist()
         try:
             months = [r["dt"] for r in batch.select("dt").distinct().collect()]
+            if not months:
+                return
+            newest = _newest_copies(spark, path, batch_id)
+            copies = {m: 1 - newest[m][1] if m in newest else 0 for m in months}
             changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
             same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
             old = latest_rows(spark, path, schema, before=batch_id, months=months)
-            sums = _batch_folder(f"{path}/sums", batch_id)
-            old.join(changed, same, "left_anti").unionByName(batch) \
-                .write.mode("overwrite").partitionBy("dt").parquet(sums)
+            _write_copies(old.join(changed, same, "left_anti").unionByName(batch), f"{path}/sums", batch_id, copies)
             if also:
-                also(spark.read.schema(schema).parquet(sums), batch_id)
-            spark.createDataFrame([(m,) for m in months], "dt STRING").coalesce(1) \
+                written = spark.read.schema(f"{schema}, batch_id BIGINT, copy INT").parquet(f"{path}/sums")
+                also(written.where(F.col("batch_id") == batch_id).drop("batch_id", "copy"),
+                     lambda rows, part: _write_copies(rows, f"{path}/{part}", batch_id, copies))
+            spark.createDataFrame(list(copies.items()), "dt STRING, copy INT").coalesce(1) \
                 .write.mode("overwrite").parquet(_batch_folder(f"{path}/months", batch_id))
         finally:
             batch.unpersist()
@@ -180,10 +200,9 @@ def start_best_quad(lines: DataFrame, sink: str, checkpoint: str, dimension: int
         F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
         F.count(F.lit(1)).cast("double").alias("sumzx"))
 
-    def rank(sums: DataFrame, batch_id: int) -> None:
+    def rank(sums: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
         best = ranking.with_key(ranking.best_per_group(sums, ("dt",)))
-        best.select("dt", "zuhe", "sumfx", "sumzx", "score").write.mode("overwrite") \
-            .partitionBy("dt").parquet(_batch_folder(f"{sink}/best", batch_id))
+        store(best.select("dt", "zuhe", "sumfx", "sumzx", "score"), "best")
     return _keep_months(agg, sink, QUAD_SUMS, ["dt", "a", "b", "c", "d"], checkpoint, available_now, rank)
 
 

@@ -25,3 +25,15 @@ def lines_frame(spark, texts, dt="202111", file_name="f1.txt"):
 
 def as_dict(df, key="zuhe", values=("sumfx", "sumzx")):
     return {r[key]: tuple(r[v] for v in values) for r in df.collect()}
+
+
+def counting_reads(df, column):
+    """``df`` and an accumulator that counts how often a value of ``column`` is read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def see(value):
+        reads.add(1)
+        return value
+
+    seen = F.udf(see, df.schema[column].dataType).asNondeterministic()
+    return df.withColumn(column, seen(column)), reads

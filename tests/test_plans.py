@@ -1,11 +1,18 @@
 """Physical plans: no Python evaluation, no nested-loop joins, filters and
-column pruning reach the scan, and the expansion runs in a fixed number of
-tasks."""
+column pruning reach the scan, the input is read once, and the expansion runs
+in a fixed number of tasks."""
 
-from cohortscan.operators import stats
-from cohortscan.plans import jobs
+import pytest
+
+from cohortscan.operators import quality, stats
+from cohortscan.operators.expand import tag_sets
+from cohortscan.plans import jobs, monthly
+from cohortscan.session import scratch_path
+from cohortscan.sources import tables
 from cohortscan.sources.files import read_table
+from cohortscan.sources.lines import line_fields, parse_user_lines, split_lines
 from conftest import data_dir
+from helpers import GOLDEN_LINES, counting_reads, lines_frame
 
 
 def _plan(df):
@@ -27,30 +34,53 @@ def test_equal_pieces_merge_before_they_are_shuffled(spark):
     users = spark.createDataFrame([("202201", 1.0, [1, 2, 3, 4])] * 50, "dt string, fx double, tags array<int>")
     for df in (leading_pieces(tagged_users(users, 10), 3), stats.quad_report(users, 10)):
         merge = [line for line in _plan(df).splitlines() if "HashAggregate" in line and "rest#" in line.split("functions=")[0]]
-        assert any("partial_sum(fx" in line for line in merge)
+        assert any("partial_sum(sf" in line for line in merge)
         assert "Exchange" in _plan(df).split(merge[-1])[0].splitlines()[-1]
 
 
 def test_best_quad_does_not_sort_every_quad(spark):
-    plan = _plan(jobs.best_quad_per_month(spark, data_dir("sf0.001")))
-    below_sort = plan[plan.rindex("Sort ["):]
-    assert "min(" in below_sort.split("Generate")[0]
+    ranking = _plan(jobs.best_quad_per_month(spark, data_dir("sf0.001"))).split("Generate")[0]
+    assert "min(" in ranking[ranking.rindex("Sort ["):]
 
 
 def test_scan_reads_only_needed_columns(spark):
-    df = stats.triple_report(read_table(spark, data_dir("sf0.001"), "tag_users"))
-    plan = _plan(df)
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<fx:double,tags:array<int>,dt:string>" in scan
+    users = read_table(spark, data_dir("sf0.001"), "tag_users")
+    scans = [line for line in _plan(tag_sets(users, 100)).splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1 and "ReadSchema: struct<fx:double,tags:array<int>,dt:string>" in scans[0]
 
 
 def test_month_filter_is_pushed_to_the_scan(spark):
-    from cohortscan.plans.monthly import monthly_report
     lines = read_table(spark, data_dir("sf0.001"), "user_lines")
-    plan = _plan(monthly_report(lines, "202301", on_error="drop"))
+    plan = _plan(tag_sets(monthly.month_users(lines, "202301", on_error="drop"), 100, by=()))
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,202301)]" in plan
 
 
+@pytest.mark.parametrize("sums", [
+    stats.triple_report, stats.quad_report, stats.marker_quad_report, stats.combination_report, monthly.marker_audit])
+def test_sums_read_and_parse_their_input_once(spark, sums):
+    lines, reads = counting_reads(lines_frame(spark, GOLDEN_LINES), "line")
+    result = sums(parse_user_lines(lines))
+    assert result.count() > 0 and reads.value == len(GOLDEN_LINES)
+
+
+def test_checks_run_once_for_both_halves(spark):
+    lines, reads = counting_reads(lines_frame(spark, GOLDEN_LINES + ["not a line"]), "line")
+    assert tables.write_split(line_fields(lines), split_lines, scratch_path(spark, "split")).count() == 1
+    assert reads.value == len(GOLDEN_LINES) + 1
+    # made-up stored rows: one good, twice, and one with a bad key
+    rows = spark.createDataFrame([("1_2_3", 1.0, 2.0, "202201")] * 2 + [("3_2_1", 1.0, 2.0, "202201")],
+                                 "zuhe string, sumfx double, sumzx double, dt string")
+    history, reads = counting_reads(rows, "zuhe")
+    bad = tables.write_split(quality.mark_history(history), quality.split_history, scratch_path(spark, "split"))
+    assert sorted(r["reason"] for r in bad.collect()) == ["bad_key", "repeat"] and reads.value == 3
+
+
+def test_month_changes_expand_each_month_once(spark):
+    users, reads = counting_reads(read_table(spark, data_dir("sf0.001"), "tag_users"), "fx")
+    assert monthly.month_over_month(users, 20).count() > 0
+    assert reads.value == users.count()
+
+
 def test_expansion_partitions_are_fixed(spark):
     spark.conf.set("cohortscan.expansion.partitions", "13")
     try:

@@ -78,6 +78,8 @@ def test_mock_users_are_reproducible_and_round_trip(spark, tmp_path_factory):
     assert a.exceptAll(b).count() == 0 and a.count() == customers.count()
     c = generate_users(customers, seed=6)
     assert a.exceptAll(c).count() > 0
+    changed = customers.withColumn("c_acctbal", F.col("c_acctbal") + 1).withColumn("c_comment", F.lit(None))
+    assert a.exceptAll(generate_users(changed, seed=5)).count() == 0
     mean = a.agg(F.avg(F.size("tags"))).collect()[0][0]
     expected = 800 * (1 - (1 - 1 / 800) ** 2000)
     assert abs(mean - expected) / expected < 0.01
@@ -192,7 +194,7 @@ def test_heavily_repeated_history_row(spark):
                                      F.lit(2.0).alias("sumzx"), F.lit("202201").alias("dt"))
     other = spark.createDataFrame([("1_2_4", 0.0, 1.0, "202201"), ("1_2", 0.0, 1.0, "202201")],
                                   "zuhe string, sumfx double, sumzx double, dt string")
-    clean, bad = quality.check_history(rows.unionByName(other))
+    clean, bad = quality.split_history(quality.mark_history(rows.unionByName(other)))
     assert clean.count() == 2
     reasons = {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()}
     assert reasons == {"repeat": 69999, "bad_key": 1}

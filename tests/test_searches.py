@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortscan.operators import dense, stats
 from cohortscan.operators.significance import at_least, significant_combinations
 from cohortscan.operators.targeting import best_carried_quad
-from cohortscan.plans import monthly
+from cohortscan.plans import jobs, monthly
 from cohortscan.sources.synthetic import keyed_users
 from helpers import lines_frame
 
@@ -111,3 +111,39 @@ def test_late_lines_correct_their_month(spark, tmp_path):
         for dt in ("202301", "202302"):
             stored = spark.table(table).where(F.col("dt") == dt).select("zuhe", "sumfx", "sumzx")
             assert sorted(stored.collect()) == sorted(monthly.monthly_report(lines, dt, on_error="drop").collect())
+
+
+def test_corrected_months_are_not_written_again(spark, tmp_path, monkeypatch):
+    at = lambda lines, text: lines.withColumn("arrived_at", F.lit(text).cast("timestamp_ntz"))
+    users = ["u1,1.0,1.0,[1, 2, 3]", "u2,0.0,1.0,[1, 2, 3, 4]"]
+    lines = at(lines_frame(spark, users, "202301"), "2023-02-01 00:00:00") \
+        .union(at(lines_frame(spark, users, "202301"), "2023-02-09 00:00:00")) \
+        .union(at(lines_frame(spark, users, "202302"), "2023-03-01 00:00:00"))
+    written = []
+    overwrite = monthly.overwrite_months
+
+    def watch(result, table):
+        written.append(sorted(r["dt"] for r in result.select("dt").distinct().collect()))
+        overwrite(result, table)
+
+    monkeypatch.setattr(monthly, "overwrite_months", watch)
+    table, location = f"watched_{tmp_path.name}", str(tmp_path / "table")
+    for run in ("first", "again"):
+        monthly.correct_late_months(spark, lines, table, str(tmp_path / run), location=location)
+    assert written == [["202301", "202302"], ["202301"]]
+
+
+def test_targeting_takes_supported_quads_of_the_month_before(spark, tmp_path):
+    # made-up users: 30 carry 1_2_3_4, 29 carry the better 5_6_7_8, both in January
+    rows = [("202301", f"a{i}", float(i % 2), [1, 2, 3, 4]) for i in range(30)]
+    rows += [("202301", f"b{i}", 1.0, [5, 6, 7, 8]) for i in range(29)]
+    rows += [("202302", "c", None, list(range(1, 9))), ("202302", "d", 1.0, [5, 6, 7, 8]), ("202303", "e", 1.0, [1, 2, 3, 4])]
+    spark.createDataFrame(rows, USERS).write.parquet(str(tmp_path / "tag_users.parquet"))
+    found = jobs.next_month_targeting(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("202302", "c", None, "1_2_3_4", 0.5)]
+
+
+def test_trial_run_finds_the_best_quad(spark):
+    rows = [("u1", 1.0, 1.0, [1, 2, 3, 4, 5]), ("u2", 0.0, 1.0, [1, 2, 3, 4]), ("u3", 1.0, 1.0, [1, 2, 3, 5])]
+    users = spark.createDataFrame(rows, "id string, fx double, zx double, tags array<int>")
+    assert [tuple(r) for r in jobs.trial_run(spark, users).collect()] == [("1_2_3_5", 2.0, 2.0, 1.0)]

@@ -73,3 +73,19 @@ def test_one_late_line_closes_its_month(spark):
         want = stats.triple_stats(parse_user_lines(on_time), 5).select(*closed.columns)
         assert closed.exceptAll(want).count() == 0 and want.exceptAll(closed).count() == 0
         assert spark.read.parquet(late).count() == 1
+
+
+def test_streamed_months_keep_two_copies(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
+    lines = lines_frame(spark, GOLDEN_LINES, dt="202201")
+    sent = lines.limit(0)
+    for batch in range(4):
+        _drop(spark, lines, source)
+        streaming.start_triple_stats(streaming.line_stream(spark, source), sink, ck, 5).awaitTermination()
+        sent = sent.unionByName(lines)
+        want = stats.triple_stats(parse_user_lines(sent), 5)
+        got = streaming.latest_rows(spark, sink, streaming.TRIPLE_SUMS).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        copies = spark.read.parquet(f"{sink}/sums").select("dt", "copy", "batch_id").distinct().collect()
+        assert sorted(r["batch_id"] for r in copies) == [b for b in (batch - 1, batch) if b >= 0]
