@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, licences, near_duplicates, packing, quality, repeats, toxicity, urls, vectors
+from cohortscan.llm import alignment, decontaminate, language, licences, near_duplicates, neighbours, packing, quality, repeats, resample, toxicity, urls, vectors
 from cohortscan.llm.samples import in_fold
 from cohortscan.llm.tables import table
 
@@ -73,3 +73,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in documents, with their wording differences."""
     return licences.find_notices(table(spark, data_dir, "documents"))
+
+
+def posting_list_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty nearest others that the posting lists yield."""
+    held = table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(held.where("vec_id % 20 = 0"), held)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return alignment.align(table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn by it."""
+    documents = table(spark, data_dir, "documents")
+    return resample.draw(resample.score(documents, table(spark, data_dir, "benchmark")))
