@@ -5,6 +5,8 @@ the last parts name the posting lists. A small graph over the centres, held in m
 leads every vector to its nearest lists. A vector near the boundary between lists is kept
 in several of them. A query opens the lists whose centre is at most ``ratio`` times as far
 away as the nearest centre; the ratio is read off the sample, so that it suits the data.
+Lists that lie next to each other share a shelf. A shelf is searched as a whole, so that a
+query that opens many small lists gets one answer from all of them.
 
 Longest vectors tend to win inner products. Every vector gets one more component that
 brings all of them to the same length, so that the largest product is the smallest distance.
@@ -34,14 +36,15 @@ RECALL = 0.97
 #: Lists that one vector is kept in, and how much farther than the nearest they may be.
 COPIES, BOUNDARY = 4, 1.15
 LINKS, FAR_LINKS = 12, 4  # of a centre, to its nearest ones and to any others
-#: Components of a list's vectors, and of its queries, that meet in one task.
+#: Components of a shelf's vectors, and of its queries, that meet in one task.
 PART_VALUES = 1 << 21
 _AT_ONCE = 256
 
 
 @dataclass
 class Index:
-    """Centres of the lists, the graph over them and how far a query looks."""
+    """Centres of the lists, the graph over them, how far a query looks and how many lists
+    share a shelf."""
 
     centres: np.ndarray
     links: np.ndarray
@@ -49,6 +52,7 @@ class Index:
     width: int
     ratio: float = np.inf
     most: int = MOST_LISTS
+    together: int = 1
 
 
 def balanced_centres(x: np.ndarray, lists: int) -> np.ndarray:
@@ -139,6 +143,7 @@ def fit(sample: np.ndarray, rows: int, length: float) -> Index:
     lists = max(1, min(MOST_LISTS, rows // LIST_VECTORS, len(x) // 8))
     centres = balanced_centres(x, lists)
     index = Index(centres, centre_graph(centres), length, sample.shape[1])
+    index.together = max(1, PART_VALUES // sample.shape[1] * lists // (2 * max(rows, 1)))
     if len(x) <= TOP or lists == 1:
         return index
     asked = np.random.default_rng(7).choice(len(x), min(len(x), _AT_ONCE), replace=False)
@@ -166,22 +171,23 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _in_lists(index: Index, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Callable:
-    """One row per vector and list that ``choose`` picks for it."""
+def _in_shelves(index: Index, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """One row per vector and shelf with a list that ``choose`` picks for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, _AT_ONCE):
                 part = batch.slice(i, _AT_ONCE)
                 node, keep = choose(_matrix(part.column(1), index.width))
-                row, place = np.nonzero(keep)
-                yield pa.RecordBatch.from_arrays([pa.array(node[row, place], pa.int32()), *(c.take(pa.array(row)) for c in part.columns)], ["list", "vec_id", "vector"])
+                shelf = np.sort(np.where(keep, node // index.together, -1), axis=1)
+                row, place = np.nonzero((shelf >= 0) & (np.diff(shelf, axis=1, prepend=-1) != 0))
+                yield pa.RecordBatch.from_arrays([pa.array(shelf[row, place], pa.int32()), *(c.take(pa.array(row)) for c in part.columns)], ["shelf", "vec_id", "vector"])
 
     return run
 
 
 def _best(width: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The best ``k`` vectors of one part of a list for each query that opens it."""
+    """The best ``k`` vectors of one part of a shelf for each query that opens it."""
 
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
@@ -207,8 +213,8 @@ def _best(width: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Per list, into how many parts of about ``size`` rows it is dealt."""
-    return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / max(size, 1)).cast("int").alias(name))
+    """Per shelf, into how many parts of about ``size`` rows it is dealt."""
+    return rows.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / max(size, 1)).cast("int").alias(name))
 
 
 def _part_of(count: str) -> Column:
@@ -219,8 +225,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFram
     """Per query its ``k`` largest inner products among the candidates found, ties to the
     smaller id: query_id, rank, vec_id, score. Both sides hold ``vec_id`` and ``vector``.
 
-    A list that many vectors or queries share is dealt to several tasks. The tables of
-    lists that are broadcast have at most MOST_LISTS rows."""
+    A shelf that many vectors or queries share is dealt to several tasks. The table of
+    shelves that is broadcast has at most MOST_LISTS rows."""
     queries, candidates = _usable(queries), _usable(candidates)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)
     sizes = candidates.agg(F.count(F.lit(1)), F.max(squares), F.max(F.size("vector"))).first()
@@ -236,14 +242,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFram
         node, far = nearest_lists(_as_query(x, index.length), index, index.most)
         return node, far <= index.ratio * far[:, :1]
 
-    schema = "list int, vec_id bigint, vector array<double>"
-    held = candidates.mapInArrow(_in_lists(index, lambda x: posting_lists(_same_length(x, index.length), index)), schema).checkpoint()
-    asked = queries.mapInArrow(_in_lists(index, opened), schema).checkpoint()
-    parts = F.broadcast(_parts(held, PART_VALUES // width, "parts").join(_parts(asked, PART_VALUES // width, "query_parts"), "list").checkpoint())
-    keys = ["list", "part", "query_part"]
-    held = held.join(parts, "list").select("list", "vec_id", "vector", _part_of("parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"))
-    asked = asked.join(parts, "list").select("list", "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), _part_of("query_parts").alias("query_part"))
+    schema = "shelf int, vec_id bigint, vector array<double>"
+    held = candidates.mapInArrow(_in_shelves(index, lambda x: posting_lists(_same_length(x, index.length), index)), schema).checkpoint()
+    asked = queries.mapInArrow(_in_shelves(index, opened), schema).checkpoint()
+    parts = F.broadcast(_parts(held, PART_VALUES // width, "parts").join(_parts(asked, PART_VALUES // width, "query_parts"), "shelf").checkpoint())
+    keys = ["shelf", "part", "query_part"]
+    held = held.join(parts, "shelf").select("shelf", "vec_id", "vector", _part_of("parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"))
+    asked = asked.join(parts, "shelf").select("shelf", "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), _part_of("query_parts").alias("query_part"))
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_best(width, k), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # from several lists
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # from several shelves
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
