@@ -17,18 +17,16 @@ is empty. doc_id should be unique; a row repeated with its doc_id is no repetiti
 
 from __future__ import annotations
 
-import gc
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortscan.llm import textbytes as tb
-from cohortscan.llm.graph import small_side
 from cohortscan.llm.suffix_array import equal_prefixes, sort_suffixes
 
 STRING_BYTES = 100
@@ -67,7 +65,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def segments(documents: DataFrame) -> DataFrame:
     """All segments. Those equal to an earlier one of the same slice are settled at once,
-    so that a passage that everyone copies leaves one row a slice."""
+    so that a passage that everyone copies leaves one row a slice. There is a segment for
+    about every 40 bytes of text, so rows are narrow: ``place`` holds the segment's start,
+    size and anchor and whether it is settled (see ``_place``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,40 +89,51 @@ def segments(documents: DataFrame) -> DataFrame:
                 keep[order] = ~same | (doc[order] != doc[head]) | (start[order] != start[head])
                 # A settled segment needs no partner; a key of its own spreads such rows.
                 gram = np.where(settled, tb.mix(doc.astype(np.uint64) * np.uint64(3) + start.astype(np.uint64)), gram)
-                found = pa.RecordBatch.from_pydict({
-                    "gram": gram.view(np.int64), "content": content.view(np.int64), "doc_id": doc, "start": start.astype(np.int32),
-                    "size": (last - first + STRING_BYTES).astype(np.int16), "anchor": (place - first).astype(np.int16), "settled": settled,
-                })
+                gram = gram & ~np.uint64(1) | settled.astype(np.uint64)
+                packed = start << 16 | (last - first + STRING_BYTES) << 8 | (place - first) << 1 | settled
+                found = pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "content": content.view(np.int64), "doc_id": doc, "place": packed})
                 yield found if keep.all() else found.filter(pa.array(keep))
 
-    schema = "gram bigint, content bigint, doc_id bigint, start int, size smallint, anchor smallint, settled boolean"
-    return documents.where("doc_id IS NOT NULL").mapInArrow(run, schema)
+    return documents.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, content bigint, doc_id bigint, place bigint")
+
+
+def _place(column: str) -> tuple[Column, Column, Column, Column]:
+    """Start, size (at most 176), anchor (at most 76) and the settled mark of a segment."""
+    place = F.col(column)
+    size, anchor = F.shiftright(place, 8).bitwiseAND(255), F.shiftright(place, 1).bitwiseAND(127)
+    return F.shiftright(place, 16).cast("int"), size.cast("int"), anchor.cast("int"), place.bitwiseAND(1) == 1
 
 
 def repeated_segments(documents: DataFrame) -> DataFrame:
     """Per document, its segments that repeat an earlier one (``blocks`` is 0), and those
     that are still open because another segment has the same gram, with the number of
     blocks that the gram's segments are dealt to."""
-    by_gram = W.partitionBy("gram", "settled")
-    in_turn = by_gram.orderBy("content", "doc_id", "start")
-    before = F.lag(F.struct("content", "doc_id", "start")).over(in_turn)
-    marked = segments(documents).select(
-        "doc_id", "start", "size", "anchor", before.alias("before"),
-        (F.col("settled") | (F.col("content") == before["content"])).alias("again"),
-        (F.min("content").over(by_gram) != F.max("content").over(by_gram)).alias("open"),
-        F.ceil(F.count("*").over(by_gram) / BLOCK_SEGMENTS).cast("int").alias("blocks"),
+    by_gram = W.partitionBy("gram")
+    in_turn = by_gram.orderBy("content", "doc_id", "place")
+    # Windows use plain columns only: Spark would compute others before the shuffle and send them too.
+    seen = segments(documents).select(
+        "*", *[F.lag(c).over(in_turn).alias(f"{c}_before") for c in ("content", "doc_id", "place")],
+        F.min("content").over(by_gram).alias("least"), F.max("content").over(by_gram).alias("most"), F.count("content").over(by_gram).alias("n"),
     )
-    own = (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.start") == F.col("start"))
-    kept = marked.where("again OR open").where(~F.coalesce(F.col("again") & own, F.lit(False)))
-    return kept.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", F.when(F.col("again"), 0).otherwise(F.col("blocks")).alias("blocks"))).alias("marks"))
+    start, size, anchor, settled = _place("place")
+    again = settled | F.coalesce(F.col("content") == F.col("content_before"), F.lit(False))
+    own = (F.col("doc_id_before") == F.col("doc_id")) & (_place("place_before")[0] == start)
+    kept = seen.where(again | (F.col("least") != F.col("most"))).where(~F.coalesce(again & own, F.lit(False)))
+    blocks = F.when(again, 0).otherwise(F.ceil(F.col("n") / BLOCK_SEGMENTS).cast("int"))
+    mark = F.struct(start.alias("start"), size.alias("size"), anchor.alias("anchor"), blocks.alias("blocks"))
+    return kept.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
 
 
 def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts of open segments, each keyed by the core that all its strings share and,
-    if the core is ``split``, by one of its blocks."""
+    if the core is ``split``, by one of its blocks. The marks are the last column."""
     for batch in batches:
-        data, offsets = tb.to_bytes(batch.column(1))
-        ids, marks = batch.column(0).to_numpy(), batch.column(2)
+        batch = batch.filter(batch.column(batch.num_columns - 1).is_valid())
+        if not batch.num_rows:
+            continue
+        data, offsets = tb.to_bytes(batch.column("text"))
+        doc_id = batch.column("doc_id").cast(pa.int64())
+        ids, marks = doc_id.to_numpy(), batch.column(batch.num_columns - 1)
         row_ends = marks.offsets.to_numpy()
         start, size, anchor, blocks = (marks.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
         for i, j in tb.slices(offsets):
@@ -145,7 +156,7 @@ def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key, split = tb.span_hash(sums, core, core + STRING_BYTES - _STEP + 1), dealt[some] > 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(split, tb.mix(key + turn[some]), key).view(np.int64)), pa.array(split),
-                    batch.column(0).take(pa.array(row[some])), pa.array(low - (offsets[row[some]] - offsets[i]), pa.int32()), text,
+                    doc_id.take(pa.array(row[some])), pa.array(low - (offsets[row[some]] - offsets[i]), pa.int32()), text,
                 ], ["core", "split", "doc_id", "start", "text"])
 
 
@@ -242,29 +253,32 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *cells], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _beside(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents with the last column of ``found`` (doc_id and one more) after their own.
+    Spark sees that the documents are dealt by doc_id in the same way each time and
+    shuffles their texts only once."""
+    side = found.toDF("_of", "_found")
+    rows = documents.join(side, documents["doc_id"] == side["_of"], "left")
+    return rows.select(*[documents[c] for c in documents.columns], side["_found"])
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Per doc_id, the (start, size) stretches of bytes to remove; they may overlap."""
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    marks = repeated_segments(documents).checkpoint()
+    marks = repeated_segments(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")).checkpoint()
     unsettled = marks.where(F.exists("marks", lambda m: m["blocks"] > 0))
-    texts = documents.join(small_side(unsettled.select("doc_id")), "doc_id", "left_semi")
-    # Spark deletes the shuffle files of all segments once Python and the JVM have let go of
-    # them; the JVM does so only after a further query, here the count for the join above.
-    gc.collect()
-    documents.sparkSession.sparkContext._jvm.System.gc()
-    parts = texts.join(unsettled, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cores, "core bigint, split boolean, doc_id bigint, start int, text binary")
+    parts = _beside(documents, unsettled).mapInArrow(_cores, "core bigint, split boolean, doc_id bigint, start int, text binary")
     compared = parts.repartition("core").sortWithinPartitions("core").mapInArrow(_compare, "doc_id bigint, start int, size int, string bigint, settled boolean")
     earliest = F.min(F.struct("doc_id", "start")).over(W.partitionBy("string", "settled"))
     found = compared.withColumn("earliest", earliest).where(F.col("settled") | (F.struct("doc_id", "start") != F.col("earliest"))).select("doc_id", "start", "size")
-    settled = marks.select("doc_id", F.inline(F.filter("marks", lambda m: m["blocks"] == 0))).select("doc_id", "start", F.col("size").cast("int"))
+    settled = marks.select("doc_id", F.inline(F.filter("marks", lambda m: m["blocks"] == 0))).select("doc_id", "start", "size")
     return settled.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
 def removal_report(documents: DataFrame) -> DataFrame:
     """Per document row: its bytes, how many of them were removed in how many runs, and
     the hash of the rest."""
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(repeated_spans(documents), "doc_id", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(_report, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return _beside(documents, repeated_spans(documents)).mapInArrow(_report, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -284,6 +298,4 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if k == place else batch.column(k) for k in range(len(names))]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
-    spans = repeated_spans(documents).withColumnsRenamed({"doc_id": "_spans_of", "spans": "_spans"})
-    rows = documents.join(spans, documents["doc_id"] == spans["_spans_of"], "left").select(*[documents[c] for c in names], "_spans")
-    return rows.mapInArrow(run, documents.schema)
+    return _beside(documents, repeated_spans(documents)).mapInArrow(run, documents.schema)
