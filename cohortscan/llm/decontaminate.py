@@ -3,8 +3,9 @@
 ``positional_index`` turns documents into shards: per shard the posting list
 (word positions) of every indexed term. ``find_items`` sends every benchmark
 window to every shard, starts from the posting lists of the window's rarest terms
-and intersects the offset-adjusted lists of the others. Each shard is a row, so
-the index can be written to a table and searched again.
+and intersects the offset-adjusted lists of the others. Each shard is a row. A large
+benchmark is searched block by block over the stored index; a small one is searched
+while the shards are built.
 
 Words are runs of bytes that are digits, letters or non-ASCII, with A-Z
 lower-cased. A null or empty text has no words and is never contaminated."""
@@ -14,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.llm import textbytes as tb
+from cohortscan.session import scratch_path
 
 #: Consecutive words that make a match; a shorter benchmark text is one window.
 WINDOW_WORDS = 13
@@ -137,7 +140,8 @@ def _search(shard: dict, windows: np.ndarray, size: np.ndarray, chunk: int = 1 <
     place[~known] = -2
     need = np.ceil(NEAR_SHARE * size).astype(int)
     alive = np.flatnonzero(known.sum(1) >= need)
-    rarity = np.where(known[alive], count[place[alive]], np.iinfo(np.int64).max)
+    rarity = np.full((len(alive), WINDOW_WORDS), np.iinfo(np.int64).max)
+    rarity[known[alive]] = count[place[alive][known[alive]]]
     # A near copy may lack the rarest terms, so one more term than it may lack starts a search.
     order = np.argsort(rarity, axis=1, kind="stable")[:, :SEEDS]
     seeds = [(alive[ok], order[ok, k]) for k in range(SEEDS) if (ok := known[alive, order[:, k]]).any()]
@@ -234,15 +238,26 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
         yield block
 
 
+def _stored(index: DataFrame) -> DataFrame:
+    """The index written to the shared checkpoint folder and read back."""
+    path = scratch_path(index.sparkSession, "word-index")
+    index.write.parquet(path)
+    return index.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
+
+
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row: its words, the words inside any benchmark window,
     the items found exactly and nearly, and whether a twentieth of it or more is
-    benchmark text. Only terms of the benchmark are indexed; a benchmark larger than
-    one block is searched block by block over the same shards."""
-    blocks = list(item_blocks(benchmark))
-    terms = [benchmark_windows(block)[3] for block in blocks]
-    steps = [_index_step(np.unique(np.concatenate(terms)) if terms else np.zeros(0, np.int64))]
-    steps += [_search_step(documents.sparkSession, block) for block in blocks]
+    benchmark text. The driver and the executors hold one block of the benchmark at a
+    time. If there is only one, just its terms are indexed."""
+    blocks = item_blocks(benchmark)
+    block, second = next(blocks, []), next(blocks, None)
+    if second is not None:
+        index = _stored(positional_index(documents))
+        for block in chain([block, second], blocks):
+            index = _stored(find_items(index, block))
+        return index.mapInArrow(_per_document, RESULT_SCHEMA)
+    steps = _index_step(benchmark_windows(block)[3]), _search_step(documents.sparkSession, block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps:  # all in one Python process, shard by shard
