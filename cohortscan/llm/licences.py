@@ -2,10 +2,11 @@
 
 A document that speaks of a licence is read as one run of words, so that line breaks and
 comment signs don't matter. Overlapping blocks of it are compressed once as they are and
-once with each known wording as a raw zstandard dictionary. A wording that saves enough
-is then looked for word by word in the whole text, and every place where it stands nearly
-whole is a notice, unless the licence's name, variant or version differs. Of notices that
-share words the longest counts. A null or empty text has no notice."""
+once with each known wording as a raw zstandard dictionary. The wordings that save enough
+are ranked by what they save. Each is then looked for word by word in the whole text, and
+every place where it stands nearly whole is a notice, unless the licence's name, variant or
+version differs. Of notices that share words the longest counts, then the one that saved
+most. A null or empty text has no notice."""
 
 from __future__ import annotations
 
@@ -45,10 +46,11 @@ for _short, _long in {
 }.items():
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"Creative Commons {_long} {_version}"]
-OPENINGS = ("Licensed under", "Licensed under the", "Released under", "Released under the")
+for _licence, _names in NAMES.items():
+    _names.append(_licence)
+OPENINGS = ("Licensed under", "Licensed under the", "Released under", "Released under the", "SPDX-License-Identifier:")
 #: A second licence named in the same sentence follows one of these.
 JOINTS = ("and", "or")
-SIGNS = re.compile(r"licen[cs]e|redistribution\W+and\W+use|permission\W+is\W+hereby", re.IGNORECASE)
 
 BLOCK_WORDS, STEP_WORDS = 200, 100
 #: Share of what a wording can save that makes it worth a comparison.
@@ -95,12 +97,23 @@ class Wording:
         short = len(self.words) <= TITLE_WORDS
         self.needed = {w for k, w in enumerate(self.words) if short and decides(self.words, k)}
         raw = " ".join(self.words).encode()
+        self.signs = self._signs()
         self.with_it = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         self.own = len(zstandard.compress(raw, 3)) - len(self.with_it.compress(raw))
         self.places: dict[str, int] = {}
         for k, word in enumerate(self.words):
             self.places[word] = self.places.get(word, 0) | 1 << k
 
+    def _signs(self) -> set[str]:
+        """Words of which a text with this wording has at least one: one more than may be
+        missing. A joined wording follows another notice, and whole licence texts speak of
+        a licence."""
+        if self.joined:
+            return set()
+        if len(self.words) > TITLE_WORDS:
+            return {"license"}
+        return set(sorted(set(self.words), key=len)[-int(len(self.words) * (1 - SAME_WORDS) + 1e-9) - 1 :])
+
     def near_ends(self, words: list[str], limit: int) -> list[tuple[int, int]]:
         """(edits, end) wherever at most ``limit`` word edits lead to the wording, by
         bit-parallel approximate matching."""
@@ -131,6 +144,8 @@ class Wording:
                 continue
             tried.add(end)
             low = max(end - size - extra, 0)
+            if not self.needed.issubset(words[low:end]):
+                continue
             same = [m for m in SequenceMatcher(None, self.words, words[low:end], autojunk=False).get_matching_blocks() if m.size]
             inside = [low + k for m in same for k in range(m.b, m.b + m.size)]
             if size - len(inside) > missing or inside[-1] + 1 - inside[0] - len(inside) > extra:
@@ -152,24 +167,30 @@ class Wordings:
         self.known += [Wording(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts if text.name.endswith(".txt")]
 
     def plausible(self, words: list[str]) -> list[Wording]:
-        """Wordings that save enough in any block."""
+        """Wordings that save enough in any block, those that save most first."""
         there = set(words)
         left = [w for w in self.known if w.needed <= there and len(words) >= SAME_WORDS * len(w.words)]
-        chosen = []
+        chosen: list[tuple[float, Wording]] = []
         for start in range(0, max(len(words) - STEP_WORDS, 1), STEP_WORDS):
             block = " ".join(words[start : start + BLOCK_WORDS]).encode()
             size = len(self.plain.compress(block))
-            saves = [size - len(w.with_it.compress(block)) >= PLAUSIBLE * min(w.own, size) for w in left]
-            chosen += [w for w, enough in zip(left, saves) if enough]
-            left = [w for w, enough in zip(left, saves) if not enough]
-        return chosen
+            saved = [(size - len(w.with_it.compress(block))) / max(min(w.own, size), 1) for w in left]
+            chosen += [(share, w) for w, share in zip(left, saved) if share >= PLAUSIBLE]
+            left = [w for w, share in zip(left, saved) if share < PLAUSIBLE]
+        return [w for _, w in sorted(chosen, key=lambda c: -c[0])]
+
+    def signs(self) -> str:
+        """A regular expression that every text with a known wording matches."""
+        words = sorted({sign for wording in self.known for sign in wording.signs})
+        spelled = "|".join(re.escape(w).replace("license", "licen[cs]e") for w in words)
+        return f"(?i)(?<![a-z0-9])({spelled})(?![a-z0-9])"
 
     def notices(self, text: str) -> list[Notice]:
         """All notices of a text, in order."""
         spans = list(_WORD.finditer(text))
         words = [plain_word(m[0]) for m in spans]
         matches = [m for wording in self.plausible(words) for m in wording.matches(words)]
-        matches.sort(key=lambda m: (m.wording.joined, m.found[0] if m.wording.joined else 0, -len(m.found), len(m.differences), m.wording.licence))
+        matches.sort(key=lambda m: (m.wording.joined, m.found[0] if m.wording.joined else 0, -len(m.found), len(m.differences)))
         taken: set[int] = set()
         kept = []
         for match in matches:
@@ -195,5 +216,5 @@ def find_notices(documents: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "licence", "bytes_saved", "same_words", "differences"])
 
-    spoken = documents.where(F.col("text").rlike(f"(?i){SIGNS.pattern}")).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    spoken = documents.where(F.col("text").rlike(Wordings().signs())).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return spoken.mapInArrow(run, "doc_id bigint, start bigint, licence string, bytes_saved bigint, same_words double, differences array<string>")
