@@ -21,6 +21,8 @@ from cohortscan.llm.samples import bounded
 
 #: Labelled rows of each label that the model is fitted on.
 SAMPLE_PER_LABEL = 6000
+#: Tasks that hold the sample's statistics and sum the normal equations.
+FIT_TASKS = 12
 FEATURES = 400
 RIDGE = 1.0
 KEEP_SCORE = 0.3
@@ -89,11 +91,12 @@ class QualityModel:
 
 
 def isotonic(score: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators: the non-decreasing step function closest to the labels."""
-    order = np.argsort(score, kind="stable")
+    """Pool adjacent violators: the non-decreasing step function closest to the labels.
+    Equal scores share a step."""
+    score, step = np.unique(score, return_inverse=True)
     blocks: list[list[float]] = []  # sum of labels, rows, lowest and highest score
-    for s, y in zip(score[order].tolist(), label[order].tolist()):
-        blocks.append([y, 1, s, s])
+    for s, y, n in zip(score.tolist(), np.bincount(step, label).tolist(), np.bincount(step).tolist()):
+        blocks.append([y, n, s, s])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             total, rows, _, high = blocks.pop()
             blocks[-1][0] += total
@@ -113,7 +116,8 @@ def fit(labelled: DataFrame) -> QualityModel:
     """Learn from rows with ``doc_id``, ``text`` and ``label`` (0 or 1)."""
     parts = F.pmod(F.xxhash64("doc_id"), F.lit(4)).cast("int").alias("part")
     sample = labelled.select(F.col("label").cast("double").alias("label"), "text", parts).mapInArrow(_with_statistics, "label double, part int, x array<double>")
-    sample = sample.coalesce(12).persist(StorageLevel.MEMORY_AND_DISK)
+    # The texts are read by all tasks; their statistics are few and meet in some of them.
+    sample = sample.repartition(FIT_TASKS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         moments = sample.select(*[f(F.col("x")[k]) for k in range(N_STATISTICS) for f in (F.avg, F.stddev_pop)]).first()
         if moments[0] is None:

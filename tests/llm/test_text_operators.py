@@ -226,6 +226,13 @@ def test_language_of_held_out_texts(spark):
     assert language.predict(new, language.fit(learn.limit(0))).where("lang_pred = 'und' AND score = 0").count() == 5
 
 
+def test_equal_scores_share_a_calibration_step():
+    score, label = np.array([1.0, 0.0, 1.0, 1.0, 2.0]), np.array([0.0, 0.0, 1.0, 1.0, 1.0])
+    for order in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0]):
+        knots, levels = quality.isotonic(score[order], label[order])
+        assert np.allclose(np.interp([0, 1, 2], knots, levels), [0, 2 / 3, 1])
+
+
 def test_quality_and_toxicity_of_held_out_texts(spark):
     # Invented insults and labels; every toxic training text also names one group.
     rows = [(i, prose(i, 60) if i % 2 else "BUY!! NOW!! " * 30, i % 2) for i in range(200)]
