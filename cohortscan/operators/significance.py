@@ -44,6 +44,19 @@ def at_least(k: int, n: int, chance: float) -> float:
     return 1 - front * total if swap else front * total
 
 
+def false_find_bound(tests: DataFrame, false_share: float) -> float:
+    """The probability up to which tests count as finds under the Benjamini-Hochberg
+    rule.  Each row of ``tests`` stands for ``n`` tests of probability ``p``."""
+    m = tests.agg(F.sum("n")).collect()[0][0] or 0
+    # The rule wants the largest k that at least k tests pass.  Going down
+    # from m, each count bounds k from above until it no longer falls.
+    k, found = m + 1, m
+    while found < k:
+        k = found
+        found = tests.where(F.col("p") <= false_share * k / max(m, 1)).agg(F.sum("n")).collect()[0][0] or 0
+    return false_share * k / max(m, 1)
+
+
 def significant_combinations(users: DataFrame, dimension: int = 100,
                              false_share: float = 0.05) -> DataFrame:
     """Triples and quads with a significantly high outcome: zuhe, sumfx,
@@ -56,7 +69,6 @@ def significant_combinations(users: DataFrame, dimension: int = 100,
     tested = users.where(F.col("fx").isin(0.0, 1.0))
     chance = tested.agg(F.avg("fx")).collect()[0][0] or 0.0
     sums = combination_sums(tested, dimension, (3, 4), by=()).checkpoint()
-    m = sums.count()
 
     @F.pandas_udf("double")
     def tail(successes: pd.Series, trials: pd.Series) -> pd.Series:
@@ -65,15 +77,6 @@ def significant_combinations(users: DataFrame, dimension: int = 100,
     pairs = sums.groupBy("sumfx", "sumzx").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("p", tail("sumfx", "sumzx")).checkpoint()
 
-    def passing(k: int) -> DataFrame:
-        return pairs.where(F.col("p") <= false_share * k / max(m, 1))
-
-    # The rule wants the largest k that at least k combinations pass.  Going
-    # down from m, each count bounds k from above until it no longer falls.
-    k, found = m + 1, m
-    while found < k:
-        k = found
-        found = passing(k).agg(F.sum("n")).collect()[0][0] or 0
-    chosen = passing(k).select("sumfx", "sumzx")
+    chosen = pairs.where(F.col("p") <= false_find_bound(pairs, false_share)).select("sumfx", "sumzx")
     return with_zuhe(sums.join(chosen, ["sumfx", "sumzx"])).select(
         "zuhe", "sumfx", "sumzx", score().alias("score"), (score() / F.lit(chance)).alias("lift"))

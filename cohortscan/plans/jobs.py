@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortscan.operators import approx, cohorts, quality, ranking, stats
 from cohortscan.operators.apriori import frequent_combinations
+from cohortscan.operators.campaign import plan_campaign
+from cohortscan.operators.contributing import contributing_combinations
 from cohortscan.operators.dense import dense_quad_sums
+from cohortscan.operators.matched import tag_effects
 from cohortscan.operators.model import tag_outcome_model as fit_tag_model
 from cohortscan.operators.significance import significant_combinations as test_combinations
 from cohortscan.operators.targeting import best_carried_quad
@@ -47,6 +50,8 @@ LOOKUP_NAME = "active_diner_96"
 USER_NAME = "GuestUser0"
 GRACE_DAYS = 7
 FALSE_SHARE = 0.05
+# A step of a campaign reaches at least one in so many users.
+CAMPAIGN_ONE_IN = 100
 APRIORI_SHARE = 0.01
 HEAVY_PHI = 0.01
 HEAVY_EPS = 0.002
@@ -173,6 +178,22 @@ def significant_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return test_combinations(_users(spark, data_dir), DIMENSION, FALSE_SHARE)
 
 
+def contributing_tag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples and quads in which no tag could be left out, over all months."""
+    return contributing_combinations(_users(spark, data_dir), DIMENSION, MIN_USERS, FALSE_SHARE)
+
+
+def tag_effect_matched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, outcomes with and without it between users alike in all other tags."""
+    return tag_effects(_users(spark, data_dir), DIMENSION)
+
+
+def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, quads to address one after the other, each the best among users not
+    yet reached."""
+    return plan_campaign(_users(spark, data_dir), scratch_path(spark, "campaign-users"), DIMENSION, CAMPAIGN_ONE_IN)
+
+
 def named_top_quads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the k best quads with the dictionary names of their tags."""
     top = ranking.top_combinations(_quads(spark, data_dir), TOP_K, ("dt",))

@@ -550,3 +550,22 @@ SELECT dt, tag, COUNT(*) AS users, COALESCE(SUM(fx), 0)::DOUBLE AS sumfx,
        COALESCE(SUM(fx), 0)::DOUBLE / COUNT(*) AS score
 FROM x GROUP BY dt, tag
 """
+
+# Users with and without a tag whose other analysed tags are the same, per month.
+TAG_EFFECT_MATCHED_USERS_SQL = """
+WITH s AS (
+  SELECT dt, list_sort(list_distinct(list_filter(COALESCE(tags, []), lambda x: x BETWEEN 1 AND 100))) AS t,
+         COUNT(*) AS n, SUM(fx) AS s
+  FROM tag_users WHERE fx IN (0, 1) GROUP BY ALL
+),
+x AS (SELECT dt, t, n, s, unnest(t) AS tag FROM s),
+g AS (
+  SELECT x.tag, x.n AS n1, x.s AS s1, s.n AS n0, s.s AS s0, x.n + s.n AS n, x.s + s.s AS s,
+         x.n * s.n / (x.n + s.n) AS w
+  FROM x JOIN s ON s.dt = x.dt AND s.t = list_filter(x.t, lambda v: v <> x.tag)
+)
+SELECT tag, COUNT(*) AS groups, SUM(n1)::BIGINT AS users_with, SUM(n0)::BIGINT AS users_without,
+       SUM(w * s1 / n1) / SUM(w) AS score_with, SUM(w * s0 / n0) / SUM(w) AS score_without,
+       sqrt(SUM(w * s * (n - s) / (n * (n - 1)))) / SUM(w) AS std_error
+FROM g GROUP BY tag
+"""

@@ -8,6 +8,7 @@ from conftest import compare_with_sql, data_dir, duck
 
 CASES = {
     "best_marker_quad_per_month": (jobs.best_marker_quad_per_month, sql.BEST_MARKER_QUAD_PER_MONTH_SQL),
+    "tag_effect_matched_users": (jobs.tag_effect_matched_users, sql.TAG_EFFECT_MATCHED_USERS_SQL),
     "user_name_count": (jobs.user_name_count, sql.USER_NAME_COUNT_SQL),
     "triple_stats": (jobs.triple_stats, sql.TRIPLE_STATS_SQL),
     "quad_stats": (jobs.quad_stats, sql.QUAD_STATS_SQL),
