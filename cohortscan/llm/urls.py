@@ -13,20 +13,22 @@ rule or its template says otherwise."""
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: A segment stays literal if this share of its branch has it, and so many URLs.
-LITERAL_SHARE, LITERAL_URLS = 0.05, 5
+from cohortscan.llm.graph import small_side
+
+#: A segment stays literal if one in so many URLs of its branch has it, and so many URLs.
+LITERAL_ONE_IN, LITERAL_URLS = 20, 5
 #: Labelled URLs that the prior weighs as much as.
 PRIOR_URLS = 10.0
 CHANCE = 1.96
-#: Levels of the tree between two checkpoints.
-LEVELS = 4
+#: Paths of a branch that one task follows to their ends.
+BRANCH_ROUTES = 20_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,24 +53,59 @@ def longest_rule(rules: Mapping[str, str]) -> Column:
     return F.array_max(F.array_compact(F.array(*fits)))
 
 
-def templates(urls: DataFrame) -> DataFrame:
-    """Counted paths (host, route, n, known, blocked) with their template."""
-    depth = F.size(F.split("route", "/")) - 1
-    deeper = W.partitionBy("host").orderBy(F.desc("depth"))
-    levels = urls.groupBy("host", depth.alias("depth")).agg(F.sum("n").alias("n")).withColumn("urls", F.sum("n").over(deeper))
-    # Below the last level that enough URLs of a host reach, every segment is a wildcard.
-    deepest = levels.where(f"urls >= {LITERAL_URLS}").agg(F.max("depth")).first()[0] or 0
-    tree = urls.withColumn("template", F.lit(""))
-    for k in range(1, deepest + 1):
-        tree = tree.withColumn("segment", F.coalesce(F.get(F.split("route", "/"), F.lit(k)), F.lit("")))
-        sizes = tree.groupBy("host", "template").agg(F.sum("n").alias("all_urls"))
-        shared = tree.where("segment != ''").groupBy("host", "template", "segment").agg(F.sum("n").alias("urls")).join(sizes, ["host", "template"])
-        shared = shared.where(f"urls >= {LITERAL_URLS} AND urls >= {LITERAL_SHARE} * all_urls").select("host", "template", "segment", F.lit(True).alias("literal"))
-        step = F.when(F.col("segment") == "", "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        tree = tree.join(shared, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal", "segment")
-        if k % LEVELS == 0:
-            tree = tree.checkpoint()
-    return tree.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(depth - deepest, F.lit(0)))))
+def lower_levels(level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Completes the templates of one branch, whose paths it follows from ``level`` on."""
+
+    def run(branch: pd.DataFrame) -> pd.DataFrame:
+        segments = [route.split("/")[level:] for route in branch["route"]]
+        urls, names = branch["n"].tolist(), [[t] for t in branch["template"]]
+        todo = [(list(range(len(segments))), 0)]
+        while todo:
+            rows, k = todo.pop()
+            total = sum(urls[r] for r in rows)
+            if total < LITERAL_URLS:  # too few for any further literal segment
+                for r in rows:
+                    names[r].append("/*" * len(segments[r][k:]))
+                continue
+            below: dict[str, list[int]] = {}
+            for r in rows:
+                if k < len(segments[r]):
+                    below.setdefault(segments[r][k], []).append(r)
+            branches: dict[str, list[int]] = {}
+            for segment, members in below.items():
+                count = sum(urls[r] for r in members)
+                literal = count >= LITERAL_URLS and count * LITERAL_ONE_IN >= total
+                branches.setdefault(segment if literal else "*", []).extend(members)
+            for segment, members in branches.items():
+                for r in members:
+                    names[r].append(f"/{segment}")
+                todo.append((members, k + 1))
+        return branch.assign(template=["".join(t) for t in names])
+
+    return run
+
+
+def templates(urls: DataFrame, most: int = BRANCH_ROUTES) -> DataFrame:
+    """Counted paths (host, route, n, known, blocked) with their template. One task takes
+    a branch of up to ``most`` paths down all its levels; a larger branch is first
+    divided, one level at a time, by all tasks."""
+    branch, columns = ["host", "template"], ["host", "route", "n", "known", "blocked", "template"]
+    tree, done, level = urls.withColumn("template", F.lit("")).select(columns), [], 1
+    while True:
+        sizes = tree.groupBy(branch).agg(F.count("*").alias("routes"), F.sum("n").alias("all_urls"))
+        large = sizes.where(F.col("routes") > most).drop("routes").checkpoint()
+        some = small_side(large)
+        done.append(tree.join(some, branch, "left_anti").groupBy(branch).applyInPandas(lower_levels(level), tree.schema))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        rest = tree.join(some, branch).withColumn("segment", F.get(F.split("route", "/"), F.lit(level)))
+        done.append(rest.where("segment IS NULL").select(columns))
+        rest = rest.where("segment IS NOT NULL")
+        shared = rest.groupBy(*branch, "segment", "all_urls").agg(F.sum("n").alias("urls"))
+        shared = shared.where(f"urls >= {LITERAL_URLS} AND urls * {LITERAL_ONE_IN} >= all_urls").select(*branch, "segment", F.lit(True).alias("literal"))
+        step = F.when(F.col("literal"), F.col("segment")).otherwise("*")
+        tree = rest.join(small_side(shared), [*branch, "segment"], "left").withColumn("template", F.concat("template", F.lit("/"), step)).select(columns).checkpoint()
+        level += 1
 
 
 def alike(known: int, blocked: int, known_above: int, blocked_above: int) -> bool:

@@ -153,6 +153,31 @@ def test_vectors_match_all_inner_products(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_url_templates_do_not_depend_on_how_branches_are_divided(spark):
+    rng = random.Random(5)
+    routes = {"".join(f"/{rng.choice(['a', 'b', '*', str(rng.randrange(99))])}" for _ in range(rng.randrange(5))) for _ in range(300)}
+    deep = {"/trap" * 60 + f"/{i}" for i in range(7)}
+    rows = [(host, r, rng.randint(1, 4), 0, 0) for host in ("x.org", "y.org") for r in sorted(routes | deep)]
+    counted = spark.createDataFrame(rows, "host string, route string, n bigint, known bigint, blocked bigint")
+
+    def template(host, route):
+        name, like = "", [(r, n) for h, r, n, _, _ in rows if h == host]
+        for k, segment in enumerate(route.split("/")[1:], 1):
+            at = [(r.split("/")[k] if r.count("/") >= k else None, n) for r, n in like]
+            share = {s: sum(m for t, m in at if t == s) for s, _ in at if s}
+            literal = {s for s, n in share.items() if n >= 5 and 20 * n >= sum(m for _, m in at)}
+            kept = segment if segment in literal else "*"
+            like = [row for row, (s, _) in zip(like, at) if s and (s if s in literal else "*") == kept]
+            name += f"/{kept}"
+        return name
+
+    expected = {(h, r): template(h, r) for h, r, *_ in rows}
+    assert {(r["host"], r["route"]): r["template"] for r in urls.templates(counted).collect()} == expected
+    shallow = counted.where("length(route) < 60")
+    divided = {(r["host"], r["route"]): r["template"] for r in urls.templates(shallow, most=40).collect()}
+    assert divided == {(r["host"], r["route"]): r["template"] for r in urls.templates(shallow).collect()}
+
+
 def test_url_rules_and_templates(spark):
     pages = [None, "no scheme", "http://A.example.org/es/1?x", "http://example.org/en/12#y", "https://x.com/de/5", "http://com", "http://xcom/de/5"]
     pages += [f"http://bad.net/shop/{i}" for i in range(40)] + ["http://bad.net/new/1"]
