@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 TOP = 5
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 FIRST_DEPTH = 32
+#: Candidate blocks that one task receives for a block of queries, on average.
+BLOCKS_PER_TASK = 4
 
 
 def blocks(rows: DataFrame, size: int) -> DataFrame:
@@ -102,7 +104,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP)
     asked = blocks(queries, BLOCK_QUERIES).select(F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("data").alias("query_data"))
     asked = asked.select("*", F.monotonically_increasing_id().alias("block")).checkpoint()
     numbers = asked.select(F.collect_list("block").alias("blocks"))  # one number for every 2048 queries
-    held = blocks(candidates, BLOCK_VECTORS).select("*", F.explode(F.lit(numbers.first()[0]).cast("array<bigint>")).alias("block"))
-    found = held.join(asked, "block").drop("block").repartition(F.xxhash64(F.col("ids")[0], F.col("query_ids")[0])).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
+    held = blocks(candidates, BLOCK_VECTORS)
+    # The candidates are dealt to shares, so no task gets all of them for its queries.
+    shares = candidates.count() // (BLOCK_VECTORS * BLOCKS_PER_TASK) + 1
+    dealt = held.select("*", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shares)).alias("share"), F.explode(F.lit(numbers.first()[0]).cast("array<bigint>")).alias("block"))
+    copies = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    found = dealt.join(copies, ["block", "share"]).drop("block", "share").repartition(F.xxhash64(F.col("ids")[0], F.col("query_ids")[0])).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
