@@ -129,9 +129,10 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Fit on about ``per_label`` labelled documents of each label (``doc_id``, ``label``)."""
+    """Fit on about ``per_label`` labelled documents of each label (``doc_id``, ``label``).
+    Fitting reads them several times, so they are picked out of all documents once."""
     chosen = bounded(labels, "doc_id", "label", per_label)
-    return fit(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id"))
+    return fit(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").checkpoint())
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
