@@ -155,6 +155,7 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece: where its ids lie in the document and in which sequence."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
-    groups = documents.count() // GROUP_PIECES + 1
+    cut = pieces(documents, definition).checkpoint()
+    groups = cut.count() // GROUP_PIECES + 1
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).alias("piece_group")
-    return pieces(documents, definition).select(group, "*").groupBy("piece_group").applyInArrow(_pack_group, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
+    return cut.select(group, "*").groupBy("piece_group").applyInArrow(_pack_group, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
