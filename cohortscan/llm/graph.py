@@ -15,6 +15,16 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def join_often(rows: DataFrame, named: DataFrame, *keys: str) -> DataFrame:
+    """Inner join of ``rows`` with ``named``, which has every key once, with its number of
+    rows as ``n``. The most frequent keys, one for each shuffle partition, are broadcast.
+    Their rows stay where they are, and no other key holds more than a task's share."""
+    by = list(keys)
+    frequent = named.orderBy(F.desc("n"), *by).limit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rest = rows.join(F.broadcast(frequent.select(by)), by, "left_anti")
+    return rows.join(F.broadcast(frequent), by).union(rest.join(named, by))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b), root being the smallest node that
     it is connected with. Alternates two steps until nothing changes: every node hands
@@ -24,11 +34,11 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        joined = edges.join(least, "a")
-        edges = joined.select("a", F.col("m").alias("b")).union(joined.where("b > m").select("b", "m")).distinct().checkpoint()
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+        edges = join_often(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct().checkpoint()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        handed = F.inline(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+        edges = join_often(edges, least, "a").select(handed).where("a > b").distinct().checkpoint()
         new = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if new == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -2,8 +2,9 @@
 
 Two similar sets share a token among the first few of any global token order. The
 join uses several orders: candidates come from an index of the first tokens under a
-rare-first order, must not differ in too many bits of a parity sketch, and must share first
-tokens under further orders before their sets are compared. Three steps keep large groups of copies cheap without losing a link:
+rare-first order, must share first tokens under two further orders and must not differ in
+too many bits of a parity sketch. Only then are their texts fetched and their sets compared.
+Three steps keep large groups of copies cheap without losing a link:
 
 1. Documents with equal sets are one candidate, the smallest id.
 2. Documents that agree in most of their smallest hashes are compared with one of
@@ -26,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortscan.llm import textbytes as tb
-from cohortscan.llm.graph import components, small_side
+from cohortscan.llm.graph import components, join_often, small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -35,6 +36,8 @@ SIMILARITY_PERCENT = 80
 KNOWN_FREQUENT = 200_000
 SIGNATURE = 8
 SKETCH_WORDS = 32
+#: Token orders that candidates must pass besides the rare-first one.
+FURTHER_ORDERS = 2
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ROWS = 4096  # texts of a slice, whose number takes the upper 12 bits of a key
@@ -103,10 +106,11 @@ def _prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
     return size - -(-size * percent // 100) + np.minimum(size, 1)
 
 
-def describe(documents: DataFrame, width: int, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def describe(documents: DataFrame, width: int, percent: int, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per document: set size, a key that equal sets share, how many of its shingles are
-    rare, its smallest hash under several orders, and a parity sketch: every shingle
-    flips one of its bits, so two sets differ in at least as many shingles as bits."""
+    rare, its smallest hash under several orders, its first tokens under the further
+    orders, and a parity sketch: every shingle flips one of its bits, so two sets differ in
+    at least as many shingles as bits."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +120,14 @@ def describe(documents: DataFrame, width: int, known: tuple[np.ndarray, np.ndarr
                 full = np.flatnonzero(size)
                 rare = np.append(0, np.cumsum(_frequency(keys, shared.value) == 0))[at]
                 least = np.zeros((j - i, SIGNATURE + 2), np.int64)
+                owner = np.repeat(np.arange(j - i, dtype=np.uint64), size) << np.uint64(52)
+                take = _prefix_length(size, percent)
+                firsts = {}
+                for k in range(FURTHER_ORDERS):
+                    # Sorted by text and 52 bits of the hash; the lower 32 tell the tokens apart.
+                    ranked = np.sort(owner | tb.mix(keys * np.uint64(2) + _SALTS[k]) >> np.uint64(12))
+                    chosen = ranked[tb.ranges(at[:-1], take)].astype(np.uint32).view(np.int32)
+                    firsts[f"first_{k}"] = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(take)), pa.int32()), pa.array(chosen))
                 if len(full):
                     for k, salt in enumerate(_SALTS):
                         mixed, by = tb.mix(keys * np.uint64(2) + salt), np.minimum if k < SIGNATURE else np.add
@@ -129,35 +141,32 @@ def describe(documents: DataFrame, width: int, known: tuple[np.ndarray, np.ndarr
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0)[i:j], "n_shingles": size, "set_a": least[:, -1], "set_b": least[:, -2],
                     "rare": np.diff(rare), "least": pa.array(list(least[:, :SIGNATURE]), pa.list_(pa.int64())),
-                    "sketch": pa.array(list(sketch.view(np.int64)), pa.list_(pa.int64())),
+                    "sketch": pa.array(list(sketch.view(np.int64)), pa.list_(pa.int64())), **firsts,
                 })
 
-    return documents.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, rare bigint, least array<bigint>, sketch array<bigint>")
+    firsts = "".join(f", first_{k} array<int>" for k in range(FURTHER_ORDERS))
+    return documents.mapInArrow(run, f"doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, rare bigint, least array<bigint>, sketch array<bigint>{firsts}")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets link: sizes first, then shared first tokens under two more
-    orders, then the whole sets."""
+    """Whether two sets link."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
         return False
-    for salt in _SALTS[:2]:
-        firsts = []
-        for s in (a, b):
-            mixed, n = tb.mix(s * np.uint64(2) + salt), int(_prefix_length(np.int64(len(s)), percent))
-            firsts.append(np.partition(mixed, n - 1)[:n])
-        if not np.isin(firsts[0], firsts[1]).any():
-            return False
     both = np.sort(np.concatenate([a, b]))
     common = int((both[1:] == both[:-1]).sum())
     return 100 * common >= percent * (len(both) - common)
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sizes and sketches allow the similarity."""
-    sides = [sets.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"]
+    """The pairs (a, b) whose sizes, sketches and first tokens under every further order
+    allow the similarity."""
+    orders = [f"first_{k}" for k in range(FURTHER_ORDERS)]
+    sides = [sets.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}"), *[F.col(o).alias(f"{o}_{k}") for o in orders]) for k in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
     bits = sum((F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
     near = bits * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    for order in orders:
+        near = near & F.arrays_overlap(f"{order}_a", f"{order}_b")
     return both.where(near).select("a", "b").distinct()
 
 
@@ -206,7 +215,7 @@ def _pairs_with_typical(sets: DataFrame, percent: int) -> DataFrame:
     hashes: the one with the fewest rare shingles."""
     keyed = sets.select("doc_id", "n_shingles", "rare", F.posexplode("least").alias("k", "token"))
     hubs = keyed.groupBy("k", "token").agg(F.min(F.struct("rare", "doc_id", "n_shingles")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = keyed.join(hubs, ["k", "token"]).where("doc_id != hub.doc_id").groupBy("doc_id", "hub").agg(F.count("*").alias("agree"), F.first("n_shingles").alias("size"))
+    met = join_often(keyed, hubs, "k", "token").where("doc_id != hub.doc_id").groupBy("doc_id", "hub").agg(F.count("*").alias("agree"), F.first("n_shingles").alias("size"))
     alike = met.where(f"agree >= 4 and 100 * least(size, hub.n_shingles) >= {percent} * greatest(size, hub.n_shingles)")
     return alike.groupBy("doc_id").agg(F.max(F.struct("agree", F.negative("hub.rare"), F.negative("hub.doc_id").alias("b"))).alias("best")).select(F.col("doc_id").alias("a"), F.negative("best.b").alias("b"))
 
@@ -229,16 +238,17 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, perc
     reached over links, a link being a similarity of ``percent`` per cent or more."""
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = frequent_shingles(documents, width)
-    sets = describe(documents, width, known).checkpoint()
+    sets = describe(documents, width, percent, known).checkpoint()
     filled = sets.where("n_shingles > 0")
-    equal = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("least").alias("least"), F.first("sketch").alias("sketch"))
-    equal = equal.checkpoint()
+    one_set = ["set_a", "set_b", "n_shingles"]
+    alike = [F.first(c).alias(c) for c in filled.columns if c not in ("doc_id", *one_set)]
+    equal = filled.groupBy(one_set).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *alike).checkpoint()
     typical = confirm(plausible(_pairs_with_typical(equal, percent), equal, percent).checkpoint(), documents, width, percent).checkpoint()
     # A document that others are compared with names its group; the rest take its name.
     names = typical.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")).join(typical.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
     parts = equal.select("doc_id").distinct().join(names.groupBy("doc_id").agg(F.min("hub").alias("hub")), "doc_id", "left").select("doc_id", F.coalesce("hub", "doc_id").alias("part"))
     index = first_tokens(documents.join(small_side(parts), "doc_id"), width, percent, known)
     across = confirm(plausible(_pairs_across(index, percent), equal, percent).checkpoint(), documents, width, percent)
-    same = filled.select("doc_id", "set_a", "set_b", "n_shingles").join(equal.select("set_a", "set_b", "n_shingles", F.col("doc_id").alias("b")), ["set_a", "set_b", "n_shingles"])
+    same = join_often(filled.select("doc_id", *one_set), equal.where("n > 1").select(*one_set, F.col("doc_id").alias("b"), "n"), *one_set)
     roots = components(typical.union(across).union(same.where("doc_id != b").select("doc_id", "b")))
     return sets.join(roots, sets["doc_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

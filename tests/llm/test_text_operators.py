@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscan.llm import decontaminate, language, licences, near_duplicates, packing, quality, repeats, toxicity, urls, vectors
+from cohortscan.llm.graph import components, join_often
 from cohortscan.llm.suffix_array import sort_suffixes
 
 SCHEMA = "doc_id bigint, text string, spans string, token bigint"  # the last two names also occur inside operators
@@ -102,6 +103,27 @@ def test_near_duplicates_match_all_pairs(spark, texts, width, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_components_of_stars_and_chains(spark):
+    random = np.random.default_rng(5)
+    links = [(900, k) for k in range(300)] + [(k, k + 1) for k in range(1000, 1040)] + [(950, 1040)]
+    links += [tuple(pair) for pair in random.integers(2000, 2200, (90, 2)).tolist()]
+    root = {node: node for link in links for node in link}
+    for _ in range(len(root)):
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.root for r in found if r.node != r.root} == {node: least for node, least in root.items() if node != least}
+
+
+def test_frequent_keys_join_once(spark):
+    rows = spark.createDataFrame([(k % 7 if k < 900 else k, k) for k in range(1000)], "a long, b long")
+    named = rows.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    assert sorted(join_often(rows, named, "a").collect()) == sorted(rows.join(named, "a").collect())
+
+
 def test_benchmark_words_are_counted_exactly(spark):
     item = prose(7, 20)
     near = item.split()
@@ -139,6 +161,14 @@ def test_pieces_cover_every_token_once(spark, texts):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() <= 2048
 
 
+def test_long_documents_are_packed_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 5)
+    found = packing.pack(corpus(spark, ["several words " * 20_000, "short", None])).toPandas()
+    assert len(set(found["sequence_id"] // 2**32)) > 1
+    assert found.groupby("sequence_id")["length"].sum().max() <= packing.SEQUENCE_TOKENS
+    assert (found.groupby("doc_id")["length"].sum() == found.groupby("doc_id")["doc_tokens"].first()).all()
+
+
 def test_vectors_match_all_inner_products(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.integers(-20, 20, 6).astype(float).tolist()) for i in range(300)]
