@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: A side of at most this many narrow rows is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Rows that a key needs to count as frequent.
+FREQUENT_ROWS = 1000
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -16,13 +18,14 @@ def small_side(rows: DataFrame) -> DataFrame:
 
 
 def join_often(rows: DataFrame, named: DataFrame, *keys: str) -> DataFrame:
-    """Inner join of ``rows`` with ``named``, which has every key once, with its number of
-    rows as ``n``. The most frequent keys, one for each shuffle partition, are broadcast.
-    Their rows stay where they are, and no other key holds more than a task's share."""
-    by = list(keys)
-    frequent = named.orderBy(F.desc("n"), *by).limit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rest = rows.join(F.broadcast(frequent.select(by)), by, "left_anti")
-    return rows.join(F.broadcast(frequent), by).union(rest.join(named, by))
+    """Inner join of ``rows`` with ``named``, which holds the number of rows with a key as
+    ``n``. What belongs to the most frequent keys, at most one for each shuffle partition,
+    is broadcast, and their rows stay where they are. Of the other keys, none has more than
+    a task's share of the rows, or FREQUENT_ROWS."""
+    by, tasks = list(keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    often = F.broadcast(named.where(F.col("n") >= FREQUENT_ROWS).orderBy(F.desc("n"), *by).select(by).limit(tasks))
+    at_once = rows.join(F.broadcast(named.join(often, by, "left_semi")), by)
+    return at_once.union(rows.join(often, by, "left_anti").join(named, by))
 
 
 def components(links: DataFrame) -> DataFrame:

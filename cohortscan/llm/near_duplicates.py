@@ -161,10 +161,14 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sizes, sketches and first tokens under every further order
     allow the similarity."""
     orders = [f"first_{k}" for k in range(FURTHER_ORDERS)]
-    sides = [sets.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}"), *[F.col(o).alias(f"{o}_{k}") for o in orders]) for k in "ab"]
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    bits = sum((F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    near = bits * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = sets.join(small_side(ids), "doc_id", "left_semi")
+    a, b = (sets.select(F.col("doc_id").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("n_shingles", "sketch", *orders)]) for k in "ab")
+    # A typical document is the second of all pairs with those that resemble it.
+    both = join_often(pairs, b.join(pairs.groupBy("b").agg(F.count("*").alias("n")), "b"), "b").join(a, "a")
+    bits = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    near = bits * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
     for order in orders:
         near = near & F.arrays_overlap(f"{order}_a", f"{order}_b")
     return both.where(near).select("a", "b").distinct()

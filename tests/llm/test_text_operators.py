@@ -13,8 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontaminate, language, licences, near_duplicates, packing, quality, repeats, toxicity, urls, vectors
-from cohortscan.llm.graph import components, join_often
+from cohortscan.llm import decontaminate, graph, language, licences, near_duplicates, packing, quality, repeats, toxicity, urls, vectors
 from cohortscan.llm.suffix_array import sort_suffixes
 
 SCHEMA = "doc_id bigint, text string, spans string, token bigint"  # the last two names also occur inside operators
@@ -103,7 +102,8 @@ def test_near_duplicates_match_all_pairs(spark, texts, width, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
 
 
-def test_components_of_stars_and_chains(spark):
+def test_components_of_stars_and_chains(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FREQUENT_ROWS", 3)
     random = np.random.default_rng(5)
     links = [(900, k) for k in range(300)] + [(k, k + 1) for k in range(1000, 1040)] + [(950, 1040)]
     links += [tuple(pair) for pair in random.integers(2000, 2200, (90, 2)).tolist()]
@@ -114,14 +114,15 @@ def test_components_of_stars_and_chains(spark):
             root[a] = root[b] = min(root[a], root[b])
         if root == before:
             break
-    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = graph.components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found if r.node != r.root} == {node: least for node, least in root.items() if node != least}
 
 
-def test_frequent_keys_join_once(spark):
+def test_frequent_keys_join_once(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FREQUENT_ROWS", 100)
     rows = spark.createDataFrame([(k % 7 if k < 900 else k, k) for k in range(1000)], "a long, b long")
     named = rows.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-    assert sorted(join_often(rows, named, "a").collect()) == sorted(rows.join(named, "a").collect())
+    assert sorted(graph.join_often(rows, named, "a").collect()) == sorted(rows.join(named, "a").collect())
 
 
 def test_benchmark_words_are_counted_exactly(spark):
