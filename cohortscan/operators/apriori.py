@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.keys import combo_key
-from cohortscan.operators.expand import TAG_NAMES, subset_sums, tagged_users
+from cohortscan.operators.expand import TAG_NAMES, combination_sums, direct_rows, tagged_users
 
 
 def _items(frequent: DataFrame, by: list[str], size: int) -> DataFrame:
@@ -26,6 +26,16 @@ def _items(frequent: DataFrame, by: list[str], size: int) -> DataFrame:
         F.array_sort(F.collect_set("tag")).alias("items"))
 
 
+def _level_sums(tagged: DataFrame, size: int, dimension: int, by: list[str]) -> DataFrame:
+    """Sums of the sets of ``size`` tags.  Single tags and pairs are few, so each task
+    adds up its own before a shuffle; larger sets are shuffled by their users."""
+    if size > 2:
+        return combination_sums(tagged, dimension, (size,), None, by, tags="t")
+    names = TAG_NAMES[:size]
+    return direct_rows(tagged, size, [*by, "fx"]).groupBy(*by, *names).agg(
+        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"), F.count(F.lit(1)).cast("double").alias("sumzx"))
+
+
 def frequent_combinations(users: DataFrame, dimension: int = 100, share: float = 0.01,
                           max_size: int = 4, by: Sequence[str] = ("dt",)) -> DataFrame:
     """Per group, every set of 1..max_size analysed tags carried together by
@@ -42,7 +52,7 @@ def frequent_combinations(users: DataFrame, dimension: int = 100, share: float =
     levels = []
     current = tagged
     for size in range(1, max_size + 1):
-        sums = subset_sums(current, size, by)
+        sums = _level_sums(current, size, dimension, by)
         frequent = sums.join(totals, by).where(F.col("sumzx") >= F.col("min_users")) \
             .drop("min_users").checkpoint()
         levels.append(frequent.select(
