@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.keys import combo_key
 from cohortscan.functions.tags import analysed_tags, carries
+from cohortscan.operators.products import LARGEST_TAG, product_sums
 from cohortscan.session import scratch_path
 
 TAG_NAMES = ("a", "b", "c", "d")
@@ -39,6 +40,9 @@ TAG_NAMES = ("a", "b", "c", "d")
 
 EXPANSION_PARTITIONS_CONF = "cohortscan.expansion.partitions"
 
+# Up to this many (user, quad) rows, expanding them is quicker than starting Python.
+EXPANDED_ROWS = 50_000_000
+
 
 def expansion_partitions(spark) -> int:
     """Number of tasks that expand the pieces.
@@ -164,15 +168,6 @@ def subset_rows(tagged: DataFrame, size: int, by: Sequence[str] = ("dt",)) -> Da
     return df.select(*by, *names, "sf", "n")
 
 
-def subset_sums(tagged: DataFrame, size: int, by: Sequence[str] = ("dt",)) -> DataFrame:
-    """Outcome total and user count of every ``size``-subset (1..4) of the
-    users' analysed tags that at least one user carries.
-
-    Columns: group columns, ``a``.. (one per tag, ascending), sumfx, sumzx.
-    """
-    return _finish(subset_rows(tagged, size, by), list(by) + list(TAG_NAMES[:size]))
-
-
 def _fourth_tags(marker: int | None, dimension: int) -> Column:
     """Candidates for the fourth tag after ``(a, b, c)``.
 
@@ -270,7 +265,7 @@ def _expand_prefixes(df: DataFrame, keep: list[str], sizes: list[int], marker: i
 
 def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int] = (3, 4),
                      marker: int | None = None, by: Sequence[str] = ("dt",),
-                     fx: str = "fx", tags: str = "tags") -> DataFrame:
+                     fx: str = "fx", tags: str = "tags", expanded_rows: int | None = None) -> DataFrame:
     """Sums of 3-tag and/or 4-tag combinations in one pass.
 
     Work is laid out by prefix: every user is cut into prefix pieces, the
@@ -290,8 +285,10 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     than 1/tasks of all work, so the hot list is small by construction and
     is broadcast.
 
-    Both passes start from one staged table of distinct tag sets, so the users
-    are read once.
+    All passes start from one staged table of distinct tag sets, so the users
+    are read once.  Where they hold more than ``expanded_rows`` quads (default
+    ``EXPANDED_ROWS``), the sums come from matrix products instead (see
+    :mod:`cohortscan.operators.products`).
 
     Triples share their first three levels with the quads: the fourth level
     explodes ``[0] + candidates`` and a 0 stands for "no fourth tag".  With
@@ -305,7 +302,7 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
         raise ValueError("sizes must be drawn from 3 and 4")
     if marker is not None and 4 not in sizes:
         marker = None
-    return _prefix_sums(users, dimension, sizes, marker, list(by), fx, tags, audit=False)
+    return _prefix_sums(users, dimension, sizes, marker, list(by), fx, tags, audit=False, expanded_rows=expanded_rows)
 
 
 def _hot_prefixes(pieces: DataFrame, keys: list[str], work: Column) -> DataFrame | None:
@@ -325,10 +322,25 @@ def _hot_prefixes(pieces: DataFrame, keys: list[str], work: Column) -> DataFrame
     return spark.createDataFrame(rows, hot.schema) if rows else None
 
 
+def _quad_rows(sets: DataFrame, by: list[str]) -> tuple[int, int]:
+    """How many quads the tag sets hold, repeats included, and the number of groups."""
+    n = F.size("t").cast("bigint")
+    per_group = sets.groupBy(*by).agg(F.sum(n * (n - 1) * (n - 2) * (n - 3) / 24).alias("_rows"))
+    row = per_group.agg(F.sum("_rows"), F.count(F.lit(1))).collect()[0]
+    return int(row[0] or 0), row[1]
+
+
 def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int | None,
-                 by: list[str], fx: str, tags: str, audit: bool) -> DataFrame:
+                 by: list[str], fx: str, tags: str, audit: bool, expanded_rows: int | None = None) -> DataFrame:
     depth = 2 if 4 in sizes else 1
-    pieces = _prefix_rows(staged(tag_sets(users, dimension, by, fx, tags, marker)), by, depth)
+    sets = staged(tag_sets(users, dimension, by, fx, tags, marker))
+    if 4 in sizes and dimension <= LARGEST_TAG:
+        rows, groups = _quad_rows(sets, by)
+        if rows > (EXPANDED_ROWS if expanded_rows is None else expanded_rows):
+            out = product_sums(_prefix_rows(sets, by, 1), by, dimension, sizes, marker, audit,
+                               expansion_partitions(users.sparkSession), groups)
+            return out if audit else out.withColumn("d", F.when(F.col("d") > 0, F.col("d")))
+    pieces = _prefix_rows(sets, by, depth)
     keys = by + ["a", "b"][:depth]
     final = by + ["a", "b", "c", "d"]
 
