@@ -9,7 +9,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscan.operators import dense, stats
+from cohortscan.operators import dense, stats, targeting
 from cohortscan.operators.significance import at_least, significant_combinations
 from cohortscan.operators.targeting import best_carried_quad
 from cohortscan.plans import jobs, monthly
@@ -96,6 +96,15 @@ def test_best_carried_quad(spark):
     assert sum(r[1] == "twice" for r in expected) == 2
 
 
+def test_users_meet_quads_without_shuffling_their_combinations(spark, monkeypatch):
+    rows = [("202302", f"u{i}", None, [1, 2, 3, 4 + i % 3]) for i in range(9)]
+    quads = spark.createDataFrame([("202302", 1, 2, 3, 4, 0.5), ("202302", 1, 2, 3, 5, float("nan"))], "dt string, a int, b int, c int, d int, score double")
+    monkeypatch.setattr(targeting, "USERS_A_PART", 2)
+    found = best_carried_quad(spark.createDataFrame(rows, USERS), quads, 10)
+    assert "posexplode" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["id"] for r in found.collect()) == ["u0", "u3", "u6"]
+
+
 def test_late_lines_correct_their_month(spark, tmp_path):
     on_time = lines_frame(spark, ["u1,1.0,1.0,[1, 2, 3]", "u2,0.0,1.0,[1, 2, 3, 4]", "broken"], "202301")
     late = lines_frame(spark, ["u3,1.0,1.0,[1, 2, 3, 5]", "u3,1.0,1.0,[1, 2, 3, 5]"], "202301")
