@@ -8,9 +8,9 @@ rows:
 * :func:`start_ingest` appends typed users and quarantined lines per
   micro-batch into batch folders that a replay overwrites, not duplicates;
 * :func:`start_triple_stats` and :func:`start_tag_support` keep running
-  sums in Spark's state store; each batch folds the rows it changed into the
-  older of two copies of the months it touched, so neither a batch nor a
-  reader goes through the batches before;
+  sums: each batch adds up its own users and writes them, with the months they
+  belong to, over the older of two copies of those months, so neither a batch
+  nor a reader goes through the batches before;
 * :func:`start_best_quad` does the same for quads and ranks the months that
   a batch touched;
 * :func:`start_month_close` closes a month once the stream's arrival time
@@ -24,15 +24,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortscan.functions.tags import analysed_tags, tag_set
-from cohortscan.operators import ranking
-from cohortscan.operators.expand import direct_rows
+from cohortscan.functions.tags import analysed_tags
+from cohortscan.operators import ranking, stats
+from cohortscan.operators.expand import direct_rows, expansion_partitions
 from cohortscan.sources.lines import line_fields, month_deadline
 
 USER_LINES_SCHEMA = ("line_id BIGINT, file_name STRING, line_no INT, dt STRING, "
@@ -122,32 +122,32 @@ def _users(lines: DataFrame) -> DataFrame:
     return line_fields(lines).where(F.col("_valid"))
 
 
-def _keep_months(agg: DataFrame, path: str, schema: str, keys: list[str], checkpoint: str,
-                 available_now: bool,
+def _keep_months(lines: DataFrame, sums_of: Callable[[DataFrame], DataFrame], path: str, schema: str,
+                 keys: list[str], checkpoint: str, available_now: bool,
                  also: Callable[[DataFrame, Callable[[DataFrame, str], None]], None] | None = None) -> StreamingQuery:
-    """Fold the sums that each batch changed into the months it touched.  ``also``
+    """Add the sums of each batch's users to the months it touches.  ``also``
     is then given those months and the function that stores what it makes of
     them.  A month has two copies: a batch reads the newer one and replaces the
     other, so storage does not grow with the number of batches.  The batch is
     entered in ``path/months`` last, so readers never see half of it, and a batch
     that is replayed builds on the copies of the batches before it."""
-    spark = agg.sparkSession
+    spark = lines.sparkSession
     spark.createDataFrame([], "dt STRING, copy INT, batch_id BIGINT").write.mode("append") \
         .partitionBy("batch_id").parquet(f"{path}/months")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # A batch may be a single file, which one task would parse and expand.
+        users = _users(batch.repartition(expansion_partitions(spark))).select("dt", "fx", "tags").persist()
         try:
-            months = [r["dt"] for r in batch.select("dt").distinct().collect()]
+            months = [r["dt"] for r in users.select("dt").distinct().collect()]
             if not months:
                 return
             newest = _newest_copies(spark, path, batch_id)
             copies = {m: 1 - newest[m][1] if m in newest else 0 for m in months}
-            changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
-            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-            old = latest_rows(spark, path, schema, before=batch_id, months=months)
-            _write_copies(old.join(changed, same, "left_anti").unionByName(batch), f"{path}/sums", batch_id, copies)
+            both = latest_rows(spark, path, schema, before=batch_id, months=months).unionByName(sums_of(users))
+            totals = [F.sum(c).alias(c) for c in both.columns if c not in keys]
+            _write_copies(both.groupBy(*keys).agg(*totals), f"{path}/sums", batch_id, copies)
             if also:
                 written = spark.read.schema(f"{schema}, batch_id BIGINT, copy INT").parquet(f"{path}/sums")
                 also(written.where(F.col("batch_id") == batch_id).drop("batch_id", "copy"),
@@ -155,8 +155,8 @@ def _keep_months(agg: DataFrame, path: str, schema: str, keys: list[str], checkp
             spark.createDataFrame(list(copies.items()), "dt STRING, copy INT").coalesce(1) \
                 .write.mode("overwrite").parquet(_batch_folder(f"{path}/months", batch_id))
         finally:
-            batch.unpersist()
-    return _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+            users.unpersist()
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def triple_sums_of(users: DataFrame, dimension: int) -> DataFrame:
@@ -169,23 +169,20 @@ def start_triple_stats(lines: DataFrame, sink: str, checkpoint: str, dimension:
                        available_now: bool = True) -> StreamingQuery:
     """Running per-month triple sums over the stream, late lines included.
     Read the answer with ``latest_rows(spark, sink, TRIPLE_SUMS)``."""
-    rows = triple_sums_of(_users(lines), dimension)
-    agg = rows.groupBy("dt", "a", "b", "c").agg(
-        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
-        F.count(F.lit(1)).cast("double").alias("sumzx"))
-    return _keep_months(agg, sink, TRIPLE_SUMS, ["dt", "a", "b", "c"], checkpoint, available_now)
+    def sums(users: DataFrame) -> DataFrame:
+        return triple_sums_of(users, dimension).groupBy("dt", "a", "b", "c").agg(
+            F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
+            F.count(F.lit(1)).cast("double").alias("sumzx"))
+    return _keep_months(lines, sums, sink, TRIPLE_SUMS, ["dt", "a", "b", "c"], checkpoint, available_now)
 
 
 def start_tag_support(lines: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Running per-month, per-tag user counts and outcome totals.  Read the
     answer with ``latest_rows(spark, sink, TAG_SUMS)``."""
-    users = _users(lines).select("dt", F.col("fx").cast("double").alias("fx"),
-                                 F.explode(tag_set("tags")).alias("tag"))
-    agg = users.groupBy("dt", "tag").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"))
-    return _keep_months(agg, sink, TAG_SUMS, ["dt", "tag"], checkpoint, available_now)
+    def sums(users: DataFrame) -> DataFrame:
+        return stats.tag_support(users).drop("score")
+    return _keep_months(lines, sums, sink, TAG_SUMS, ["dt", "tag"], checkpoint, available_now)
 
 
 def start_best_quad(lines: DataFrame, sink: str, checkpoint: str, dimension: int = 100,
@@ -193,17 +190,13 @@ def start_best_quad(lines: DataFrame, sink: str, checkpoint: str, dimension: int
     """Running per-month quad sums with the best quad of every month.  Read
     them with ``latest_rows(spark, sink, QUAD_SUMS)`` and
     ``latest_rows(spark, sink, BEST_QUADS, "best")``."""
-    tagged = _users(lines).select("dt", F.col("fx").cast("double").alias("fx"),
-                                  analysed_tags("tags", dimension).alias("t"))
-    rows = direct_rows(tagged, 4, ["dt", "fx"])
-    agg = rows.groupBy("dt", "a", "b", "c", "d").agg(
-        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
-        F.count(F.lit(1)).cast("double").alias("sumzx"))
+    def sums(users: DataFrame) -> DataFrame:
+        return stats.quad_stats(users, dimension)
 
     def rank(sums: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
         best = ranking.with_key(ranking.best_per_group(sums, ("dt",)))
         store(best.select("dt", "zuhe", "sumfx", "sumzx", "score"), "best")
-    return _keep_months(agg, sink, QUAD_SUMS, ["dt", "a", "b", "c", "d"], checkpoint, available_now, rank)
+    return _keep_months(lines, sums, sink, QUAD_SUMS, ["dt", "a", "b", "c", "d"], checkpoint, available_now, rank)
 
 
 def _close_gap() -> Column:

@@ -89,3 +89,12 @@ def test_streamed_months_keep_two_copies(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         copies = spark.read.parquet(f"{sink}/sums").select("dt", "copy", "batch_id").distinct().collect()
         assert sorted(r["batch_id"] for r in copies) == [b for b in (batch - 1, batch) if b >= 0]
+
+
+def test_running_quads_hold_no_state_per_combination(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
+    _drop(spark, lines_frame(spark, GOLDEN_LINES, dt="202201"), source)
+    query = streaming.start_best_quad(streaming.line_stream(spark, source), sink, ck, 10)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
