@@ -15,7 +15,7 @@ from cohortscan.functions.tags import analysed_tags
 from cohortscan.operators.expand import expansion_partitions
 
 # Users whose tags are looked up in one task at a time.
-USERS_A_PART = 500_000
+USERS_A_PART = 250_000
 # So many quads are looked up at once.
 LOOKED_UP = 2_000_000
 _MATCH = "dt string, id string, fx double, a int, b int, c int, d int, score double"
