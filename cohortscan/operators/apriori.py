@@ -61,7 +61,8 @@ def frequent_combinations(users: DataFrame, dimension: int = 100, share: float =
         if size == max_size:
             break
         items = _items(frequent, by, size)
-        current = current.join(items, by).select(
+        # A row per group, whatever the number of users, who need not be shuffled for it.
+        current = current.join(F.broadcast(items), by).select(
             *by, "fx", F.array_intersect("t", "items").alias("t"), "m")
     out = levels[0]
     for lvl in levels[1:]:

@@ -40,7 +40,7 @@ TAG_NAMES = ("a", "b", "c", "d")
 
 EXPANSION_PARTITIONS_CONF = "cohortscan.expansion.partitions"
 
-# Up to this many (user, quad) rows, expanding them is quicker than starting Python.
+# Up to this many (user, combination) rows, expanding them is quicker than starting Python.
 EXPANDED_ROWS = 50_000_000
 
 
@@ -286,7 +286,7 @@ def combination_sums(users: DataFrame, dimension: int = 100, sizes: Sequence[int
     is broadcast.
 
     All passes start from one staged table of distinct tag sets, so the users
-    are read once.  Where they hold more than ``expanded_rows`` quads (default
+    are read once.  Where they hold more than ``expanded_rows`` combinations (default
     ``EXPANDED_ROWS``), the sums come from matrix products instead (see
     :mod:`cohortscan.operators.products`).
 
@@ -322,23 +322,37 @@ def _hot_prefixes(pieces: DataFrame, keys: list[str], work: Column) -> DataFrame
     return spark.createDataFrame(rows, hot.schema) if rows else None
 
 
-def _quad_rows(sets: DataFrame, by: list[str]) -> tuple[int, int]:
-    """How many quads the tag sets hold, repeats included, and the number of groups."""
+def _combination_rows(sets: DataFrame, by: list[str], size: int) -> tuple[int, int]:
+    """How many combinations of ``size`` tags (3 or 4) the tag sets hold, repeats
+    included, and the number of groups."""
     n = F.size("t").cast("bigint")
-    per_group = sets.groupBy(*by).agg(F.sum(n * (n - 1) * (n - 2) * (n - 3) / 24).alias("_rows"))
+    triples = n * (n - 1) * (n - 2) / 6
+    per_group = sets.groupBy(*by).agg(F.sum(triples if size == 3 else triples * (n - 3) / 4).alias("_rows"))
     row = per_group.agg(F.sum("_rows"), F.count(F.lit(1))).collect()[0]
     return int(row[0] or 0), row[1]
 
 
 def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int | None,
                  by: list[str], fx: str, tags: str, audit: bool, expanded_rows: int | None = None) -> DataFrame:
+    return _set_sums(staged(tag_sets(users, dimension, by, fx, tags, marker)), dimension, sizes, marker, by,
+                     audit, expanded_rows)
+
+
+def triple_sums(sets: DataFrame, dimension: int, by: Sequence[str] = ("dt",)) -> DataFrame:
+    """Sums of every triple from distinct tag sets as :func:`tag_sets` gives them,
+    which are read more than once: group columns, a, b, c, sumfx, sumzx."""
+    return _set_sums(sets, dimension, [3], None, list(by)).drop("d")
+
+
+def _set_sums(sets: DataFrame, dimension: int, sizes: list[int], marker: int | None, by: list[str],
+              audit: bool = False, expanded_rows: int | None = None) -> DataFrame:
+    spark = sets.sparkSession
     depth = 2 if 4 in sizes else 1
-    sets = staged(tag_sets(users, dimension, by, fx, tags, marker))
-    if 4 in sizes and dimension <= LARGEST_TAG:
-        rows, groups = _quad_rows(sets, by)
+    if dimension <= LARGEST_TAG:
+        rows, groups = _combination_rows(sets, by, max(sizes))
         if rows > (EXPANDED_ROWS if expanded_rows is None else expanded_rows):
             out = product_sums(_prefix_rows(sets, by, 1), by, dimension, sizes, marker, audit,
-                               expansion_partitions(users.sparkSession), groups)
+                               expansion_partitions(spark), groups)
             return out if audit else out.withColumn("d", F.when(F.col("d") > 0, F.col("d")))
     pieces = _prefix_rows(sets, by, depth)
     keys = by + ["a", "b"][:depth]
@@ -349,7 +363,7 @@ def _prefix_sums(users: DataFrame, dimension: int, sizes: list[int], marker: int
         return _finish_audit(rows, final) if audit else _finish(rows, final)
 
     def by_prefix(cold: DataFrame) -> DataFrame:
-        parts = expansion_partitions(users.sparkSession)
+        parts = expansion_partitions(spark)
         # One prefix after the other keeps the part of the hash table in use small.
         return sums(_merge_pieces(cold.repartition(parts, *keys), keys).sortWithinPartitions(*keys))
 

@@ -93,6 +93,16 @@ def _lead_sums(batches: Iterator[pa.RecordBatch], lead: int, width: int,
     return plain, ruled
 
 
+def _lead_triples(batches: Iterator[pa.RecordBatch], lead: int, width: int) -> np.ndarray:
+    """Users and outcome totals by (b, c): a single product per batch."""
+    out = np.zeros((2, width, width))
+    for batch in batches:
+        held, weights = _matrix(batch, lead, width)
+        for i in (0, 1):
+            out[i] += _product(held, held, weights[i])
+    return out
+
+
 def product_sums(pieces: DataFrame, by: Sequence[str], dimension: int, sizes: Sequence[int],
                  marker: int | None, audit: bool, parts: int, groups: int) -> DataFrame:
     """Sums of every combination of ``sizes`` (3, 4) in ``pieces``: one row per tag
@@ -104,9 +114,22 @@ def product_sums(pieces: DataFrame, by: Sequence[str], dimension: int, sizes: Se
     types = {f.name: f.dataType.simpleString() for f in pieces.schema.fields}
     schema = ", ".join([f"`{c}` {types[c]}" for c in by] + [f"{t} int" for t in "abcd"] + [f"{v} double" for v in values])
 
+    def rows(key: tuple[pa.Scalar, ...], b: np.ndarray, c: np.ndarray, d: np.ndarray,
+             columns: list[np.ndarray]) -> pa.RecordBatch:
+        lead = key[len(by)].as_py()
+        tags = [np.full(len(b), lead), b + lead + 1, c + lead + 1, d + lead + 1]
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(k, len(b)) for k in key[:len(by)]] + [pa.array(t.astype(np.int32)) for t in tags]
+            + [pa.array(v) for v in columns], names=[*by, *"abcd", *values])
+
     def sums(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = key[len(by)].as_py()
         width = dimension - lead
+        if sizes == [3]:
+            users, outcome = _lead_triples(batches, lead, width)
+            b, c = np.nonzero(np.triu(users, 1))
+            yield rows(key, b, c, np.full(len(b), -lead - 1), [outcome[b, c], users[b, c]])
+            return
         plain, ruled = _lead_sums(batches, lead, width, marker)
         upper = np.triu(np.ones((width, width), bool), 0 if marker is not None else 1)
         found = []
@@ -120,10 +143,7 @@ def product_sums(pieces: DataFrame, by: Sequence[str], dimension: int, sizes: Se
             both = [plain[1][at], plain[0][at]] if audit else []
             found.append((*at, [*both, ruled[1][at], ruled[0][at]]))
         for b, c, d, columns in found:
-            tags = [np.full(len(b), lead), b + lead + 1, c + lead + 1, d + lead + 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(k, len(b)) for k in key[:len(by)]] + [pa.array(t.astype(np.int32)) for t in tags]
-                + [pa.array(v) for v in columns], names=[*by, *"abcd", *values])
+            yield rows(key, b, c, d, columns)
 
     spread = max(1, FEW_GROUPS // max(groups, 1))
     keys = [*by, "a", "_part"]

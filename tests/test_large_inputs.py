@@ -36,6 +36,16 @@ def test_products_give_the_expanded_sums(spark, monkeypatch, marker, by):
     assert found[0][0] and found[0] == found[1]
 
 
+def test_products_give_the_expanded_triples(spark, monkeypatch):
+    users, found = _users(spark), []
+    for limit in (10 ** 9, 0):
+        monkeypatch.setattr(expand, "EXPANDED_ROWS", limit)
+        sums = stats.triple_stats(users, 12)
+        assert ("InArrow" in sums._jdf.queryExecution().executedPlan().toString()) == (limit == 0)
+        found.append(_rows(sums))
+    assert found[0] and found[0] == found[1]
+
+
 def test_rows_are_shuffled_before_they_are_expanded(spark):
     plan = cohorts.user_combinations(_users(spark), 12)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan.split("Exchange")[0] and "Generate" not in plan.split("Exchange")[1]
