@@ -170,9 +170,7 @@ def start_triple_stats(lines: DataFrame, sink: str, checkpoint: str, dimension:
     """Running per-month triple sums over the stream, late lines included.
     Read the answer with ``latest_rows(spark, sink, TRIPLE_SUMS)``."""
     def sums(users: DataFrame) -> DataFrame:
-        return triple_sums_of(users, dimension).groupBy("dt", "a", "b", "c").agg(
-            F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
-            F.count(F.lit(1)).cast("double").alias("sumzx"))
+        return stats.triple_stats(users, dimension)
     return _keep_months(lines, sums, sink, TRIPLE_SUMS, ["dt", "a", "b", "c"], checkpoint, available_now)
 
 

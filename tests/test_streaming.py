@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortscan.operators import ranking, stats
+from cohortscan.operators import expand, ranking, stats
 from cohortscan.sources.lines import parse_user_lines
 from cohortscan.streaming import lines as streaming
 from helpers import GOLDEN_LINES, lines_frame
@@ -91,6 +91,19 @@ def test_streamed_months_keep_two_copies(spark):
         assert sorted(r["batch_id"] for r in copies) == [b for b in (batch - 1, batch) if b >= 0]
 
 
+def test_large_batches_of_running_triples_are_not_expanded(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
+    lines, calls, products = lines_frame(spark, GOLDEN_LINES, dt="202201"), [], expand.product_sums
+    monkeypatch.setattr(expand, "EXPANDED_ROWS", 0)
+    monkeypatch.setattr(expand, "product_sums", lambda *args: calls.append(1) or products(*args))
+    _drop(spark, lines, source)
+    streaming.start_triple_stats(streaming.line_stream(spark, source), sink, ck, 5).awaitTermination()
+    want = stats.triple_stats(parse_user_lines(lines), 5)
+    got = streaming.latest_rows(spark, sink, streaming.TRIPLE_SUMS).select(*want.columns)
+    assert len(calls) == 2 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_running_quads_hold_no_state_per_combination(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
