@@ -129,9 +129,7 @@ def _next_level(df: DataFrame, keep: list[str], name: str, min_rest: int = 0) ->
 
 def direct_rows(tagged: DataFrame, size: int, keep: Sequence[str]) -> DataFrame:
     """Every ``size``-subset of each row's analysed tags ``t``, one output
-    row per (input row, subset), keeping the ``keep`` columns.  No shuffle:
-    this is the form for streaming plans, where the piece merge of
-    :func:`leading_pieces` would be a second stateful aggregation."""
+    row per (input row, subset), keeping the ``keep`` columns.  No shuffle."""
     keep = list(keep)
     names = list(TAG_NAMES[:size])
     df = tagged.select(*keep, F.col("t").alias("rest"))

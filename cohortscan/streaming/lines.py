@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortscan.functions.tags import analysed_tags
 from cohortscan.operators import ranking, stats
-from cohortscan.operators.expand import direct_rows, expansion_partitions
+from cohortscan.operators.expand import expansion_partitions, staged, triple_sums
 from cohortscan.sources.lines import line_fields, month_deadline
 
 USER_LINES_SCHEMA = ("line_id BIGINT, file_name STRING, line_no INT, dt STRING, "
@@ -159,12 +159,6 @@ def _keep_months(lines: DataFrame, sums_of: Callable[[DataFrame], DataFrame], pa
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def triple_sums_of(users: DataFrame, dimension: int) -> DataFrame:
-    tagged = users.select("dt", F.col("fx").cast("double").alias("fx"),
-                          analysed_tags("tags", dimension).alias("t"))
-    return direct_rows(tagged, 3, ["dt", "fx"])
-
-
 def start_triple_stats(lines: DataFrame, sink: str, checkpoint: str, dimension: int = 100,
                        available_now: bool = True) -> StreamingQuery:
     """Running per-month triple sums over the stream, late lines included.
@@ -204,19 +198,25 @@ def _close_gap() -> Column:
                   "unix_micros(_arrival_ts) + 1) / 1000000.0 AS DECIMAL(18, 6)))")
 
 
+def _write_months(sums: DataFrame, sink: str) -> None:
+    """Write each month of ``sums`` to its own folder and leave the others alone."""
+    sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(sink)
+
+
 def start_month_close(lines: DataFrame, sink: str, late_sink: str, checkpoint: str,
                       dimension: int = 100, grace_days: int = 7,
                       available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Close each month's triple sums at its deadline.
 
     Two queries over the same stream: one appends late lines (after their
-    month's deadline) to ``late_sink``; the other sums the on-time valid
-    lines per (month, triple) in a session window that ends at the deadline
-    and appends each month's rows once the latest arrival passes it.  Both
-    write through Spark's file sink, whose commit log makes a replayed batch
-    write nothing twice.  Months still open when the stream stops are
-    finished by :func:`finish_open_months`.
+    month's deadline) to ``late_sink``; the other gathers the tag sets of the
+    on-time valid lines in a session window that ends at the deadline.  Once the
+    latest arrival passes it, the month's triples are summed, all in one go, and
+    written to their own folder in ``sink``, which a replayed batch replaces.
+    Months still open when the stream stops are finished by
+    :func:`finish_open_months`.
     """
+    spark = lines.sparkSession
     timed = lines.withColumn("_deadline", month_deadline("dt", grace_days)) \
         .withColumn("_arrival_ts", F.col("arrived_at").cast("timestamp")) \
         .withColumn("_deadline_ts", F.col("_deadline").cast("timestamp"))
@@ -228,17 +228,22 @@ def start_month_close(lines: DataFrame, sink: str, late_sink: str, checkpoint: s
     # Every line moves the watermark, late and malformed ones too.  A filter that
     # does not mention the arrival would be moved below it, so unwanted lines
     # lose their tags here instead.
-    counts = F.col("_valid") & (F.col("_arrival_ts") <= F.col("_deadline_ts"))
-    tagged = line_fields(timed.withWatermark("_arrival_ts", "0 seconds")).select(
-        "dt", "_arrival_ts", "_deadline_ts", F.col("fx").cast("double").alias("fx"),
-        F.when(counts, analysed_tags("tags", dimension)).alias("t"))
-    rows = direct_rows(tagged, 3, ["dt", "_arrival_ts", "_deadline_ts", "fx"])
-    sums = rows.groupBy(F.session_window("_arrival_ts", _close_gap()).alias("_w"),
-                        "dt", "a", "b", "c").agg(
-        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
-        F.count(F.lit(1)).cast("double").alias("sumzx"))
-    out = sums.select("dt", "a", "b", "c", "sumfx", "sumzx")
-    sums_q = _start(out.writeStream.outputMode("append").format("parquet").option("path", sink),
+    t = analysed_tags("tags", dimension)
+    counts = F.col("_valid") & (F.col("_arrival_ts") <= F.col("_deadline_ts")) & (F.size(t) >= 3)
+    # A batch may be a single file, which one task would parse.
+    dealt = timed.repartition(expansion_partitions(spark)).withWatermark("_arrival_ts", "0 seconds")
+    tagged = line_fields(dealt).select("dt", "_arrival_ts", "_deadline_ts", F.col("fx").cast("double").alias("fx"),
+                                       F.when(counts, t).alias("t"))
+    sets = tagged.groupBy(F.session_window("_arrival_ts", _close_gap()).alias("_w"), "dt", "t").agg(
+        F.sum("fx").alias("sf"), F.count(F.lit(1)).alias("n"))
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        closed = staged(batch.where("t IS NOT NULL").select("dt", "t", F.lit(False).alias("m"), "sf", "n"))
+        if not closed.isEmpty():
+            _write_months(triple_sums(closed, dimension), sink)
+
+    _write_months(spark.createDataFrame([], TRIPLE_SUMS), sink)
+    sums_q = _start(sets.writeStream.outputMode("append").foreachBatch(close),
                     checkpoint.rstrip("/") + "/sums", available_now)
     return late_q, sums_q
 
@@ -250,8 +255,6 @@ def finish_open_months(spark: SparkSession, lines: DataFrame, sink: str, dimensi
     valid lines.  Columns dt, a, b, c, sumfx, sumzx."""
     closed = spark.read.schema(TRIPLE_SUMS).parquet(sink)
     timed = lines.where(F.col("arrived_at") <= month_deadline("dt", grace_days))
-    open_lines = timed.join(closed.select("dt").distinct(), "dt", "left_anti")
-    rest = triple_sums_of(_users(open_lines), dimension).groupBy("dt", "a", "b", "c").agg(
-        F.coalesce(F.sum("fx"), F.lit(0.0)).alias("sumfx"),
-        F.count(F.lit(1)).cast("double").alias("sumzx"))
+    open_lines = timed.join(F.broadcast(closed.select("dt").distinct()), "dt", "left_anti")
+    rest = stats.triple_stats(_users(open_lines), dimension)
     return closed.unionByName(rest)

@@ -91,6 +91,17 @@ def test_streamed_months_keep_two_copies(spark):
         assert sorted(r["batch_id"] for r in copies) == [b for b in (batch - 1, batch) if b >= 0]
 
 
+def test_open_months_hold_tag_sets_and_not_their_triples(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, late, ck = (os.path.join(work, n) for n in ("src", "sink", "late", "ck"))
+    # one made-up user with 120 triples
+    _drop(spark, lines_frame(spark, [f"u1,1.0,1.0,{list(range(1, 11))}"], dt="202201"), source)
+    queries = streaming.start_month_close(streaming.line_stream(spark, source), sink, late, ck, 10)
+    for query in queries:
+        query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in queries[1].recentProgress) == 1
+
+
 def test_large_batches_of_running_triples_are_not_expanded(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, sink, ck = (os.path.join(work, n) for n in ("src", "sink", "ck"))
