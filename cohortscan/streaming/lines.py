@@ -15,8 +15,8 @@ rows:
   a batch touched;
 * :func:`start_month_close` closes a month once the stream's arrival time
   passes the month's deadline: each line opens a session window that ends
-  at its month's deadline, so all on-time lines of a month share one
-  session, which the watermark (the latest arrival seen) closes and emits
+  at its month's deadline, so on-time lines of a month with equal tags share
+  one session, which the watermark (the latest arrival seen) closes and emits
   once, dropping its state.  Late lines go to a side output.
 """
 
