@@ -61,3 +61,10 @@ def test_pairs_are_added_up_before_their_only_shuffle(spark):
 def test_users_of_a_single_file_are_made_by_many_tasks(spark, make):
     rows = spark.range(200).selectExpr("id", "'Ann' AS name").coalesce(1)
     assert make(rows).rdd.getNumPartitions() > 1
+
+
+def test_tags_are_sorted_without_a_comparator(spark):
+    made = generate_users(spark.range(3).selectExpr("id", "'Ann' AS name"), "name", key_col="id")
+    for df in (made, keyed_users(spark.range(3), "id"), tagged_users(_users(spark), 12)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "sort_array(" in plan and "array_sort(" not in plan
